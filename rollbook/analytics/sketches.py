@@ -113,8 +113,12 @@ def frequent_addresses(voters: DataFrame, share: float) -> DataFrame:
         .where(is_stated("line"))
         .select(address.alias("address"))
         .groupBy(_merge_group())
-        .agg(F.expr(f"approx_top_k_accumulate(address, {counters}) AS sketch"), F.count("*"))
-        .toDF("merge_group", "sketch", "uses")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(address, {counters})").alias("sketch"),
+            F.count("*").alias("uses"),
+        )
+        # Spark fails to combine no sketches at all, which a grouped aggregate never asks of it.
+        .groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"), F.sum("uses").alias("all_uses"))
         .select(F.inline("top"), "all_uses")
         .where(F.col("count") >= 0.75 * share * F.col("all_uses"))

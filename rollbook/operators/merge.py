@@ -78,18 +78,26 @@ def latest_history(history: DataFrame) -> DataFrame:
 def mark_purged(master: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Set a master row's status to ``PURGED <date>`` at the first later snapshot without its id.
 
-    Adds ``purged_on`` for the rows flagged now. A row that is already flagged keeps its date.
+    A row that is already flagged keeps its date.
     """
     listings = snapshots.groupBy("voter_id").agg(F.collect_set("extract_date").alias("listed_on"))
     missed = F.array_except(
         date_array(snapshot_dates(snapshots)), F.coalesce("listed_on", date_array([]))
     )
     first_missed = F.array_min(F.filter(missed, lambda day: day > F.col("extract_date")))
-    status, purged_on = F.col("voter_status"), F.col("purged_on")
-    flag = F.concat(F.lit(f"{PURGED} "), purged_on.cast("string"))
+    status = F.col("voter_status")
+    earlier_flag = F.when(status.startswith(PURGED), status)
+    flag = F.concat(F.lit(f"{PURGED} "), first_missed.cast("string"))
+    judged = join_on(master, listings, BY_VOTER, "left")
+    return judged.withColumn("voter_status", F.coalesce(earlier_flag, flag, status)).drop("listed_on")
+
+
+def newly_purged(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many more rows carry each snapshot's flag in one version of a master than in another."""
+    rows = after.selectExpr("voter_status", "1 AS sign").union(before.selectExpr("voter_status", "-1"))
     return (
-        join_on(master, listings, BY_VOTER, "left")
-        .withColumn("purged_on", F.when(status.isNull() | ~status.startswith(PURGED), first_missed))
-        .withColumn("voter_status", F.coalesce(flag, status))
-        .drop("listed_on")
+        rows.where(F.col("voter_status").startswith(PURGED))
+        .groupBy(F.substring_index("voter_status", " ", -1).try_cast("date").alias("purged_on"))
+        .agg(F.sum("sign").alias("flagged"))
+        .where(F.col("flagged") > 0)
     )

@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI with its scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)

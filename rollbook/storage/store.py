@@ -53,6 +53,12 @@ def _part_name_column(value: Column | str) -> Column:
     return F.when(text.rlike(rf"\A{_PLAIN_PART}\z"), text).otherwise(F.sha2(text, 256))
 
 
+def _part_names(table: str, pieces: list[dict], parts: Collection) -> set[str]:
+    if any(piece["part"] is None for piece in pieces):
+        raise ValueError(f"{table!r} was not written in parts")
+    return {part_name(part) for part in parts}
+
+
 class Store:
     """The published tables under ``root``. Without a root, a new store in shared scratch space."""
 
@@ -82,7 +88,7 @@ class Store:
             raise LookupError(f"{self.root} has no table {table!r}")
         pieces = entry["pieces"] if entry else []
         if parts is not None:
-            wanted = {part_name(part) for part in parts}
+            wanted = _part_names(table, pieces, parts)
             pieces = [piece for piece in pieces if piece["part"] in wanted]
         return self._scan(pieces, schema or entry["schema"])
 
@@ -172,10 +178,8 @@ class Change:
 
     def drop_parts(self, table: str, parts: Collection) -> None:
         """Leave the published rows of these parts out of the next version."""
-        dropped = {part_name(part) for part in parts}
         entry = self._entry(table)
-        if dropped and any(piece["part"] is None for piece in entry["pieces"]):
-            raise ValueError(f"{table!r} was not written in parts")
+        dropped = _part_names(table, entry["pieces"], parts)
         entry["pieces"] = [piece for piece in entry["pieces"] if piece["part"] not in dropped]
 
     def link(self, table: str, paths: Collection[str], schema: StructType) -> None:

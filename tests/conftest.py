@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rollbook.operators import keyed
 from rollbook.session import build_session
 from rollbook.storage.store import Store
 
@@ -36,6 +37,13 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request, monkeypatch):
+    """Run a test as it is, and again as if nothing were small enough to broadcast or collect."""
+    if request.param == "large":
+        monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 from rollbook.layouts import VOTER
@@ -108,11 +109,13 @@ def _archives(rng: random.Random) -> list[tuple]:
     labels = ["Oct_14_2020", "Aug_4_2020", "Aug_04_2020", "Oct_9_2018", "oct_14_2020", "Feb_30_2020"]
     names = ["History.zip", "Registration.zip", "Detail.zip", "Detail_History.zip", "history.zip"]
     rows = []
-    for number in range(60):
+    for number, (label, name, _) in enumerate(product(labels, names, range(3))):
         text = b"\n".join(rng.choices(LINES, k=8))
         whole = zipped({"in/a.txt": text, "b.txt": text + b"\n", "c.txt": b"", "d.TXT": text})
-        content = rng.choice([whole, whole, whole, whole[:-30], b"", None])
-        rows.append((number, rng.choice(labels), f"{number % 7}{rng.choice(names)}", NOON, content))
+        content = rng.choice([whole, whole[:-30], b"", None]) if number % 3 else whole
+        if (label, name) == ("Aug_4_2020", "Registration.zip"):
+            content = rng.choice([b"", None])
+        rows.append((number, label, f"{rng.randrange(3)}{name}", NOON, content))
     return rows
 
 

@@ -9,10 +9,12 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 from rollbook.frames import small_frame
 from rollbook.layouts import VOTER
 from rollbook.sources.tables import SCHEMAS
+from rollbook.storage import files
 
 JAN, FEB, MAR, APR = (date(2019, month, 8) for month in (1, 2, 3, 4))
 NOON = datetime(2020, 1, 1, 12, tzinfo=UTC)
@@ -90,6 +93,20 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped(after_publishing: bool = False, surfaces_as: type[Exception] = InterruptedError):
+    """Stop a run once its files are written: just before, or just after, it publishes them."""
+    publish = files.create_text
+
+    def stop(*arguments):
+        if after_publishing:
+            publish(*arguments)
+        raise InterruptedError
+
+    with patch.object(files, "create_text", stop), pytest.raises(surfaces_as):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution had its say."""
     rows.collect()
