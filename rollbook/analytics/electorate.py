@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.addresses import zip5
@@ -17,7 +17,6 @@ from rollbook.layouts import (
     RESIDENCE,
 )
 from rollbook.operators.addresses import ADDRESS, LINES, mailing_address, residence
-from rollbook.operators.diff import new_voters
 from rollbook.operators.keyed import join_on, top_per_group
 from rollbook.operators.snapshots import newest_snapshot, one_row_per_voter, present_roll
 
@@ -75,15 +74,17 @@ def household_mailing_list(voters: DataFrame) -> DataFrame:
 
     Post goes to the mailing address where there is one, and else to the residence.
     """
+
+    def has_text(*lines: str) -> Column:
+        return F.trim(F.concat_ws("", *lines)) != ""
+
     newest = newest_snapshot(voters)
     mail_fields = [f"mail_{part}" for part in ADDRESS]
     roll = one_row_per_voter(newest, [*RESIDENCE, *mail_fields, "voter_status"])
-    suppressed = newest.where(F.col("is_suppressed") == "Y")
-    has_mail = F.trim(F.concat_ws("", *[f"mail_{line}" for line in LINES])) != ""
-    addressed = (
-        roll.where(F.col("voter_status") == "ACT")
-        .select("voter_id", F.when(has_mail, mailing_address()).otherwise(residence()).alias("to"))
-        .select("voter_id", *[tidy(or_empty(f"to.{part}")).alias(part) for part in ADDRESS])
+    has_mail = has_text(*[f"mail_{line}" for line in LINES])
+    is_reachable = has_mail | has_text("res_address1", "res_address2")
+    addressed = roll.where((F.col("voter_status") == "ACT") & is_reachable).select(
+        "voter_id", F.when(has_mail, mailing_address()).otherwise(residence()).alias("to")
     )
     domestic = F.col("country").isin("", *HOME_COUNTRY_NAMES)
     conventions = {
@@ -91,9 +92,10 @@ def household_mailing_list(voters: DataFrame) -> DataFrame:
         "zipcode": F.when(domestic, zip5("zipcode")),
         "country": F.when(domestic, HOME_COUNTRY),
     }
+    suppressed = newest.where(F.col("is_suppressed") == "Y").select("voter_id").distinct()
     return (
-        new_voters(addressed, suppressed)
-        .where(F.concat(*LINES) != "")
+        addressed.join(suppressed, "voter_id", "left_anti")
+        .select("voter_id", *[tidy(or_empty(f"to.{part}")).alias(part) for part in ADDRESS])
         .withColumns({part: F.coalesce(usual, part) for part, usual in conventions.items()})
         .groupBy(ADDRESS)
         .agg(F.count("*").alias("voters"), F.min("voter_id").alias("addressee_id"))

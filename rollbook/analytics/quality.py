@@ -137,7 +137,9 @@ def district_mismatches(voters: DataFrame) -> DataFrame:
     return (
         join_on(assigned, majorities, question)
         .where(F.col("district") != F.col("expected_district"))
-        .select("voter_id", "district_type", *split, "district", "expected_district", "split_voters")
+        .select(
+            "voter_id", "district_type", *split, "district", "expected_district", "split_voters"
+        )
     )
 
 

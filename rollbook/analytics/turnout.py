@@ -92,8 +92,10 @@ def precinct_turnout(voters: DataFrame, history: DataFrame) -> DataFrame:
     )
     first_chance = F.array_min(F.filter(elections, lambda day: day >= F.col("registered")))
     eligible = (
-        roll.groupBy(*precinct, first_chance.alias("first_chance"))
+        roll.groupBy(*precinct, "registered")
         .count()
+        .groupBy(*precinct, first_chance.alias("first_chance"))
+        .agg(F.sum("count").alias("count"))
         .withColumn("election_day", F.explode(elections))
         .where(F.col("election_day") >= F.col("first_chance"))
         .groupBy(cell)

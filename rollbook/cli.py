@@ -1,6 +1,7 @@
 """The command line: ``python -m rollbook JOB DATA_DIR [options]``.
 
-Every job of ``rollbook.jobs`` is a command, and its keyword arguments are the options.
+Every job of ``rollbook.jobs`` is a command, and its keyword arguments are the options. The
+command ``sql`` runs a Spark SQL statement over the tables of a data folder.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 
 from rollbook import jobs
 from rollbook.session import build_session
+from rollbook.sources.views import run_sql
+from rollbook.storage.scratch import temporary_stages
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,7 +48,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollbook", description="Run a job on an electoral roll.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in {**all_jobs(), "sql": run_sql}.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -53,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
         _add_options(command, job)
+    commands.choices["sql"].add_argument("statement")
     return parser
 
 
@@ -61,8 +65,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, data_dir, save, show = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    result = job(build_session(), data_dir, **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    spark = build_session()
+    with temporary_stages(spark):
+        result = job(spark, data_dir, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)

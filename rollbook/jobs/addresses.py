@@ -21,7 +21,9 @@ def _snapshot(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     return snapshot(read_table(spark, data_dir, "voter"), day)
 
 
-def residence_counts(spark: SparkSession, data_dir: str, *, day: date = DEFAULT_CURRENT) -> DataFrame:
+def residence_counts(
+    spark: SparkSession, data_dir: str, *, day: date = DEFAULT_CURRENT
+) -> DataFrame:
     """Count a snapshot's voters at each residence, exactly as it is written."""
     return addresses.address_counts(_snapshot(spark, data_dir, day), mail=False)
 
@@ -102,12 +104,15 @@ def household_mailing_list(
 ) -> DataFrame:
     """Export a statewide CSV with one entry per household of active, unsuppressed voters."""
     store, table = Store(spark, out), "households"
+    households = electorate.household_mailing_list(read_table(spark, data_dir, "voter"))
     with store.change() as change:
-        change.replace(table, electorate.household_mailing_list(read_table(spark, data_dir, "voter")))
+        change.replace(table, households)
         change.export_csv("mailing_list", change.written(table))
     return store.read(table)
 
 
-def crowded_addresses_by_county(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+def crowded_addresses_by_county(
+    spark: SparkSession, data_dir: str, *, places: int = 10
+) -> DataFrame:
     """Rank the street addresses with the most registered voters in each county."""
     return electorate.crowded_addresses(read_table(spark, data_dir, "voter"), places)

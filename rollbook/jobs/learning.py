@@ -77,7 +77,7 @@ def precinct_segments(
 def learned_record_linkage(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Learn what name, birth date, address and contact evidence is worth, and score pairs of ids."""
+    """Learn to weigh name, birth date, address and contact evidence, and score pairs of ids."""
     scored, weights = linkage.link_records(read_table(spark, data_dir, "voter"))
     store = Store(spark, out)
     with store.change() as change:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.analytics import changes
 from rollbook.functions.dates import filename_to_date
 from rollbook.operators import ledger, sightings
-from rollbook.operators.sightings import ADDRESSES, PERSONS, PRECINCTS, Tracker
+from rollbook.operators.sightings import ADDRESSES, PERSONS, PRECINCTS, TRACKERS, Tracker
 from rollbook.plans import observations
 from rollbook.plans.observations import ACTION_LOG, STATISTICS
 from rollbook.sources.tables import adopt_tables, read_table
@@ -30,7 +30,8 @@ def _unmerged_and_versions(
     voters = read_table(spark, data_dir, "voter")
     logged = ledger.logged_dates(read_table(spark, data_dir, ACTION_LOG))
     is_merged = F.col("extract_date").isin(*logged)
-    return tracker.sightings(voters.where(~is_merged)), tracker.upsert(None, voters.where(is_merged))
+    versions = tracker.upsert(None, voters.where(is_merged))
+    return tracker.sightings(voters.where(~is_merged)), versions
 
 
 def build_observations(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -56,10 +57,14 @@ def track_districts(spark: SparkSession, data_dir: str, *, out: str | None = Non
 
 
 def log_status_counts(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Count voters by status in each snapshot that the action log lacks, and log it, once."""
+    """Count voters by status in each snapshot that the action log lacks, and log it, once.
+
+    The log entry also means "folded in", so any tables of sightings in ``out`` are updated too.
+    """
     store = Store(spark, out)
     adopt_tables(store, data_dir, ACTION_LOG)
-    counted = observations.fold_snapshots(store, read_table(spark, data_dir, "voter"), trackers=())
+    kept = [tracker for tracker in TRACKERS if store.has(tracker.table)]
+    counted = observations.fold_snapshots(store, read_table(spark, data_dir, "voter"), kept)
     added = store.read(STATISTICS).where(filename_to_date("extract_file").isin(counted))
     return added.select("extract_file", "voter_status", "voters")
 

@@ -77,7 +77,9 @@ def stream_status_counts(
 ) -> DataFrame:
     """Keep running counts by snapshot, county and status while snapshots are still arriving."""
     store, voters = Store(spark, out), stream_table(spark, data_dir, VOTER.table)
-    catch_up(voters.select(upserts.STATUS_KEY), store, "status_counts", upserts.update_status_counts)
+    catch_up(
+        voters.select(upserts.STATUS_KEY), store, "status_counts", upserts.update_status_counts
+    )
     return store.read(upserts.STATUS_COUNTS)
 
 

@@ -57,7 +57,7 @@ class Weights(NamedTuple):
 
 
 def person_records(voters: DataFrame) -> DataFrame:
-    """Each id with its latest ``record``: an array of the tidied ``FIELDS``, null where unstated."""
+    """Each id's latest ``record``: an array of the tidied ``FIELDS``, null where unstated."""
     composed = {
         "birth_date": record_date("birth_date").cast("string"),
         "address": F.concat(tidy_or_null("res_address1"), F.lit(" "), zip5("res_zipcode")),
@@ -65,7 +65,7 @@ def person_records(voters: DataFrame) -> DataFrame:
     }
     record = F.array(*[composed[f] if f in composed else tidy_or_null(f) for f in FIELDS])
     latest = newest_wins(voters.where(F.col("voter_id") != ""), BY_VOTER)
-    return latest.withColumn("record", record).groupBy("voter_id").agg(F.min("record").alias("record"))
+    return latest.groupBy("voter_id").agg(F.min(record).alias("record"))
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
         blocks.append(F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values)))
     members = people.select("voter_id", F.explode(F.array(*blocks)).alias("block")).dropna()
     pairs = star_edges(group_members(members, ["block"])).toDF(*PAIR).distinct()
-    for side in "ab":
-        pairs = join_on(pairs, people.toDF(f"voter_id_{side}", f"record_{side}"), [f"voter_id_{side}"])
+    for member, record in zip(PAIR, ["record_a", "record_b"]):
+        pairs = join_on(pairs, people.toDF(member, record), [member])
     return pairs
 
 
@@ -99,7 +99,7 @@ def _levels() -> Column:
 
 
 def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
-    """Each pair's ``levels``, and the ``rarity`` of its equal values as a negative log frequency."""
+    """Each pair's ``levels``, and the ``rarity`` (negative log frequency) of its equal values."""
     values = people.select(F.posexplode("record").alias("field", "value")).dropna()
     counts = values.groupBy("field", "value").count()
     stated = dict(values.groupBy("field").count().collect())

@@ -42,7 +42,9 @@ def _past_elections(ballots: DataFrame) -> list[Election]:
     )
     found = with_election_day(tallies).select("election_day", "cast", "general").collect()
     floor = MINOR_ELECTION_SHARE * max((cast for _, cast, _ in found), default=0)
-    return sorted(Election(day, 2 * general > cast) for day, cast, general in found if cast >= floor)
+    return sorted(
+        Election(day, 2 * general > cast) for day, cast, general in found if cast >= floor
+    )
 
 
 def _voting_records(roll: DataFrame, ballots: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def _voting_records(roll: DataFrame, ballots: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("history_code") == code, F.col("election_day"))).alias(code)
         for code in METHODS
     ]
-    records = people.join(with_election_day(ballots).groupBy("voter_id").agg(*days), "voter_id", "left")
+    cast = with_election_day(ballots).groupBy("voter_id").agg(*days)
+    records = people.join(cast, "voter_id", "left")
     return records.withColumns({code: F.coalesce(code, date_array([])) for code in METHODS})
 
 
@@ -108,7 +111,7 @@ def _outlooks(records: DataFrame, elections: Sequence[Election], days: Sequence[
 def _training_and_coming(
     voters: DataFrame, history: DataFrame, as_of: date, election_day: date
 ) -> tuple[DataFrame, DataFrame]:
-    """Outlooks on the latest general elections, for those registered then, and on the coming one."""
+    """Outlooks on the latest general elections, for those registered then, and on the next."""
     ballots = history.where((F.col("extract_date") <= as_of) & is_counted())
     elections = [each for each in _past_elections(ballots) if each.day < min(as_of, election_day)]
     generals = [each.day for each in elections if each.is_general][-TRAINING_ELECTIONS:]
@@ -126,7 +129,7 @@ def _outcomes(history: DataFrame, election_day: date) -> DataFrame:
 def forecast_turnout(
     voters: DataFrame, history: DataFrame, as_of: date, election_day: date
 ) -> tuple[Classifier, DataFrame]:
-    """The model, and per id its ``score``, whether it ``voted`` and the ``baseline`` ballot count."""
+    """The model, and per id its ``score``, whether it ``voted`` and a ``baseline`` ballot count."""
     past, coming = _training_and_coming(voters, history, as_of, election_day)
     habits = [f"{kind}_{use}" for kind in ("generals", "others") for use in ("used", "missed")]
     classifier = Classifier.fit(

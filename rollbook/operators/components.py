@@ -3,8 +3,8 @@
 In each step every node merges into the neighbour with the lowest hash, or stays if its own is
 lowest. A fixed share of the nodes is expected to go each time, so even a long chain takes a
 logarithmic number of steps, on an edge table that keeps shrinking (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). Only aggregates and joins are used; no node's
-neighbours and no component are ever gathered in one place.
+"In-database connected component analysis", 2020). A step is an aggregate and two joins, so
+neither a node's neighbours nor a component have to fit in one task.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.frames import small_frame
 from rollbook.operators.keyed import join_on
 from rollbook.storage.scratch import stage
 
+# Contraction stops once a count shows no more than this many edges to be left.
+FINISH_EDGES = 20_000
+
 
 def group_members(members: DataFrame, group: Sequence[str]) -> DataFrame:
     """The distinct ids of each group of two or more, with its ``lowest_id`` and ``group_size``."""
@@ -28,7 +32,7 @@ def group_members(members: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def star_edges(grouped: DataFrame) -> DataFrame:
-    """Link each of ``group_members`` to its group's lowest id, which connects as all pairs would."""
+    """Link ``group_members`` to their group's lowest id, which connects them as all pairs would."""
     edges = grouped.select(F.col("lowest_id").alias("a"), F.col("voter_id").alias("b"))
     return edges.where(F.col("a") != F.col("b"))
 
@@ -52,14 +56,30 @@ def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return contracted.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _finish(edges: DataFrame) -> DataFrame:
+    """Resolve the last few edges by union-find, which saves a tail of nearly empty steps."""
+    parents: dict[str, str] = {}
+
+    def root(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for a, b in edges.collect():
+        parents[root(a)] = root(b)
+    roots = [(node, root(node)) for node in parents]
+    return small_frame(edges.sparkSession, roots, "node string, parent string")
+
+
+def connected_components(edges: DataFrame, finish_at: int = FINISH_EDGES) -> DataFrame:
     """For each node of the edges (``a``, ``b``): ``voter_id``, ``lowest_id`` and ``group_size``."""
     generations = []
     edges = stage(edges.distinct())
-    while not generations or not edges.isEmpty():
+    while not generations or edges.count() > finish_at:
         generations.append(stage(_choose_parents(edges, len(generations))))
         edges = stage(_contract(edges, generations[-1]))
-    roots = generations.pop()
+    roots = _finish(edges)
     for parents in reversed(generations):
         traced = join_on(parents, roots.toDF("parent", "root"), ["parent"], "left")
         roots = traced.select("node", F.coalesce("root", "parent").alias("parent"))

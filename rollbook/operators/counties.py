@@ -45,14 +45,15 @@ def route_history(history: DataFrame, voters: DataFrame) -> DataFrame:
     return join_on(history, homes, ["voter_id"])
 
 
-def extract_sizes(voters: DataFrame, routed_history: DataFrame) -> DataFrame:
+def extract_sizes(voters: DataFrame, history: DataFrame) -> DataFrame:
     """The size of each county's extract, and how much of its history was recorded elsewhere."""
     roll = voters.groupBy("county_code").agg(
         F.count("*").alias("voter_rows"), F.count_distinct("voter_id").alias("voters")
     )
-    records = routed_history.groupBy("extract_county").agg(
-        F.count("*").alias("history_rows"),
-        F.count_if(differs("county_code", "extract_county")).alias("history_elsewhere"),
+    routed = route_history(history.groupBy("voter_id", "county_code").count(), voters)
+    elsewhere = F.when(differs("county_code", "extract_county"), F.col("count"))
+    records = routed.groupBy("extract_county").agg(
+        F.sum("count").alias("history_rows"), F.sum(elsewhere).alias("history_elsewhere")
     )
     records = records.withColumnRenamed("extract_county", "county_code")
     return roll.join(records, "county_code", "left").fillna(0)

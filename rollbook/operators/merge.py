@@ -59,8 +59,9 @@ def newest_wins(snapshots: DataFrame, key: Sequence[str]) -> DataFrame:
 def latest_record(voters: DataFrame) -> DataFrame:
     """Exactly one row per id: the lowest of its newest snapshot. Input may be folded in again."""
     others = [name for name in VOTER.columns if name != "voter_id"]
-    lowest = newest_wins(voters, BY_VOTER).groupBy("voter_id").agg(F.min(F.struct(*others)))
-    return lowest.toDF("voter_id", "record").select("voter_id", "record.*").select(VOTER.columns)
+    newest_first = F.struct((-F.unix_date("extract_date")).alias("staleness"), *others)
+    chosen = voters.groupBy("voter_id").agg(F.min(newest_first).alias("record"))
+    return chosen.select("voter_id", "record.*").select(VOTER.columns)
 
 
 def latest_history(history: DataFrame) -> DataFrame:
@@ -88,15 +89,19 @@ def mark_purged(master: DataFrame, snapshots: DataFrame) -> DataFrame:
     status = F.col("voter_status")
     earlier_flag = F.when(status.startswith(PURGED), status)
     flag = F.concat(F.lit(f"{PURGED} "), first_missed.cast("string"))
-    judged = join_on(master, listings, BY_VOTER, "left")
-    return judged.withColumn("voter_status", F.coalesce(earlier_flag, flag, status)).drop("listed_on")
+    return (
+        join_on(master, listings, BY_VOTER, "left")
+        .withColumn("voter_status", F.coalesce(earlier_flag, flag, status))
+        .drop("listed_on")
+    )
 
 
 def newly_purged(before: DataFrame, after: DataFrame) -> DataFrame:
     """How many more rows carry each snapshot's flag in one version of a master than in another."""
-    rows = after.selectExpr("voter_status", "1 AS sign").union(before.selectExpr("voter_status", "-1"))
     return (
-        rows.where(F.col("voter_status").startswith(PURGED))
+        after.select("voter_status", F.lit(1).alias("sign"))
+        .unionByName(before.select("voter_status", F.lit(-1).alias("sign")))
+        .where(F.col("voter_status").startswith(PURGED))
         .groupBy(F.substring_index("voter_status", " ", -1).try_cast("date").alias("purged_on"))
         .agg(F.sum("sign").alias("flagged"))
         .where(F.col("flagged") > 0)

@@ -45,7 +45,7 @@ def split_counties(store: Store, voters: DataFrame, history: DataFrame) -> DataF
     with store.change() as change:
         change.replace(VOTER.table, listed.hint("rebalance", "county_code"), "county_code")
         change.replace(HISTORY.table, routed.hint("rebalance", "extract_county"), "extract_county")
-    return counties.extract_sizes(listed, routed)
+    return counties.extract_sizes(listed, snapshot(history, day))
 
 
 def read_county(store: Store, layout: Layout, county: str) -> DataFrame:

@@ -73,8 +73,9 @@ def stream_table(
 ) -> DataFrame:
     """The rows of ``NAME.parquet`` as a stream, which takes up every file that is added to it."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    # The file source takes a plain path only if it is a folder; a pattern may also match a file.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    path = f"{data_dir}/{table}.parquet"
+    # The file source refuses the plain path of a single file, but takes a pattern that matches it.
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}" if files.is_file(spark, path) else path)
 
 
 def adopt_tables(store: Store, data_dir: str, *tables: str) -> None:

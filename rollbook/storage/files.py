@@ -8,12 +8,18 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in a form that means the same from any working directory."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
-    """A path as an absolute URI with its scheme."""
+    """A path as an absolute, percent-encoded URI."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
@@ -23,6 +29,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _resolve(spark, folder)

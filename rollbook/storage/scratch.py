@@ -6,11 +6,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -52,4 +59,18 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
+    _staged.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that were staged inside the block when it ends. Use results before then."""
+    made: list[str] = []
+    token = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for folder in made:
+            files.remove(spark, folder)

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,8 @@ from rollbook.frames import small_frame
 from rollbook.functions.text import as_column
 from rollbook.storage import files, scratch
 
+log = logging.getLogger("rollbook")
+
 MANIFESTS = "_published"
 CONCURRENT_WRITES = 6
 
@@ -71,7 +75,8 @@ class Store:
         return Store(self.spark, f"{self.root}/{name}")
 
     def tables(self) -> list[str]:
-        return sorted(self._manifest()["tables"])
+        """The names of the tables, without exports and models."""
+        return sorted(name for name, entry in self._manifest()["tables"].items() if entry["schema"])
 
     def has(self, table: str) -> bool:
         return table in self._manifest()["tables"]
@@ -100,8 +105,8 @@ class Store:
         """Where the files of a table, an export or a model lie at present."""
         return [self._locate(piece) for piece in self._manifest()["tables"][table]["pieces"]]
 
-    def mark(self, name: str) -> int | None:
-        """A progress mark that was published along with the tables."""
+    def mark(self, name: str) -> Any:
+        """A small value, such as a batch number, that was published along with the tables."""
         return self._manifest()["marks"].get(name)
 
     def unused_folders(self) -> list[str]:
@@ -127,6 +132,7 @@ class Store:
             change.wait()
         path = f"{self.root}/{MANIFESTS}/{manifest['version']:010d}.json"
         files.create_text(self.spark, path, json.dumps(manifest, indent=1))
+        log.info("published %s", ", ".join(change.new_folders) or self.root)
 
     def publish(self, table: str, rows: DataFrame, part: Column | str | None = None) -> DataFrame:
         """Replace one table, and return it as written."""
@@ -158,6 +164,7 @@ class Change:
         self._manifest = manifest
         self._pool = pool
         self._writes: list[tuple[str, Future]] = []
+        self.new_folders: list[str] = []
 
     def append(self, table: str, rows: DataFrame, part: Column | str | None = None) -> None:
         """Add rows, creating the table if absent.
@@ -184,7 +191,8 @@ class Change:
 
     def link(self, table: str, paths: Collection[str], schema: StructType) -> None:
         """Start a table as a copy of existing Parquet files, without writing them again."""
-        pieces = [{"path": path, "part": None, "linked": True} for path in paths]
+        located = [files.absolute(self._store.spark, path) for path in paths]
+        pieces = [{"path": path, "part": None, "linked": True} for path in located]
         self._entry(table).update(schema=schema.toDDL(), pieces=pieces)
 
     def save(self, name: str, write: Callable[[str], None]) -> None:
@@ -196,7 +204,7 @@ class Change:
         """Replace a CSV export. Its files, taken by name, keep the order of sorted ``rows``."""
         self.save(name, rows.write.options(**CSV_OPTIONS).csv)
 
-    def set_mark(self, name: str, value: int) -> None:
+    def set_mark(self, name: str, value: Any) -> None:
         self._manifest["marks"][name] = value
 
     def written(self, table: str) -> DataFrame:
@@ -217,6 +225,7 @@ class Change:
         spark = self._store.spark
         path = f"{table}/v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
         folder = f"{self._store.root}/{path}"
+        self.new_folders.append(folder)
 
         def run() -> list[dict]:
             write(folder)

@@ -47,7 +47,9 @@ def load_arrived_archives(store: Store, change: Change, archives: DataFrame) ->
 def _withdraw_detail_archives(store: Store, change: Change, upgraded: Sequence[Delivery]) -> None:
     dates = {each.extract_date for each in upgraded}
     of_delivery = F.col("delivery").isin([each.delivery for each in upgraded])
-    withdrawn = {VOTER.table: of_delivery, QUARANTINE: of_delivery & (archive_kind() == DETAIL_KIND)}
+    withdrawn = {
+        VOTER.table: of_delivery, QUARANTINE: of_delivery & (archive_kind() == DETAIL_KIND)
+    }
     for table, is_withdrawn in withdrawn.items():
         change.drop_parts(table, dates)
         change.append(table, store.read(table, parts=dates).where(~is_withdrawn), "extract_date")

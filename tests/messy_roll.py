@@ -1,4 +1,4 @@
-"""A small, made-up data folder in which odd values are the rule and one id holds a third of the rows.
+"""A small, made-up data folder full of odd values, in which one id holds a third of the rows.
 
 Values are drawn from short lists, so that they collide. Some text is corrupted on purpose.
 """
@@ -23,9 +23,13 @@ DATES = [
     date(2019, 9, 10),
 ]
 BLANKS = [None, "", " ", "  ", "*"]
-DAYS = ["02/29/1960", "09/10/1989", "09/11/1954", "02/30/1990", "1/2/1980", "10/30/2018 ", "01/01/2090"]
+DAYS = [
+    "02/29/1960", "09/10/1989", "09/11/1954", "02/30/1990", "1/2/1980", "10/30/2018 ", "01/01/2090"
+]
 ELECTIONS = ["10/28/2014", "10/25/2016", "07/24/2018", "10/30/2018", "07/09/2019", "02/30/2016"]
-STREETS = ["1 OAK ST", " 1  oak st", "1 OAK STREET", "0 LOT 4", "0 0 LOT", "2 CAÑADA", "0 " + "W" * 90]
+STREETS = [
+    "1 OAK ST", " 1  oak st", "1 OAK STREET", "0 LOT 4", "0 0 LOT", "2 CAÑADA", "0 " + "W" * 90
+]
 ZIP_CODES = ["34205", "342051234", "00501", "3420", "A1A 1A1", "99999"]
 VALUES = {
     "county_code": ["MAN", "MAN", "MAN", "ALA", "LEE", "man", "M/N"],
@@ -68,7 +72,9 @@ LINES = [
     b"MAN\t6" + b"\t" * 37,
     "MAN é".encode() * 150,
 ]
-HREFS = ["", "a.txt", "MAN_20190209.txt", "/download/", "/download/x", "sub/", "20190209_VoterDetail/"]
+HREFS = [
+    "", "a.txt", "MAN_20190209.txt", "/download/", "/download/x", "sub/", "20190209_VoterDetail/"
+]
 
 
 def _draw(rng: random.Random, values: list) -> str | None:
@@ -106,7 +112,9 @@ def _history(rng: random.Random, ids: list[str]) -> list[tuple]:
 
 
 def _archives(rng: random.Random) -> list[tuple]:
-    labels = ["Oct_14_2020", "Aug_4_2020", "Aug_04_2020", "Oct_9_2018", "oct_14_2020", "Feb_30_2020"]
+    labels = [
+        "Oct_14_2020", "Aug_4_2020", "Aug_04_2020", "Oct_9_2018", "oct_14_2020", "Feb_30_2020"
+    ]
     names = ["History.zip", "Registration.zip", "Detail.zip", "Detail_History.zip", "history.zip"]
     rows = []
     for number, (label, name, _) in enumerate(product(labels, names, range(3))):
@@ -159,7 +167,9 @@ def write_messy_roll(folder: Path, seed: int) -> str:
             for number in range(120)
         ],
         code_lookup=[(field, code, f"{field} {code}") for field in CODES for code in CODES[field]],
-        snapshot_files=[(name, 1, NOON + timedelta(rng.randrange(3))) for name in files[:-1] + strays],
+        snapshot_files=[
+            (name, 1, NOON + timedelta(rng.randrange(3))) for name in files[:-1] + strays
+        ],
         merge_log=[
             (3, DATES[1], files[1], NOON, "ok"),
             (9, None, files[2], NOON, ""),

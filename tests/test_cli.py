@@ -4,7 +4,7 @@ import pytest
 
 from rollbook import cli
 from rollbook.sources.tables import SCHEMAS
-from tests.support import FEB, bag, data_folder, voter
+from tests.support import FEB, bag, data_folder, table, voter
 
 
 def test_a_job_runs_with_typed_options(spark, tmp_path):
@@ -13,6 +13,14 @@ def test_a_job_runs_with_typed_options(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "result")), "address1") == bag([("1 ELM",)])
 
 
+def test_sql_sees_the_tables_and_the_code_tables(spark, store, tmp_path, capsys):
+    store.publish("voter", table(spark, "voter", [voter("1")]))
+    plain = data_folder(tmp_path / "in", voter=[voter("2", county_code="LEE")])
+    for folder, county in ((store.root, "Manatee"), (plain, "Lee")):
+        cli.main(["sql", folder, "SELECT definition FROM voter NATURAL JOIN county_code_lu"])
+        assert county in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))

@@ -19,7 +19,9 @@ def test_tab_separated_files_round_trip(spark, store, tmp_path):
     (folder / "history" / "MAN_H_1.txt").write_text("MAN\t1\t10/30/2018\tGEN\tY\n")
     options = {"folder": str(folder), "delivery_date": JAN, "out": store.root}
     assert bag(county_files.read_voter_files(spark, "", **options)) == bag([*VOTERS, voter("3")])
-    assert bag(county_files.read_history_files(spark, "", **options)) == bag([record("1", "10/30/2018")])
+    assert bag(county_files.read_history_files(spark, "", **options)) == bag(
+        [record("1", "10/30/2018")]
+    )
     rejects = store.read("voter_quarantined_lines")
     assert bag(rejects, "filename", "raw_line") == bag([("MAN 1+.txt", b"MAN\t\xe9")])
 
@@ -37,7 +39,9 @@ def test_line_numbers_hold_when_a_file_is_split_among_tasks(spark, tmp_path):
     for name in ("MAN_1.txt", "ALA_1.txt"):
         (tmp_path / name).write_bytes(b"\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        rejects = county_files.quarantine_bad_lines(spark, "", folder=str(tmp_path), delivery_date=JAN)
+        rejects = county_files.quarantine_bad_lines(
+            spark, "", folder=str(tmp_path), delivery_date=JAN
+        )
     assert bag(rejects, "line_no") == bag(zip(bad * 2))
 
 

@@ -73,7 +73,9 @@ def loaded_lines(data_dir):
         kinds = defaultdict(list)
         for archive in archives:
             kinds[kind_of(archive)].append(archive)
-        chosen = {"voter": kinds["Registration"] or kinds["Detail"], "voter_history": kinds["History"]}
+        chosen = {
+            "voter": kinds["Registration"] or kinds["Detail"], "voter_history": kinds["History"]
+        }
         for name, width in WIDTHS.items():
             texts = [lines for each in chosen[name] for _, lines in members(each["content"]) or []]
             for line in (line for lines in texts for line in lines if line):
@@ -95,7 +97,10 @@ def county_counts(lines):
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    [(deliveries.import_delivery_voters, "voter"), (deliveries.import_delivery_history, "voter_history")],
+    [
+        (deliveries.import_delivery_voters, "voter"),
+        (deliveries.import_delivery_history, "voter_history"),
+    ],
 )
 def test_import_gives_one_row_per_accepted_line(spark, data_dir, job, name):
     expected = [(*f, day) for _, day, t, f in loaded_lines(data_dir) if (day, t) == (OCT, name)]
@@ -121,7 +126,9 @@ def test_backfill_imports_what_is_due_once(spark, data_dir, store):
     due = [line for line in loaded_lines(data_dir) if f"import_{line[1]:%Y%m%d}.db" not in held]
 
     def run(**options):
-        return bag(deliveries.backfill_missing_deliveries(spark, data_dir, out=store.root, **options))
+        return bag(
+            deliveries.backfill_missing_deliveries(spark, data_dir, out=store.root, **options)
+        )
 
     assert run() == county_counts(due)
     assert ("Feb_30_2020",) in bag(store.read("unknown_labels"), "delivery")
@@ -167,7 +174,9 @@ def test_a_new_import_replaces_its_own_date_only(spark, store, tmp_path):
         ("Oct_14_2020", "History.zip", zipped({"a.txt": b"MAN\t1"})),
         ("Nov_3_2020", "Detail.zip", zipped({"a.txt": b"LEE\t3"})),
     )
-    again = delivered(tmp_path / "again", ("Oct_14_2020", "Detail.zip", zipped({"a.txt": b"MAN\t4"})))
+    again = delivered(
+        tmp_path / "again", ("Oct_14_2020", "Detail.zip", zipped({"a.txt": b"MAN\t4"}))
+    )
     deliveries.import_delivery_voters(spark, first, out=store.root)
     deliveries.import_delivery_voters(spark, first, delivery="Nov_3_2020", out=store.root)
     deliveries.import_delivery_voters(spark, again, out=store.root)
@@ -232,4 +241,6 @@ def test_blocks_hold_whole_numbered_lines(content, block_bytes):
         if block.text is not None
         for pair in enumerate(block.text.split(b"\n"), block.first_line)
     ]
-    assert numbered == list(enumerate((line.removesuffix(b"\n") for line in io.BytesIO(content)), 1))
+    assert numbered == list(
+        enumerate((line.removesuffix(b"\n") for line in io.BytesIO(content)), 1)
+    )

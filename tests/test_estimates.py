@@ -49,12 +49,16 @@ def test_distinct_counts_are_close(spark, data_dir):
             count(DISTINCT [res_address1, res_address2, res_city, res_zipcode])
         FROM voter GROUP BY ROLLUP (county_code)"""
     )
-    found = {row[:3]: row[3:] for row in electorate.approx_distinct_voters(spark, data_dir).collect()}
+    found = {
+        row[:3]: row[3:] for row in electorate.approx_distinct_voters(spark, data_dir).collect()
+    }
     assert found == {row[:3]: pytest.approx(row[3:], rel=0.05, abs=2) for row in exact.fetchall()}
 
 
 def test_sketches_are_extended_without_the_old_snapshots(spark, store, tmp_path):
-    months = {"old": [voter("1"), voter("2")], "new": [voter("9"), voter("2", FEB), voter("3", FEB)]}
+    months = {
+        "old": [voter("1"), voter("2")], "new": [voter("9"), voter("2", FEB), voter("3", FEB)]
+    }
     for name, rows in months.items():
         folder = data_folder(tmp_path / name, voter=rows)
         found = electorate.approx_distinct_voters(spark, folder, out=store.root)
@@ -69,7 +73,9 @@ def test_overlaps_are_close(spark, data_dir):
         return pytest.approx(len(a & b) / len(a | b), abs=0.03)
 
     pairs = combinations(sorted({row[-1] for row in rows}), 2)
-    found = {row[:2]: row[2:] for row in electorate.approx_snapshot_overlap(spark, data_dir).collect()}
+    found = {
+        row[:2]: row[2:] for row in electorate.approx_snapshot_overlap(spark, data_dir).collect()
+    }
     assert found == {days: (jaccard(days, 1), jaccard(days, slice(-1))) for days in pairs}
 
 
@@ -140,7 +146,9 @@ def test_raking_equals_raking_voter_by_voter(spark, messy_dir, either_size):
 
 
 def test_migration_rank_equals_the_solved_walk(spark, tmp_path, either_size):
-    paths = [["00501", "34205", "00501"], ["00501", "34205", "99999"], ["12345", "34205"], ["77777"]]
+    paths = [
+        ["00501", "34205", "00501"], ["00501", "34205", "99999"], ["12345", "34205"], ["77777"]
+    ]
     rows = [
         voter(str(n), day, res_zipcode=zipcode + "1234")
         for n, path in enumerate(paths)
@@ -152,6 +160,8 @@ def test_migration_rank_equals_the_solved_walk(spark, tmp_path, either_size):
     flows = np.array([[moves.count((a, b)) for a in zips] for b in zips], dtype=float)
     walk = np.where(flows.sum(axis=0) > 0, flows, 1)
     scores = np.linalg.solve(np.eye(4) - 0.85 * walk / walk.sum(axis=0), np.full(4, 0.15 / 4))
-    found = sorted(changes.zipcode_migration_rank(spark, data_folder(tmp_path, voter=rows)).collect())
+    found = sorted(
+        changes.zipcode_migration_rank(spark, data_folder(tmp_path, voter=rows)).collect()
+    )
     assert [row[:3] for row in found] == list(zip(zips, flows.sum(axis=1), flows.sum(axis=0)))
     assert [row.score for row in found] == pytest.approx(scores, rel=1e-3)

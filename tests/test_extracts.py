@@ -80,6 +80,8 @@ def test_the_address_report_goes_on_despite_repeated_ids(spark, store):
 def test_repair_and_redaction_change_nothing_the_second_time(spark, sample_dir, store):
     repaired = extracts.repair_extract_dates(spark, sample_dir, out=store.root)
     assert bag(store.read("legacy_voter")) == bag(repaired.drop("changed"))
-    assert extracts.repair_extract_dates(spark, sample_dir, out=store.root).where("changed").isEmpty()
+    assert extracts.repair_extract_dates(
+        spark, sample_dir, out=store.root
+    ).where("changed").isEmpty()
     redacted = extracts.redact_suppressed(spark, sample_dir, out=store.root)
     assert bag(extracts.redact_suppressed(spark, f"{store.root}/redacted")) == bag(redacted)

@@ -3,7 +3,6 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
 from rollbook.functions import addresses, dates, text
@@ -47,12 +46,16 @@ TEXT_CASES = {
     dates.record_date: {
         "02/29/2016": date(2016, 2, 29),
         "01/01/0001": date(1, 1, 1),
-        **dict.fromkeys(["02/29/2015", "2/9/2016", "02/09/2016\n", "2016-02-09", "01/01/0000", None]),
+        **dict.fromkeys(
+            ["02/29/2015", "2/9/2016", "02/09/2016\n", "2016-02-09", "01/01/0000", None]
+        ),
     },
     dates.label_to_date: {
         "Nov_13_2018": date(2018, 11, 13),
         "Nov_3_2018": date(2018, 11, 3),
-        **dict.fromkeys(["Feb_30_2019", "NOV_13_2018", "Abc_13_2018", "Nov_013_2018", "Nov_0_2018"]),
+        **dict.fromkeys(
+            ["Feb_30_2019", "NOV_13_2018", "Abc_13_2018", "Nov_013_2018", "Nov_0_2018"]
+        ),
     },
     dates.filename_to_date: {
         "import_20181113.db": date(2018, 11, 13),
@@ -83,7 +86,9 @@ def test_functions_of_dates(spark, function):
 
 def test_other_snapshot_names_round_trip(spark):
     def round_trip(day):
-        return dates.filename_to_date(dates.date_to_filename(day, "roll+", ".gpkg"), "roll+", ".gpkg")
+        return dates.filename_to_date(
+            dates.date_to_filename(day, "roll+", ".gpkg"), "roll+", ".gpkg"
+        )
 
     assert evaluate(spark, round_trip, [JAN], "date") == {JAN: JAN}
 

@@ -81,6 +81,17 @@ def test_resuming_and_registering_twice_add_nothing(spark, sample_dir, store):
     assert masters.register_extracts(spark, sample_dir, out=store.root).where("is_new").isEmpty()
 
 
+def test_no_run_marks_a_snapshot_as_done_without_its_history(spark, store, tmp_path):
+    rows, records = [voter("1"), voter("2", FEB)], [record("1", "e"), record("2", "e", day=FEB)]
+    january = data_folder(tmp_path / "january", voter=rows[:1], voter_history=records[:1])
+    both = data_folder(tmp_path / "both", voter=rows, voter_history=records)
+    masters.build_master_roll(spark, january, seed=JAN, out=store.root)
+    with pytest.raises(ValueError):
+        master.merge_snapshots(store, {"voter": table(spark, "voter", rows)})
+    assert bag(masters.resume_master_merge(spark, both, out=store.root)) == bag(rows[1:])
+    assert bag(store.read("voter_history")) == bag(records)
+
+
 def test_an_empty_ledger_starts_at_one_and_queues_the_newest_first(spark):
     files = ledger.snapshot_filenames(spark, [FEB, JAN, MAR])
     entries = ledger.register_extracts(table(spark, "merge_log", []), files, NOON)

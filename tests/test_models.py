@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from string import ascii_uppercase
 
 import numpy as np
@@ -103,13 +103,14 @@ def test_precinct_segments_are_compact(spark, data_dir, store):
         learning.precinct_segments(spark, data_dir, out=store.root),
         data_dir,
         """WITH ballots AS (
+            SELECT voter_id, history_code AS code
             FROM voter_history WHERE extract_date = '2019-09-10' AND election_date = '10/30/2018'
         )
         SELECT county_code, precinct, [
             count(*) FILTER (voter_status = 'INA'),
             count(*) FILTER (trim(mail_address1, ' ') <> ''),
-            count(*) FILTER (voter_id IN (SELECT voter_id FROM ballots WHERE history_code ~ '[AEY]')),
-            count(*) FILTER (voter_id IN (SELECT voter_id FROM ballots WHERE history_code = 'A'))
+            count(*) FILTER (voter_id IN (SELECT voter_id FROM ballots WHERE code ~ '[AEY]')),
+            count(*) FILTER (voter_id IN (SELECT voter_id FROM ballots WHERE code = 'A'))
         ] AS counts
         FROM (SELECT DISTINCT ON (voter_id) * FROM voter
             WHERE extract_date = '2019-09-10' ORDER BY ALL NULLS FIRST)
@@ -134,7 +135,7 @@ def test_linkage_finds_planted_duplicates_but_not_bearers_of_placeholders(spark)
             "name_last": rng.choice(names),
             "name_first": rng.choice(names),
             "name_middle": rng.choice(ascii_uppercase),
-            "birth_date": f"{rng.randint(1, 12):02}/{rng.randint(1, 28):02}/{rng.randint(1930, 2000)}",
+            "birth_date": f"{date(1930, 1, 1) + timedelta(rng.randrange(25_000)):%m/%d/%Y}",
             "res_address1": f"{n} {rng.choice(names)} ST",
             "day_phone_number": rng.choice([f"{n:07}", "", None]),
         }
@@ -145,7 +146,9 @@ def test_linkage_finds_planted_duplicates_but_not_bearers_of_placeholders(spark)
     rows = [voter(f"a{n}", **person) for n, person in enumerate(people)]
     for n, person in enumerate(people[:200]):
         edits = [{}, {"name_last": rng.choice(names)}, {"name_first": person["name_first"][1:]}]
-        rows.append(voter(f"b{n}", **{**person, "res_address1": f"{n} NEW RD", **rng.choice(edits)}))
+        rows.append(
+            voter(f"b{n}", **{**person, "res_address1": f"{n} NEW RD", **rng.choice(edits)})
+        )
     scored, _ = linkage.link_records(table(spark, "voter", [*rows, rows[0], voter("")]))
     found = set(bag(scored.where("match_probability > 0.5"), *linkage.PAIR))
     planted = {(f"a{n}", f"b{n}") for n in range(200)}

@@ -25,8 +25,12 @@ def test_order_batching_and_repeats_do_not_matter(spark, store, tmp_path, tracke
 
 def test_a_late_older_snapshot_supplies_the_attributes(spark):
     stored = PERSONS.upsert(None, table(spark, "voter", [voter("1", MAR, party_affiliation="AIP")]))
-    folded = PERSONS.upsert(stored, table(spark, "voter", [voter("1", JAN, party_affiliation="REF")]))
-    assert bag(folded, "party_affiliation", "first_instance", "last_instance") == bag([("REF", JAN, MAR)])
+    folded = PERSONS.upsert(
+        stored, table(spark, "voter", [voter("1", JAN, party_affiliation="REF")])
+    )
+    assert bag(folded, "party_affiliation", "first_instance", "last_instance") == bag(
+        [("REF", JAN, MAR)]
+    )
 
 
 def test_moving_back_widens_the_old_address(spark):
@@ -47,7 +51,9 @@ def test_each_snapshot_is_folded_counted_and_logged_once(spark, store):
     assert observations.fold_snapshots(store, table(spark, "voter", rows)) == []
     files = ["import_20190108.db", "import_20190208.db"]
     assert bag(store.read("voter_action_log"), "action", "info") == bag(("MERGE", f) for f in files)
-    assert bag(store.read("voter_stats").drop("action_date")) == bag(zip(files, [1, 1], [None, "ACT"]))
+    assert bag(store.read("voter_stats").drop("action_date")) == bag(
+        zip(files, [1, 1], [None, "ACT"])
+    )
     assert bag(observations.summary(store)) == bag((t.table, JAN, FEB, 1, 1) for t in TRACKERS)
 
 

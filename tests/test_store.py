@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
 from rollbook.sources.tables import adopt_tables, find_table, read_table
-from rollbook.storage import scratch
+from rollbook.storage import files, scratch
 from rollbook.storage.store import Store
 from tests.support import bag, data_folder, voter
 
@@ -94,6 +94,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared in file for file in scratch.stage(spark.range(3)).inputFiles())
 
 
+def test_only_tables_staged_inside_a_block_are_removed_with_it(spark):
+    earlier = scratch.stage(spark.range(3))
+    with scratch.temporary_stages(spark):
+        made = scratch.stage(earlier).inputFiles()
+    assert not any(files.exists(spark, file) for file in made)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -51,7 +51,9 @@ def test_a_registration_archive_withdraws_the_detail_archives_before_it(spark, s
     names = ["Detail_1", "History", "Registration_1", "Detail_2", "Registration_2"]
     for number, name in enumerate(names):
         content = zipped({"a.txt": b"MAN\t%d\n\xff" % number})
-        arrive(tmp_path, "delivery_archives", [(number, "Oct_14_2020", f"{name}.zip", NOON, content)])
+        arrive(
+            tmp_path, "delivery_archives", [(number, "Oct_14_2020", f"{name}.zip", NOON, content)]
+        )
         streams.stream_ingest_archives(spark, str(tmp_path), out=store.root)
     assert bag(store.read("voter"), "voter_id") == bag([("2",), ("4",)])
     assert bag(store.read("quarantine"), "archive_id") == bag([(1,), (2,), (4,)])
@@ -59,9 +61,13 @@ def test_a_registration_archive_withdraws_the_detail_archives_before_it(spark, s
 
 def test_a_late_snapshot_redates_a_move(spark, store, tmp_path):
     def moves_after(*rows):
-        return bag(streams.stream_county_moves(spark, arrive(tmp_path, "voter", rows), out=store.root))
+        return bag(
+            streams.stream_county_moves(spark, arrive(tmp_path, "voter", rows), out=store.root)
+        )
 
-    sightings = [voter(i, day, county_code=c) for i in "12" for day, c in ((JAN, "MAN"), (MAR, "LEE"))]
+    sightings = [
+        voter(i, day, county_code=c) for i in "12" for day, c in ((JAN, "MAN"), (MAR, "LEE"))
+    ]
     assert moves_after(*sightings) == bag((i, MAR, JAN, "MAN", "LEE") for i in "12")
     assert moves_after(voter("1", FEB, county_code="LEE")) == bag(
         [("1", FEB, JAN, "MAN", "LEE"), ("2", MAR, JAN, "MAN", "LEE")]
