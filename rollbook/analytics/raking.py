@@ -1,4 +1,4 @@
-"""Survey weights by raking (iterative proportional fitting).
+"""Weights for a telephone poll, by raking (iterative proportional fitting).
 
 Voters with the same county, party and gender always have the same weight, so the roll is reduced
 to one cell per combination and only the cells are raked. They are counted first: a few thousand

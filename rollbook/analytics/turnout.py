@@ -17,6 +17,7 @@ from rollbook.operators.snapshots import (
     with_previous,
 )
 from rollbook.sources.codes import decode_codes
+from rollbook.storage.scratch import stage
 
 
 def with_election_day(history: DataFrame) -> DataFrame:
@@ -188,18 +189,15 @@ def history_merge_gap(history: DataFrame) -> DataFrame:
 
     A master merged by voter loses them; one merged by election keeps them.
     """
-    return (
-        history.groupBy(*BY_ELECTION, "extract_date")
-        .count()
-        .groupBy(BY_ELECTION)
-        .agg(
-            F.max("extract_date").alias("last_seen"),
-            F.max_by("count", "extract_date").alias("lost_rows"),
-        )
-        .withColumn("kept_date", F.max("last_seen").over(Window.partitionBy("voter_id")))
-        .where(F.col("last_seen") < F.col("kept_date"))
-        .select(*BY_ELECTION, "last_seen", "kept_date", "lost_rows")
-    )
+    sightings = history.groupBy(*BY_ELECTION, "extract_date").count()
+    pairs = sightings.groupBy(BY_ELECTION).agg(
+        F.max("extract_date").alias("last_seen"),
+        F.max_by("count", "extract_date").alias("lost_rows"),
+    )
+    pairs = stage(pairs)
+    kept = pairs.groupBy("voter_id").agg(F.max("last_seen").alias("kept_date"))
+    lost = join_on(pairs, kept, ["voter_id"]).where(F.col("last_seen") < F.col("kept_date"))
+    return lost.select(*BY_ELECTION, "last_seen", "kept_date", "lost_rows")
 
 
 def history_reporting_lag(history: DataFrame) -> DataFrame:

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.layouts import HISTORY, VOTER, Layout
+from rollbook.plans.county_files import import_lines, line_account
 from rollbook.sources import lines, stanzas
 from rollbook.sources.tables import read_table
 from rollbook.storage.store import Store
 
-QUARANTINE = "quarantined_lines"
-
 
 def _lines(spark: SparkSession, data_dir: str, folder: str | None, day: date | None) -> DataFrame:
     if folder is None:
@@ -30,7 +29,7 @@ def _lines(spark: SparkSession, data_dir: str, folder: str | None, day: date | N
 def _read_tab_separated(raw: DataFrame, layout: Layout, store: Store) -> DataFrame:
     wanted = lines.tab_separated_files(raw).where(F.col("table_name") == layout.table)
     checked = lines.check_lines(wanted)
-    store.publish(f"{layout.table}_{QUARANTINE}", lines.rejected_lines(checked))
+    store.publish(f"quarantined_{layout.table}_lines", lines.rejected_lines(checked))
     return lines.split_fields(checked, layout, [lines.delivery_stamp()])
 
 
@@ -60,6 +59,19 @@ def read_history_files(
     return _read_tab_separated(raw, HISTORY, Store(spark, out))
 
 
+def import_county_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    delivery_date: date | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Import tab-separated files, replacing their dates' snapshots; return an account per file."""
+    store = Store(spark, out)
+    return line_account(store, import_lines(store, _lines(spark, data_dir, folder, delivery_date)))
+
+
 def read_fixed_width(
     spark: SparkSession,
     data_dir: str,
@@ -71,7 +83,7 @@ def read_fixed_width(
     """Read fixed-width voter files as dated rows, and quarantine the lines that are unfit."""
     raw = _lines(spark, data_dir, folder, delivery_date)
     checked = lines.check_lines(lines.fixed_width_files(raw), tab_separated=False)
-    Store(spark, out).publish(f"fixed_width_{QUARANTINE}", lines.rejected_lines(checked))
+    Store(spark, out).publish("quarantined_fixed_width_lines", lines.rejected_lines(checked))
     return lines.cut_fields(checked, VOTER, [lines.delivery_stamp()])
 
 
@@ -86,7 +98,7 @@ def quarantine_bad_lines(
     """Set aside the lines that cannot be loaded, with their bytes, line number and reason."""
     raw = _lines(spark, data_dir, folder, delivery_date)
     rejects = lines.located_rejects(lines.check_lines(lines.tab_separated_files(raw)))
-    return Store(spark, out).publish(QUARANTINE, rejects).drop("raw_line")
+    return Store(spark, out).publish("quarantine_report", rejects).drop("raw_line")
 
 
 def read_code_stanzas(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.analytics import electorate, sketches, survey
+from rollbook.analytics import electorate, raking, sketches
 from rollbook.operators.snapshots import snapshot_dates
 from rollbook.sources import codes
 from rollbook.sources.tables import read_table
@@ -41,7 +41,7 @@ def county_audit_sample(
 
 def phone_survey_weights(spark: SparkSession, data_dir: str, *, passes: int = 20) -> DataFrame:
     """Weight the voters with a phone number to mirror the roll by county, party and gender."""
-    return survey.phone_survey_weights(read_table(spark, data_dir, "voter"), passes)
+    return raking.phone_survey_weights(read_table(spark, data_dir, "voter"), passes)
 
 
 def approx_distinct_voters(

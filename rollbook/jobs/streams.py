@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.layouts import HISTORY, VOTER
 from rollbook.operators.sightings import ADDRESS_FIELDS, ADDRESSES, PERSONS
 from rollbook.operators.snapshots import SIGHTING
+from rollbook.plans.county_files import line_account
 from rollbook.plans.ingest import county_counts
 from rollbook.plans.observations import upsert_sightings
 from rollbook.sources.tables import stream_table
@@ -34,7 +35,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, *, out: str | None =
     """Load the lines of county files into snapshots as they arrive; return an account per file."""
     store, lines = Store(spark, out), stream_table(spark, data_dir, "extract_lines")
     catch_up(lines, store, "lines", ingest.load_arrived_lines)
-    return ingest.line_account(store)
+    return line_account(store)
 
 
 def stream_track_persons(

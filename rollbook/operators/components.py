@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
@@ -38,14 +38,15 @@ def star_edges(grouped: DataFrame) -> DataFrame:
 
 
 def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
+    """The first step goes by the ids themselves, which folds up every star in one go."""
+
+    def ticket(end: str) -> Column:
+        lot = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("parent"))
+
     ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    best = F.least(
-        *[
-            F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("parent"))
-            for end in ("node", "neighbour")
-        ]
-    )
-    return ends.groupBy("node").agg(F.min(best)["parent"].alias("parent"))
+    best = F.min(F.least(ticket("node"), ticket("neighbour")))
+    return ends.groupBy("node").agg(best["parent"].alias("parent"))
 
 
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:

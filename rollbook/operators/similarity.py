@@ -2,7 +2,7 @@
 
 Both take distinct ``value`` texts with some ``block`` columns, and give the pairs ``value_a`` <
 ``value_b`` of each block that are alike. Texts meet only through short signatures, chosen so that
-every true pair shares one, and each candidate is then verified.
+every true pair shares one. Candidates are verified inside the join, so only true pairs leave it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from rollbook.storage.scratch import stage
 # Keeps rounding from excluding a pair that lies exactly on a threshold.
 _SLACK = 1e-9
 
+# A set of trigrams is summarised in this many 64-bit words.
+_MASK_WORDS = 2
+
 
 def _with_company(values: DataFrame, block: Sequence[str]) -> DataFrame:
     """The values that are not alone in their block, which are usually few."""
@@ -26,12 +29,12 @@ def _with_company(values: DataFrame, block: Sequence[str]) -> DataFrame:
     return stage(join_on(values, shared, block, "left_semi"))
 
 
-def _candidates(signed: DataFrame, block: Sequence[str], possible: Column) -> DataFrame:
-    """The distinct pairs that share a ``signature``. Other columns get ``_a`` and ``_b`` added."""
+def _pairs(signed: DataFrame, block: Sequence[str], are_alike: Column) -> DataFrame:
+    """The alike pairs that share a ``signature``. Other columns get ``_a`` and ``_b`` added."""
     key = [*block, "signature"]
     own = [name for name in signed.columns if name not in key]
     left, right = (signed.withColumnsRenamed({n: f"{n}_{side}" for n in own}) for side in "ab")
-    pairs = left.join(right, key).where((F.col("value_a") < F.col("value_b")) & possible)
+    pairs = left.join(right, key).where((F.col("value_a") < F.col("value_b")) & are_alike)
     return pairs.select(*block, "value_a", "value_b").distinct()
 
 
@@ -44,7 +47,18 @@ def one_edit_pairs(values: DataFrame, block: Sequence[str]) -> DataFrame:
     signed = _with_company(values, block).withColumn(
         "signature", F.explode(single_deletions("value"))
     )
-    return _candidates(signed, block, F.levenshtein("value_a", "value_b", 1) == 1)
+    return _pairs(signed, block, F.levenshtein("value_a", "value_b", 1) == 1)
+
+
+def _mask(grams: str, word: int) -> Column:
+    """One word of a bit mask with a hashed bit set for each trigram."""
+
+    def add(mask: Column, gram: Column) -> Column:
+        bit = F.pmod(F.hash(gram), F.lit(64 * _MASK_WORDS))
+        in_word = (F.shiftright(bit, 6) == word).cast("bigint")
+        return mask.bitwiseOR(F.call_function("shiftleft", in_word, bit % 64))
+
+    return F.aggregate(grams, F.lit(0).cast("bigint"), add)
 
 
 def trigram_pairs(values: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
@@ -52,23 +66,32 @@ def trigram_pairs(values: DataFrame, block: Sequence[str], threshold: float) ->
 
     With each text's trigrams ordered from the rarest in its block, two such texts must share one
     early enough for the rest to make up the overlap (Xiao et al., "Efficient similarity joins for
-    near duplicate detection", 2008). So the trigrams that a whole block shares pair nobody.
+    near duplicate detection", 2008). So the trigrams that a whole block shares pair nobody. Texts
+    that do meet are mostly ruled out by their bit masks: two sets differ in at least as many
+    members as their masks do in bits.
     """
     key = [*block, "signature"]
-    grams = _with_company(values, block).withColumn("grams", trigrams("value"))
-    grams = grams.select(
-        *block, "value", F.size("grams").alias("size"), F.explode("grams").alias("signature")
+    masks = {f"mask{word}": _mask("grams", word) for word in range(_MASK_WORDS)}
+    grams = (
+        _with_company(values, block)
+        .withColumn("grams", trigrams("value"))
+        .withColumns({"size": F.size("grams"), **masks})
+        .withColumn("signature", F.explode("grams"))
+        .drop("grams")
     )
     shared = grams.groupBy(key).count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy(*block, "value").orderBy(F.desc("count"), "signature")
     signed = (
         join_on(grams, shared, key)
-        .withColumn("left", F.row_number().over(commonest_first))
-        .where(F.col("left") >= threshold * F.col("size") - _SLACK)
+        .withColumn("remaining", F.row_number().over(commonest_first))
+        .where(F.col("remaining") >= threshold * F.col("size") - _SLACK)
         .drop("count")
     )
-    needed = (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold))
-    candidates = _candidates(signed, block, F.least("left_a", "left_b") >= needed - _SLACK)
+    sizes = F.col("size_a") + F.col("size_b")
+    unshared = sum(F.expr(f"bit_count({mask}_a ^ {mask}_b)") for mask in masks)
+    greatest_overlap = F.least("remaining_a", "remaining_b", (sizes - unshared) / 2)
+    is_possible = greatest_overlap >= sizes * (threshold / (1 + threshold)) - _SLACK
     sets = trigrams("value_a"), trigrams("value_b")
     similarity = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
-    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    alike = _pairs(signed, block, F.when(is_possible, similarity >= threshold))
+    return alike.withColumn("similarity", similarity)

@@ -24,7 +24,8 @@ def snapshot_dates(*tables: DataFrame) -> list[date]:
 
 def date_array(dates: Sequence[date]) -> Column:
     """A list of dates as an array literal."""
-    return F.lit(list(dates)).cast("array<date>")
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"CAST(array({literals}) AS array<date>)")
 
 
 def snapshot_no(dates: Sequence[date], day: str = "extract_date") -> Column:

@@ -14,6 +14,8 @@ SETTINGS = {
     # Split a crowded join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down planning wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,41 +7,37 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """A path in a form that means the same from any working directory."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def to_uri(spark: SparkSession, path: str) -> str:
     """A path as an absolute, percent-encoded URI."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -49,7 +45,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -59,7 +55,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. An existing file is left alone."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

@@ -73,4 +73,5 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged.reset(token)
         for folder in made:
-            files.remove(spark, folder)
+            system, location = files.resolve(spark, folder)
+            system.delete(location, True)

@@ -11,6 +11,7 @@ takes one writer at a time.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import json
 import logging
@@ -69,6 +70,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark, "store")
+        self._latest: dict = {"version": 0, "tables": {}, "marks": {}}
 
     def subfolder(self, name: str) -> Store:
         """A store of its own inside this one's folder."""
@@ -101,6 +103,11 @@ class Store:
         """A table, or None if it has not been created yet."""
         return self.read(table) if self.has(table) else None
 
+    def parts(self, table: str) -> set[str]:
+        """The names of a table's parts."""
+        pieces = self._manifest()["tables"].get(table, {}).get("pieces", [])
+        return {piece["part"] for piece in pieces} - {None}
+
     def folders(self, table: str) -> list[str]:
         """Where the files of a table, an export or a model lie at present."""
         return [self._locate(piece) for piece in self._manifest()["tables"][table]["pieces"]]
@@ -130,8 +137,9 @@ class Store:
             change = Change(self, manifest, pool)
             yield change
             change.wait()
-        path = f"{self.root}/{MANIFESTS}/{manifest['version']:010d}.json"
+        path = self._manifest_path(manifest["version"])
         files.create_text(self.spark, path, json.dumps(manifest, indent=1))
+        self._latest = manifest
         log.info("published %s", ", ".join(change.new_folders) or self.root)
 
     def publish(self, table: str, rows: DataFrame, part: Column | str | None = None) -> DataFrame:
@@ -140,12 +148,17 @@ class Store:
             change.replace(table, rows, part)
         return self.read(table)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{MANIFESTS}/{version:010d}.json"
+
     def _manifest(self) -> dict:
-        folder = f"{self.root}/{MANIFESTS}"
-        names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
+        """A copy of the latest manifest. It is read again only if a newer one has appeared."""
+        version, folder = self._latest["version"], f"{self.root}/{MANIFESTS}"
+        if files.exists(self.spark, self._manifest_path(version + 1) if version else folder):
+            names = [n for n in files.list_names(self.spark, folder) if n.endswith(".json")]
+            if names:
+                self._latest = json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
+        return copy.deepcopy(self._latest)
 
     def _locate(self, piece: dict) -> str:
         return piece["path"] if piece.get("linked") else f"{self.root}/{piece['path']}"
@@ -167,11 +180,14 @@ class Change:
         self.new_folders: list[str] = []
 
     def append(self, table: str, rows: DataFrame, part: Column | str | None = None) -> None:
-        """Add rows, creating the table if absent.
+        """Add rows, creating the table, or any of their columns, if absent.
 
         The rows of each value of ``part`` get a folder that can be read or dropped alone.
         """
-        self._entry(table)["schema"] = rows.schema.toNullable().toDDL()
+        entry = self._entry(table)
+        known = StructType.fromDDL(entry["schema"]) if entry["pieces"] else []
+        fields = {field.name: field for field in (*known, *rows.schema.toNullable())}
+        entry["schema"] = StructType(list(fields.values())).toDDL()
         if part is None:
             self._start(table, rows.write.parquet)
         else:

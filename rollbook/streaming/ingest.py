@@ -6,20 +6,17 @@ A delivery may span many batches, so a batch is appended to its snapshot and nev
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.layouts import LAYOUTS, VOTER
+from rollbook.layouts import VOTER
 from rollbook.plans import ingest
+from rollbook.plans.county_files import load_lines
 from rollbook.plans.ingest import DELIVERIES, DELIVERY_SCHEMA, QUARANTINE, Delivery
-from rollbook.sources import lines
 from rollbook.sources.archives import DETAIL_KIND, REGISTRATION_KIND, archive_kind
 from rollbook.storage.store import Change, Store
 
-LINE_COUNTS = "line_counts"
-
 
 def load_arrived_archives(store: Store, change: Change, archives: DataFrame) -> None:
     """Append a batch of archives to the snapshots of their deliveries.
@@ -56,29 +53,5 @@ def _withdraw_detail_archives(store: Store, change: Change, upgraded: Sequence[D
 
 
 def load_arrived_lines(store: Store, change: Change, arrived: DataFrame) -> None:
-    """Append a batch of lines to the snapshots or the quarantine, and count what became of them."""
-    checked = lines.check_lines(lines.tab_separated_files(arrived))
-    for layout in LAYOUTS:
-        of_table = checked.where(F.col("table_name") == layout.table)
-        rows = lines.split_fields(of_table, layout, [lines.delivery_stamp(), "filename"])
-        change.append(layout.table, rows, part="extract_date")
-    change.append(QUARANTINE, lines.rejected_lines(checked))
-    counts = checked.groupBy(*lines.FILE_KEY, "table_name").agg(
-        F.count_if(lines.is_accepted()).alias("loaded"),
-        F.count_if(lines.is_rejected()).alias("rejected"),
-        F.count_if(lines.is_empty()).alias("skipped"),
-    )
-    change.append(LINE_COUNTS, counts)
-
-
-def line_account(store: Store) -> DataFrame:
-    """Per file, its loaded, rejected and skipped lines and the distinct ids that were loaded."""
-    totals = store.read(LINE_COUNTS).groupBy(*lines.FILE_KEY, "table_name")
-    totals = totals.agg(*[F.sum(name).alias(name) for name in ("loaded", "rejected", "skipped")])
-    loaded = [
-        store.read(layout.table).selectExpr("extract_date AS delivery_date", "filename", "voter_id")
-        for layout in LAYOUTS
-    ]
-    ids = reduce(DataFrame.union, loaded).groupBy(lines.FILE_KEY)
-    ids = ids.agg(F.count_distinct("voter_id").alias("voters"))
-    return totals.join(ids, lines.FILE_KEY, "left").fillna(0, "voters")
+    """Append a batch of lines to the snapshots of their dates."""
+    load_lines(change, arrived)

@@ -19,13 +19,14 @@ Update = Callable[[Store, Change, DataFrame], None]
 
 def apply_batch(store: Store, name: str, update: Update, rows: DataFrame, batch_id: int) -> None:
     """Publish a batch's effect together with its number; skip a batch that is played again."""
-    applied = store.mark(name)
-    if applied is not None and batch_id < applied:
-        raise RuntimeError(f"the checkpoint of {name!r} is behind the tables in {store.root}")
-    if batch_id != applied:
+    query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    applied = store.mark(name) or {"query": query_id, "batch": -1}
+    if applied["query"] != query_id:
+        raise RuntimeError(f"{store.root} was fed from another checkpoint; input would be doubled")
+    if batch_id > applied["batch"]:
         with store.change() as change:
             update(store, change, rows)
-            change.set_mark(name, batch_id)
+            change.set_mark(name, {"query": query_id, "batch": batch_id})
 
 
 def start(

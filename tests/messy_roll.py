@@ -26,7 +26,8 @@ BLANKS = [None, "", " ", "  ", "*"]
 DAYS = [
     "02/29/1960", "09/10/1989", "09/11/1954", "02/30/1990", "1/2/1980", "10/30/2018 ", "01/01/2090"
 ]
-ELECTIONS = ["10/28/2014", "10/25/2016", "07/24/2018", "10/30/2018", "07/09/2019", "02/30/2016"]
+ELECTIONS = ["10/28/2014", "10/25/2016", "07/24/2018", "10/30/2018", "07/09/2019"]
+ODD_ELECTIONS = ["02/30/2016", "01/01/0001", "10/10/1582", "12/31/9999"]
 STREETS = [
     "1 OAK ST", " 1  oak st", "1 OAK STREET", "0 LOT 4", "0 0 LOT", "2 CAÑADA", "0 " + "W" * 90
 ]
@@ -102,7 +103,7 @@ def _history(rng: random.Random, ids: list[str]) -> list[tuple]:
         (
             _field(rng, "county_code"),
             rng.choice([*ids, "stranger"]),
-            _draw(rng, ELECTIONS),
+            _draw(rng, ELECTIONS * 8 + ODD_ELECTIONS),
             _draw(rng, ["GEN", "GEN", "GEN", "PRI"]),
             _draw(rng, list("AAEEYYNBa")),
             rng.choice([*DATES, date(2019, 1, 8)]),

@@ -6,7 +6,8 @@ import pytest
 
 from rollbook.jobs import county_files
 from rollbook.layouts import VOTER
-from tests.support import JAN, bag, record, settings, voter
+from rollbook.plans.ingest import backfill
+from tests.support import FEB, JAN, NOON, bag, record, settings, table, voter, zipped
 
 VOTERS = [voter("1", name_last='O"NEIL\\', email="é"), voter("2", county_code="", name_first=" A")]
 
@@ -22,10 +23,28 @@ def test_tab_separated_files_round_trip(spark, store, tmp_path):
     assert bag(county_files.read_history_files(spark, "", **options)) == bag(
         [record("1", "10/30/2018")]
     )
-    rejects = store.read("voter_quarantined_lines")
+    rejects = store.read("quarantined_voter_lines")
     assert bag(rejects, "filename", "raw_line") == bag([("MAN 1+.txt", b"MAN\t\xe9")])
 
 
+def test_files_and_archives_load_into_the_same_store(spark, store, tmp_path):
+    archives = [
+        (number, label, "Detail.zip", NOON, zipped({"a.txt": b"MAN\tzipped"}))
+        for number, label in enumerate(["Jan_8_2019", "Feb_8_2019"])
+    ]
+    for voter_id in ("first", "second"):
+        (tmp_path / voter_id).mkdir()
+        (tmp_path / voter_id / "MAN_1.txt").write_text(f"MAN\t{voter_id}\n\n")
+        account = county_files.import_county_files(
+            spark, "", folder=str(tmp_path / voter_id), delivery_date=JAN, out=store.root
+        )
+    assert bag(account) == bag([(JAN, "MAN_1.txt", "voter", 1, 0, 1, 1)])
+    assert backfill(store, table(spark, "delivery_archives", archives)) == [FEB]
+    assert bag(store.read("voter"), "voter_id", "filename", "delivery") == bag(
+        [("second", "MAN_1.txt", None), ("zipped", None, "Feb_8_2019")]
+    )
+
+
 def test_fixed_width_files_round_trip(spark, tmp_path):
     padded = ["".join(v.ljust(f.width) for v, f in zip(row, VOTER.fields)) for row in VOTERS]
     (tmp_path / "MAN_1.dat").write_text(f"{padded[0]}surplus\r\n\n{padded[1].rstrip()}", "utf-8")

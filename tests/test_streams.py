@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -83,10 +84,17 @@ def test_a_running_stream_takes_a_backlog_in_bounded_batches(spark, store, tmp_p
         query.processAllAvailable()
     finally:
         query.stop()
-    assert store.mark("counts") == 1
+    assert store.mark("counts")["batch"] == 1
     assert bag(store.read(upserts.STATUS_COUNTS)) == bag((day, "MAN", "", 1) for day in (JAN, FEB))
 
 
+def test_a_store_that_lost_its_checkpoint_is_not_fed_again(spark, store, tmp_path):
+    streams.stream_status_counts(spark, arrive(tmp_path, "voter", [voter("1")]), out=store.root)
+    copy = copytree(store.root, tmp_path / "copy", ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        streams.stream_status_counts(spark, str(tmp_path), out=str(copy))
+
+
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "voter.parquet").mkdir()
     assert streams.stream_current_roll(spark, str(tmp_path)).isEmpty()
