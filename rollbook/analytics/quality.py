@@ -115,31 +115,39 @@ def county_load_check(voters: DataFrame, history: DataFrame, lookup: DataFrame)
 
 
 def district_mismatches(voters: DataFrame) -> DataFrame:
-    """Present voters whose district differs from that of more than half their precinct split."""
+    """Present voters whose district differs from that of more than half their precinct split.
+
+    Majorities are taken over the few distinct assignments in a split, so that voter rows are
+    joined only to the assignments that are wrong.
+    """
     split = ["county_code", "precinct", "precinct_split"]
-    question = [*split, "district_type"]
-    assigned = (
+    question, assignment = [*split, "district_type"], [*split, "districts"]
+    roll = (
         present_roll(voters, [*split, *DISTRICTS])
-        .unpivot(["voter_id", *split], DISTRICTS, "district_type", "district")
-        .where(" AND ".join(f"{name} != ''" for name in (*split, "district")))
+        .where(" AND ".join(f"{name} != ''" for name in split))
+        .select("voter_id", *split, F.array(*DISTRICTS).alias("districts"))
     )
-    majorities = (
-        assigned.groupBy(*question, "district")
+    each_district = F.explode(F.map_from_arrays(F.lit(DISTRICTS), "districts"))
+    answers = (
+        roll.groupBy(assignment)
         .count()
+        .select("*", each_district.alias("district_type", "district"))
+        .where(F.col("district") != "")
+    )
+    majorities = (
+        answers.groupBy(*question, "district")
+        .agg(F.sum("count").alias("voters"))
         .groupBy(question)
         .agg(
-            F.max_by("district", "count").alias("expected_district"),
-            F.max("count").alias("agreeing"),
-            F.sum("count").alias("split_voters"),
+            F.max_by("district", "voters").alias("expected_district"),
+            F.max("voters").alias("agreeing"),
+            F.sum("voters").alias("split_voters"),
         )
-        .where("2 * agreeing > split_voters AND agreeing < split_voters")
+        .where("2 * agreeing > split_voters")
     )
-    return (
-        join_on(assigned, majorities, question)
-        .where(F.col("district") != F.col("expected_district"))
-        .select(
-            "voter_id", "district_type", *split, "district", "expected_district", "split_voters"
-        )
+    wrong = join_on(answers, majorities, question).where("district != expected_district")
+    return join_on(roll, wrong, assignment).select(
+        "voter_id", "district_type", *split, "district", "expected_district", "split_voters"
     )
 
 

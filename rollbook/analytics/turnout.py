@@ -172,9 +172,17 @@ def conflicting_ballot_records(history: DataFrame) -> DataFrame:
 
 
 def history_revisions(history: DataFrame) -> DataFrame:
-    """Voter and election pairs whose codes differ from those in the last snapshot that had them."""
+    """Voter and election pairs whose codes differ from those in the last snapshot that had them.
+
+    A pair's reports, at most one per snapshot and code, are gathered in the only shuffle. Nearly
+    all pairs have a single code throughout and are dropped right there.
+    """
     outcomes = (
         history.where((F.col("election_date") != "") & (F.col("history_code") != ""))
+        .groupBy(BY_ELECTION)
+        .agg(F.collect_set(F.struct("extract_date", "history_code")).alias("reports"))
+        .where(F.size(F.array_distinct("reports.history_code")) > 1)
+        .select(*BY_ELECTION, F.inline("reports"))
         .groupBy(*BY_ELECTION, "extract_date")
         .agg(_codes().alias("codes"))
     )

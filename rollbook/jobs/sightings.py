@@ -30,8 +30,7 @@ def _unmerged_and_versions(
     voters = read_table(spark, data_dir, "voter")
     logged = ledger.logged_dates(read_table(spark, data_dir, ACTION_LOG))
     is_merged = F.col("extract_date").isin(*logged)
-    versions = tracker.upsert(None, voters.where(is_merged))
-    return tracker.sightings(voters.where(~is_merged)), versions
+    return tracker.sightings(voters.where(~is_merged)), tracker.intervals(voters.where(is_merged))
 
 
 def build_observations(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
