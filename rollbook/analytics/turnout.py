@@ -80,7 +80,7 @@ def precinct_turnout(voters: DataFrame, history: DataFrame) -> DataFrame:
     """For each election, how many of a precinct's present voters were registered and voted.
 
     Voters are counted by the first election they could take part in, and only those counts are
-    spread over the later elections.
+    spread over the later elections. The elections, at most one per day, are collected for that.
     """
     days = with_election_day(history.select("election_date").distinct()).select("election_day")
     elections = date_array(sorted(day for (day,) in days.collect()))

@@ -10,7 +10,6 @@ from rollbook.analytics import electorate
 from rollbook.jobs.changes import DEFAULT_CURRENT, DEFAULT_PREVIOUS
 from rollbook.jobs.extracts import DEFAULT_COUNTY
 from rollbook.operators import addresses
-from rollbook.operators.numbering import number_rows
 from rollbook.operators.snapshots import snapshot
 from rollbook.plans import addresses as reports
 from rollbook.sources.tables import read_table
@@ -86,8 +85,7 @@ def export_address_list_stripped(
 ) -> DataFrame:
     """Export a county's residences as sorted CSV; return the list without house numbers 0."""
     voters = read_table(spark, data_dir, "voter")
-    lists = reports.export_address_lists(Store(spark, out), voters, county)
-    return number_rows(lists[reports.STRIPPED_LIST], addresses.LIST_ORDER)
+    return reports.export_address_lists(Store(spark, out), voters, county)[reports.STRIPPED_LIST]
 
 
 def export_address_list_raw(
@@ -95,8 +93,7 @@ def export_address_list_raw(
 ) -> DataFrame:
     """Export a county's residences as sorted CSV; return the list with streets as registered."""
     voters = read_table(spark, data_dir, "voter")
-    lists = reports.export_address_lists(Store(spark, out), voters, county)
-    return number_rows(lists[reports.RAW_LIST], addresses.LIST_ORDER)
+    return reports.export_address_lists(Store(spark, out), voters, county)[reports.RAW_LIST]
 
 
 def household_mailing_list(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.analytics.quality import key_violations
 from rollbook.operators import addresses
 from rollbook.operators.counties import county_voters
+from rollbook.operators.numbering import number_rows
 from rollbook.operators.snapshots import newest_snapshot, snapshot
 from rollbook.plans.report import log, show
 from rollbook.storage.store import Store
@@ -53,13 +54,11 @@ def address_report(store: Store, voters: DataFrame, current: date, previous: dat
 
 
 def export_address_lists(store: Store, voters: DataFrame, county: str) -> dict[str, DataFrame]:
-    """Export a county's present residences as two sorted CSV lists, and return both by name."""
-    residents = county_voters(newest_snapshot(voters), county)
-    lists = {
-        STRIPPED_LIST: addresses.address_list(residents, strip_zero=True),
-        RAW_LIST: addresses.address_list(residents, strip_zero=False),
-    }
+    """Export a county's present residences as two sorted CSV lists; return both, numbered."""
+    residents, lists = county_voters(newest_snapshot(voters), county), {}
     with store.change() as change:
-        for name, entries in lists.items():
-            change.export_csv(name, entries.orderBy(addresses.LIST_ORDER))
+        for name in (STRIPPED_LIST, RAW_LIST):
+            entries = addresses.address_list(residents, strip_zero=name == STRIPPED_LIST)
+            lists[name] = number_rows(entries, addresses.LIST_ORDER)
+            change.export_csv(name, lists[name].drop("row_no"))
     return lists

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.layouts import HISTORY, VOTER, Layout
 from rollbook.operators import counties
 from rollbook.operators.snapshots import newest_date, snapshot
+from rollbook.plans.ingest import SNAPSHOTS
 from rollbook.storage.store import Store, part_name
 
 
@@ -24,11 +25,15 @@ def extract_county(store: Store, voters: DataFrame, history: DataFrame, county:
 
 
 def prune_to_county(store: Store, county: str) -> DataFrame:
-    """Shrink both stored tables to one county at once; return the kept and deleted counts."""
+    """Shrink both stored tables to one county at once; return the kept and deleted counts.
+
+    Imported snapshots keep their parts, so that further deliveries can be imported beside them.
+    """
     voters, history = store.read(VOTER.table), store.read(HISTORY.table)
+    part = "extract_date" if store.mark("purpose") == SNAPSHOTS else None
     with store.change() as change:
-        change.replace(VOTER.table, counties.prune_voters(voters, county))
-        change.replace(HISTORY.table, counties.county_history(history, voters, county))
+        change.replace(VOTER.table, counties.prune_voters(voters, county), part)
+        change.replace(HISTORY.table, counties.county_history(history, voters, county), part)
     return counties.deletion_counts(voters, store.read(VOTER.table), VOTER.table).unionByName(
         counties.deletion_counts(history, store.read(HISTORY.table), HISTORY.table)
     )
@@ -43,6 +48,7 @@ def split_counties(store: Store, voters: DataFrame, history: DataFrame) -> DataF
     listed = snapshot(voters, day).where(F.col("county_code") != "")
     routed = counties.route_history(snapshot(history, day), listed)
     with store.change() as change:
+        change.claim("county extracts")
         change.replace(VOTER.table, listed.hint("rebalance", "county_code"), "county_code")
         change.replace(HISTORY.table, routed.hint("rebalance", "extract_county"), "extract_county")
     return counties.extract_sizes(listed, snapshot(history, day))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.layouts import LAYOUTS
 from rollbook.operators.snapshots import snapshot_dates
+from rollbook.plans.ingest import SNAPSHOTS
 from rollbook.sources import lines
 from rollbook.storage.store import Change, Store
 
@@ -20,6 +21,7 @@ LINE_COUNTS = "line_counts"
 
 def load_lines(change: Change, raw: DataFrame) -> None:
     """Append lines to the snapshots or the quarantine, and count what became of them."""
+    change.claim(SNAPSHOTS)
     checked = lines.check_lines(lines.tab_separated_files(raw))
     for layout in LAYOUTS:
         of_table = checked.where(F.col("table_name") == layout.table)

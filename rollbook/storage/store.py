@@ -81,6 +81,7 @@ class Store:
         return sorted(name for name, entry in self._manifest()["tables"].items() if entry["schema"])
 
     def has(self, table: str) -> bool:
+        """Whether a table, an export or a model of this name has been published."""
         return table in self._manifest()["tables"]
 
     def read(
@@ -220,7 +221,14 @@ class Change:
         """Replace a CSV export. Its files, taken by name, keep the order of sorted ``rows``."""
         self.save(name, rows.write.options(**CSV_OPTIONS).csv)
 
+    def claim(self, purpose: str) -> None:
+        """Refuse a store that serves another purpose, as a master must not replace snapshots."""
+        held = self._manifest["marks"].setdefault("purpose", purpose)
+        if held != purpose:
+            raise ValueError(f"{self._store.root} holds {held}; use another folder for {purpose}")
+
     def set_mark(self, name: str, value: Any) -> None:
+        """Publish a small JSON value along with the tables."""
         self._manifest["marks"][name] = value
 
     def written(self, table: str) -> DataFrame:

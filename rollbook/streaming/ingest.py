@@ -45,7 +45,8 @@ def _withdraw_detail_archives(store: Store, change: Change, upgraded: Sequence[D
     dates = {each.extract_date for each in upgraded}
     of_delivery = F.col("delivery").isin([each.delivery for each in upgraded])
     withdrawn = {
-        VOTER.table: of_delivery, QUARANTINE: of_delivery & (archive_kind() == DETAIL_KIND)
+        VOTER.table: of_delivery,
+        QUARANTINE: of_delivery & (archive_kind() == DETAIL_KIND),
     }
     for table, is_withdrawn in withdrawn.items():
         change.drop_parts(table, dates)

@@ -13,6 +13,7 @@ from rollbook.layouts import HISTORY, VOTER
 from rollbook.operators import diff, merge, snapshots
 from rollbook.storage.store import Change, Store
 
+CURRENT_RECORDS = "current records"
 STATUS_COUNTS = "status_counts"
 STATUS_KEY = ["extract_date", "county_code", "voter_status"]
 COUNTY_SIGHTINGS = "county_sightings"
@@ -25,11 +26,13 @@ def _with_stored(store: Store, table: str, rows: DataFrame) -> DataFrame:
 
 def update_current_roll(store: Store, change: Change, voters: DataFrame) -> None:
     """Keep one record per voter. A late, older row never replaces a newer one."""
+    change.claim(CURRENT_RECORDS)
     change.replace(VOTER.table, merge.latest_record(_with_stored(store, VOTER.table, voters)))
 
 
 def update_master_history(store: Store, change: Change, history: DataFrame) -> None:
     """Let a newer snapshot's records replace the older ones of the same voter and election."""
+    change.claim(CURRENT_RECORDS)
     change.replace(HISTORY.table, merge.latest_history(_with_stored(store, HISTORY.table, history)))
 
 

@@ -15,7 +15,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from rollbook.jobs import deliveries, streams
+from rollbook.jobs import deliveries, extracts, masters, streams
 from rollbook.plans import ingest
 from rollbook.sources import codes
 from rollbook.sources.unzip import archive_blocks
@@ -215,6 +215,21 @@ def test_quarantine_strict_mode_and_first_only(spark, store, tmp_path):
     assert bag(rows, "voter_id") == bag([("1",)])
 
 
+def test_snapshots_can_be_pruned_in_place_but_not_mistaken_for_other_output(spark, store, tmp_path):
+    folder = delivered(
+        tmp_path / "in",
+        ("Oct_14_2020", "Detail.zip", zipped({"a.txt": b"MAN\t1\nALA\t2"})),
+        ("Nov_3_2020", "Detail.zip", zipped({"a.txt": b"LEE\t3"})),
+    )
+    deliveries.import_delivery_voters(spark, folder, out=store.root)
+    for job in (masters.build_master_roll, masters.mark_purged, extracts.split_all_counties):
+        with pytest.raises(ValueError, match="holds snapshots"):
+            job(spark, store.root, out=store.root)
+    extracts.prune_to_county(spark, store.root, out=store.root)
+    deliveries.backfill_missing_deliveries(spark, folder, out=store.root)
+    assert bag(store.read("voter"), "voter_id") == bag([("1",), ("3",)])
+
+
 def test_a_label_that_is_no_date_is_refused(spark, sample_dir):
     with pytest.raises(ValueError, match="Feb_30_2020"):
         deliveries.import_delivery_voters(spark, sample_dir, delivery="Feb_30_2020")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollbook.cli import all_jobs
 from rollbook.jobs import streams
+from rollbook.jobs.sightings import build_observations
 from rollbook.sources.tables import read_table, stream_table
 from rollbook.streaming import runner, upserts
 from tests.messy_roll import write_messy_roll
@@ -47,6 +48,16 @@ def test_pieces_stops_and_replays_give_the_same_table(spark, store, tmp_path, na
     assert bag(job(spark, str(tmp_path), out=store.root)) == bag(job(spark, whole))
 
 
+def test_streamed_sightings_equal_the_batch_build(spark, sample_dir, store, tmp_path):
+    streamed, built = store.subfolder("streamed"), store.subfolder("built")
+    rows = read_table(spark, sample_dir, "voter").collect()
+    for piece in (rows[5000:], rows[:5000]):
+        streams.stream_track_persons(spark, arrive(tmp_path, "voter", piece), out=streamed.root)
+    build_observations(spark, sample_dir, out=built.root)
+    assert streamed.tables() == ["voter_address", "voter_districts", "voter_person"]
+    assert all(bag(streamed.read(name)) == bag(built.read(name)) for name in streamed.tables())
+
+
 def test_a_registration_archive_withdraws_the_detail_archives_before_it(spark, store, tmp_path):
     # Each made-up archive has one sound line and one that is not UTF-8.
     names = ["Detail_1", "History", "Registration_1", "Detail_2", "Registration_2"]
