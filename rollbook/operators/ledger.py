@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
 from rollbook.functions.dates import date_to_filename, filename_to_date
+from rollbook.functions.text import differs
+from rollbook.operators.numbering import number_few
 
 MERGED = "ok"
 MERGE_ACTION = "MERGE"
@@ -42,26 +44,25 @@ def register_extracts(
         files.select("filename", filename_to_date("filename").alias("extract_date"))
         .where(F.col("extract_date").isNotNull())
         .join(log, "filename", "left_anti")
-        .withColumns({"merge_date": F.lit(now), "is_new": F.lit(True)})
     )
-    entries = log.withColumn("is_new", F.lit(False)).unionByName(unseen, allowMissingColumns=True)
-    is_seed = F.col("extract_date").eqNullSafe(F.lit(seed).cast("date"))
-    new_first = Window.orderBy(F.desc("is_new"), is_seed.desc(), "filename")
-    whole = new_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    next_fid = F.coalesce(F.max("fid").over(whole), F.lit(0)) + F.row_number().over(new_first)
-    return entries.withColumn("fid", F.when(F.col("is_new"), next_fid).otherwise(F.col("fid")))
+    seed_first = [differs("extract_date", F.lit(seed).cast("date")), "filename"]
+    last_fid = log.agg(F.coalesce(F.max("fid"), F.lit(0))).scalar()
+    added = number_few(unseen, seed_first, "fid").withColumns(
+        {"fid": last_fid + F.col("fid"), "merge_date": F.lit(now), "is_new": F.lit(True)}
+    )
+    return log.withColumn("is_new", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
 
-def with_queue_numbers(log: DataFrame) -> DataFrame:
-    """Add ``queue_no``, the turn of each pending entry: the newest name goes first."""
-    is_pending = F.col("merge_status").isNull()
-    turn = F.row_number().over(Window.partitionBy(is_pending).orderBy(F.desc("filename"), "fid"))
-    return log.withColumn("queue_no", F.when(is_pending, turn))
+def pending_extracts(log: DataFrame) -> DataFrame:
+    """The entries that wait to be merged, with their ``queue_no``: the newest name goes first."""
+    pending = log.where(F.col("merge_status").isNull())
+    return number_few(pending, ["filename", -F.col("fid")], "queue_no", ascending=False)
 
 
-def pending_extracts(log: DataFrame) -> DataFrame:
-    """The entries that wait to be merged, in their turn."""
-    return with_queue_numbers(log).dropna(subset="queue_no").orderBy("queue_no")
+def with_queue_numbers(log: DataFrame) -> DataFrame:
+    """The whole ledger, with a ``queue_no`` on the pending entries."""
+    done = log.where(F.col("merge_status").isNotNull())
+    return done.unionByName(pending_extracts(log), allowMissingColumns=True)
 
 
 def merged_dates(log: DataFrame) -> set[date]:

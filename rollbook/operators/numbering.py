@@ -1,4 +1,4 @@
-"""Consecutive row numbers for tables and groups that are too large for one task."""
+"""Consecutive row numbers, also for tables and groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -71,12 +71,22 @@ def number_within(
     return placed.withColumn(name, F.col("_offset") + F.col(name)).drop("_run", "_offset")
 
 
+def number_few(
+    rows: DataFrame, order: Sequence[Column | str], name: str, ascending: bool = True
+) -> DataFrame:
+    """Number from 1, in one task, a table whose size is bounded, such as a ledger or a top list."""
+    entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
+    listed = rows.agg(F.sort_array(F.collect_list(entry), ascending).alias("entries"))
+    placed = listed.select(F.posexplode("entries.row").alias("place", "row"))
+    return placed.select((F.col("place") + 1).alias(name), "row.*")
+
+
 def pages(rows: DataFrame, order: Sequence[str], offsets: Sequence[int], size: int) -> DataFrame:
     """Pages of a sorted report, with ``row_no`` counted from the report's first row.
 
     Each task keeps only as many rows as the last page needs, and only those are numbered.
     """
-    head = rows.orderBy(*order).limit(max(offsets) + size)
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    on_a_page = [F.col("row_no").between(offset + 1, offset + size) for offset in offsets]
-    return head.select(row_no.alias("row_no"), "*").where(reduce(or_, on_a_page))
+    head = number_few(rows.orderBy(*order).limit(max(offsets) + size), order, "row_no")
+    row_no = F.col("row_no").cast("bigint")
+    on_a_page = [row_no.between(offset + 1, offset + size) for offset in offsets]
+    return head.withColumn("row_no", row_no).where(reduce(or_, on_a_page))

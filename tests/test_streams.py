@@ -15,7 +15,7 @@ from rollbook.jobs.sightings import build_observations
 from rollbook.sources.tables import read_table, stream_table
 from rollbook.streaming import runner, upserts
 from tests.messy_roll import write_messy_roll
-from tests.support import FEB, JAN, MAR, NOON, bag, stopped, voter, write_table, zipped
+from tests.support import FEB, JAN, MAR, NOON, bag, final_plan, stopped, voter, write_table, zipped
 
 INPUTS = {
     "stream_ingest_archives": "delivery_archives",
@@ -106,6 +106,17 @@ def test_a_store_that_lost_its_checkpoint_is_not_fed_again(spark, store, tmp_pat
         streams.stream_status_counts(spark, str(tmp_path), out=str(copy))
 
 
+def test_batches_run_with_adaptive_execution_to_split_crowded_keys(spark, store, tmp_path):
+    plans = []
+
+    def update(store, change, rows):
+        plans.append(final_plan(rows.distinct()))
+
+    stream = stream_table(spark, arrive(tmp_path, "voter", [voter("1")]), "voter")
+    runner.catch_up(stream, store, "plans", update)
+    assert len(plans) == 1 and "AdaptiveSparkPlan" in plans[0]
+
+
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "voter.parquet").mkdir()
     assert streams.stream_current_roll(spark, str(tmp_path)).isEmpty()
