@@ -49,7 +49,7 @@ def name_variants(people: DataFrame) -> DataFrame:
         "stack(2, 'name_last', name_last, name_first, 'name_first', name_first, name_last)"
         " AS (differing_field, value, other_name)",
     )
-    pairs = one_edit_pairs(spelt.drop("voter_id").distinct(), block)
+    pairs = stage(one_edit_pairs(spelt.drop("voter_id").distinct(), block))
     for side in "ab":
         person = F.struct("voter_id", "value").alias(side)
         bearers = spelt.select(*block, F.col("value").alias(f"value_{side}"), person)

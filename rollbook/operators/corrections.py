@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import filename_to_date
 from rollbook.functions.text import differs
 from rollbook.layouts import VOTER, WITHHELD
-from rollbook.operators.keyed import broadcast_if_small, join_on
+from rollbook.operators.keyed import join_on, sized_keys
 
 
 def repair_extract_dates(rows: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def repair_extract_dates(rows: DataFrame) -> DataFrame:
 def redact_suppressed(voters: DataFrame) -> DataFrame:
     """Withhold the personal fields in every row of an id that any snapshot marks as suppressed."""
     asked = voters.where(F.trim("is_suppressed").isin("Y", "y")).select("voter_id").distinct()
-    protected = broadcast_if_small(asked.withColumn("is_protected", F.lit(True)))
+    protected = sized_keys(asked.withColumn("is_protected", F.lit(True)))
     masks = {field.name: WITHHELD for field in VOTER.fields if field.personal}
     hidden = {
         name: F.when(F.col("is_protected"), mask).otherwise(F.col(name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import differs
-from rollbook.operators.keyed import join_on
+from rollbook.operators.keyed import join_on, sized_keys
 from rollbook.operators.snapshots import SIGHTING
 
 
@@ -18,7 +18,7 @@ def county_voters(voters: DataFrame, county: str) -> DataFrame:
 def county_history(history: DataFrame, voters: DataFrame, county: str) -> DataFrame:
     """The history of the ids that the same snapshot lists in the county."""
     listed = county_voters(voters, county).select(SIGHTING).distinct()
-    return join_on(history, listed, SIGHTING, "left_semi")
+    return join_on(history, sized_keys(listed), SIGHTING, "left_semi")
 
 
 def prune_voters(voters: DataFrame, county: str) -> DataFrame:

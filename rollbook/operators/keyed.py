@@ -12,6 +12,9 @@ from rollbook.storage.scratch import checkpoint
 # The most rows of a few short key columns that are ever sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
+# The most such rows that one task of a join keeps in a hash table.
+HASHED_ROWS_PER_TASK = 500_000
+
 RANKING_SALTS = 256
 
 
@@ -32,13 +35,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= BROADCAST_ROWS
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Compute a table of keys now; broadcast it if it proves small, else join it by shuffle.
+def sized_keys(keys: DataFrame) -> DataFrame:
+    """Compute and count a table of distinct keys, and hint the cheapest join that its size allows.
 
-    Adaptive execution would learn the size only after the wide side had been shuffled as well.
+    Few keys are broadcast, which spares the other side a shuffle; adaptive execution would learn
+    their size too late for that. More are hashed per partition, which spares it a sort. Beyond
+    that the join sorts both sides and can spill.
     """
     keys = checkpoint(keys)
-    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
+    count = keys.count()
+    if count <= BROADCAST_ROWS:
+        return F.broadcast(keys)
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keys.hint("shuffle_hash" if count <= HASHED_ROWS_PER_TASK * partitions else "merge")
 
 
 def top_per_group(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.layouts import HISTORY, VOTER
-from rollbook.operators.keyed import broadcast_if_small, join_on
+from rollbook.operators.keyed import join_on, sized_keys
 from rollbook.operators.snapshots import date_array, snapshot, snapshot_dates, snapshot_no
 
 BY_VOTER = ["voter_id"]
@@ -47,7 +47,7 @@ def absent_rows(
         .select(*key, F.get(date_array(turns), F.col("turn") - 1).alias("extract_date"))
     )
     contenders = snapshots.where(day.isin(*turns[seeded:]))
-    added = join_on(contenders, broadcast_if_small(winners), [*key, "extract_date"], "left_semi")
+    added = join_on(contenders, sized_keys(winners), [*key, "extract_date"], "left_semi")
     return seed.unionByName(added)
 
 

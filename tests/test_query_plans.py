@@ -58,8 +58,10 @@ JOINS_BY_ID = {
 
 
 @pytest.mark.parametrize("name", JOINS_BY_ID)
-def test_a_crowded_id_is_split_among_tasks(spark, crowded, monkeypatch, name):
+@pytest.mark.parametrize("hashed_rows", [0, keyed.HASHED_ROWS_PER_TASK])
+def test_a_crowded_id_is_split_among_tasks(spark, crowded, monkeypatch, name, hashed_rows):
     monkeypatch.setattr(keyed, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(keyed, "HASHED_ROWS_PER_TASK", hashed_rows)
     with settings(spark, LIKE_A_CLUSTER):
         plan = final_plan(JOINS_BY_ID[name](*crowded))
     assert "skew=true" in plan
@@ -94,6 +96,11 @@ def test_lines_are_parsed_in_the_jvm_without_a_shuffle(spark, sample_dir):
         assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_a_top_list_is_trimmed_in_every_task_before_the_shuffle(spark, crowded):
+    top = keyed.top_per_group(crowded[0], ["county_code"], ["email"], 10, "place")
+    assert re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*Partial", final_plan(top))
+
+
 def test_groups_of_namesakes_pass_through_no_window(spark, sample_dir):
     rows = duplicates.duplicate_registrations(read_table(spark, sample_dir, "voter"))
     assert "Window" not in final_plan(rows)
