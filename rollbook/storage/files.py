@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A row group is the least that a task can read. Rolls compress so well that one of the default
+# size would hold millions of rows, and leave most cores idle in the job that reads it next.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 500_000}
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""

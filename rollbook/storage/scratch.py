@@ -58,7 +58,7 @@ def stage(rows: DataFrame) -> DataFrame:
     which matters for wide rows and inside loops.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    rows.write.options(**files.PARQUET_OPTIONS).parquet(folder)
     _staged.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -189,11 +189,10 @@ class Change:
         known = StructType.fromDDL(entry["schema"]) if entry["pieces"] else []
         fields = {field.name: field for field in (*known, *rows.schema.toNullable())}
         entry["schema"] = StructType(list(fields.values())).toDDL()
-        if part is None:
-            self._start(table, rows.write.parquet)
-        else:
+        writer = rows.write
+        if part is not None:
             writer = rows.withColumn("part", _part_name_column(part)).write.partitionBy("part")
-            self._start(table, writer.parquet, in_parts=True)
+        self._start(table, writer.options(**files.PARQUET_OPTIONS).parquet, part is not None)
 
     def replace(self, table: str, rows: DataFrame, part: Column | str | None = None) -> None:
         """Drop and recreate a table. The new rows may be computed from the old ones."""
