@@ -3,11 +3,15 @@
 This is the only Python that runs on executors. It hands over blocks of raw lines; checking and
 splitting them is left to the JVM. It imports nothing from the package, so that it can travel
 with the task.
+
+An input row has ``source``, the archive as bytes or as a URI, and stands for every ``shares``-th
+member from number ``share`` on. Its other columns are carried along.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
 import struct
 import zipfile
 import zlib
@@ -19,9 +23,20 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 
 BLOCK_BYTES = 4 << 20
+INPUT_COLUMNS = ["source", "share", "shares"]
 BLOCK_COLUMNS = "member string, first_line bigint, lines array<binary>"
 
-_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, RuntimeError, ValueError)
+# A failure to reach the file is not among these. It fails the task, which Spark then retries.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    RuntimeError,
+    ValueError,
+)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 class Block(NamedTuple):
@@ -35,57 +50,86 @@ class Block(NamedTuple):
     text: bytes | None
 
 
-def archive_blocks(file: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Stream the ``.txt`` members of a ZIP. A damaged archive gives none of its lines."""
+def _members(file: BinaryIO, share: slice) -> Iterator[tuple[str, BinaryIO]]:
+    archive = zipfile.ZipFile(file)
+    for info in [info for info in archive.infolist() if info.filename.endswith(".txt")][share]:
+        if info.header_offset < 0:
+            raise zipfile.BadZipFile("the archive's beginning is missing")
+        with archive.open(info) as stream:
+            yield info.filename, stream
+
+
+def _is_sound(file: BinaryIO, share: slice) -> bool:
+    """Read the members to their ends, where their checksums are compared."""
     try:
-        archive = zipfile.ZipFile(file)
-        members = [info for info in archive.infolist() if info.filename.endswith(".txt")]
-        for info in members:
-            with archive.open(info) as stream:
-                while stream.read(block_bytes):
-                    pass
+        for _, stream in _members(file, share):
+            while stream.read(BLOCK_BYTES):
+                pass
     except _DAMAGE:
+        return False
+    except OSError as error:
+        if str(error) == _BZIP2_DAMAGE:
+            return False
+        raise
+    return True
+
+
+def archive_blocks(
+    file: BinaryIO, block_bytes: int = BLOCK_BYTES, share: slice = slice(None)
+) -> Iterator[Block]:
+    """Stream the ``.txt`` members of a ZIP. If any of them is damaged, give none of their lines.
+
+    An archive is divided into shares only after it has proved sound, so a share needs no check.
+    """
+    is_whole = share.step in (None, 1)
+    if is_whole and not _is_sound(file, share):
         yield Block(None, None, None)
         return
-    for info in members:
+    for name, stream in _members(file, share):
         line_no = 1
-        with archive.open(info) as stream:
-            while text := stream.read(block_bytes):
-                text = (text + stream.readline()).removesuffix(b"\n")
-                yield Block(info.filename, line_no, text)
-                line_no += text.count(b"\n") + 1
+        while text := stream.read(block_bytes):
+            text = (text + stream.readline()).removesuffix(b"\n")
+            yield Block(name, line_no, text)
+            line_no += text.count(b"\n") + 1
         if line_no == 1:
-            yield Block(info.filename, None, None)
+            yield Block(name, None, None)
 
 
-def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn archives into blocks of lines, holding only a few blocks in memory.
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[BinaryIO, slice]]:
+    for row in zip(*(batch[name] for name in INPUT_COLUMNS)):
+        source, share, shares = (value.as_py() for value in row)
+        if isinstance(source, str):
+            system, path = FileSystem.from_uri(source)
+            file = system.open_input_file(path)
+        else:
+            file = io.BytesIO(source or b"")
+        with file:
+            yield file, slice(share, None, shares)
 
-    The last input column is the archive, as bytes or as a URI. The others are carried along.
-    """
+
+def damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the input rows whose share of their archive cannot be read."""
     for batch in batches:
-        carried = batch.select(range(batch.num_columns - 1))
+        yield batch.filter(pa.array([not _is_sound(*each) for each in _opened(batch)], pa.bool_()))
+
+
+def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn input rows into blocks of lines, holding only a few blocks in memory."""
+    for batch in batches:
+        carried = batch.drop_columns(INPUT_COLUMNS)
         ready: list[tuple[int, Block]] = []
         size = 0
-        for row, source in enumerate(batch.columns[-1]):
-            with _open(source.as_py()) as file:
-                for block in archive_blocks(file):
-                    ready.append((row, block))
-                    size += len(block.text or b"")
-                    if size >= BLOCK_BYTES:
-                        yield _to_batch(carried, ready)
-                        ready, size = [], 0
+        for row, (file, share) in enumerate(_opened(batch)):
+            for block in archive_blocks(file, share=share):
+                ready.append((row, block))
+                size += len(block.text or b"")
+                if size >= BLOCK_BYTES:
+                    yield _to_batch(carried, ready)
+                    ready, size = [], 0
         if ready:
             yield _to_batch(carried, ready)
 
 
-def _open(source: bytes | str | None) -> BinaryIO:
-    if not isinstance(source, str):
-        return io.BytesIO(source or b"")
-    system, path = FileSystem.from_uri(source)
-    return system.open_input_file(path)
-
-
 def _to_batch(carried: pa.RecordBatch, ready: list[tuple[int, Block]]) -> pa.RecordBatch:
     rows, blocks = zip(*ready)
     members, first_lines, texts = zip(*blocks)

@@ -14,9 +14,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rollbook.jobs import deliveries, extracts, masters, streams
 from rollbook.plans import ingest
+from rollbook.sources import archives as zips
 from rollbook.sources import codes
 from rollbook.sources.unzip import archive_blocks
 from tests.messy_roll import write_messy_roll
@@ -248,6 +250,35 @@ def test_archives_are_read_from_a_landing_folder(spark, tmp_path):
     assert bag(audit, "readable", "whole_lines") == bag([(True, 200_000), (False, 0), (False, 0)])
 
 
+def test_large_archive_files_are_divided_among_tasks_unless_damaged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(zips, "SHARE_BYTES", 200)
+    sound = zipped({f"{n}.txt": b"MAN\t%d" % n for n in range(20)}, zipfile.ZIP_STORED)
+    contents = {"sound": sound, "altered": sound.replace(b"\t19", b"\t91"), "headless": sound[9:]}
+    (tmp_path / "Oct_14_2020").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "Oct_14_2020" / name).write_bytes(content)
+    found = zips.archive_lines(zips.read_archive_folder(spark, str(tmp_path)), ["archive_name"])
+    assert bag(found, "archive_name", "raw_line") == bag(
+        [*(("sound", b"MAN\t%d" % n) for n in range(20)), ("altered", None), ("headless", None)]
+    )
+    assert len(bag(found.dropna().select(F.spark_partition_id()))) > 2
+
+
+@given(st.integers(0, 400), st.binary(min_size=1, max_size=4))
+def test_any_damage_gives_true_lines_or_none(place, noise):
+    sound = zipped({"a.txt": b"one\n" * 50, "b.txt": b"two\n" * 50})
+    content = sound[:place] + noise + sound[place + len(noise) :]
+    texts = [block.text for block in archive_blocks(io.BytesIO(content))]
+    assert texts == [None] or set(texts) <= {b"\n".join([word] * 50) for word in (b"one", b"two")}
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damage_is_caught_under_every_compression(method):
+    sound = zipped({"a.txt": bytes(range(256)) * 9}, method)
+    content = sound[:50] + bytes(20) + sound[70:]
+    assert list(archive_blocks(io.BytesIO(content))) == [(None, None, None)]
+
+
 @given(st.text("ab\r\n").map(str.encode), st.integers(1, 9))
 def test_blocks_hold_whole_numbered_lines(content, block_bytes):
     numbered = [
