@@ -44,9 +44,8 @@ def _rake_by_joins(cells: DataFrame, passes: int) -> DataFrame:
 
 def phone_survey_weights(voters: DataFrame, passes: int) -> DataFrame:
     """Weights under which the present voters with a usable phone number mirror the whole roll."""
-    is_reachable = F.col("day_phone_number").rlike(r"\A(?!0{7})[0-9]{7}\z") & differs(
-        "is_suppressed", F.lit("Y")
-    )
+    has_phone = F.col("day_phone_number").rlike(r"\A(?!0{7})[0-9]{7}\z")
+    is_reachable = has_phone & differs("is_suppressed", F.lit("Y"))
     roll = present_roll(voters, [*MARGINS, "is_suppressed", "day_phone_number"])
     counts = [F.count("*").alias("listed"), F.count_if(is_reachable).alias("reached")]
     cells = checkpoint(roll.groupBy(MARGINS).agg(*counts))

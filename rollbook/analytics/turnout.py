@@ -27,6 +27,7 @@ def with_election_day(history: DataFrame) -> DataFrame:
 
 
 def is_counted() -> Column:
+    """Whether a history record is of a ballot that was counted."""
     return F.col("history_code").isin(COUNTED_CODES)
 
 

@@ -46,6 +46,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
     parser = argparse.ArgumentParser(prog="rollbook", description="Run a job on an electoral roll.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in {**all_jobs(), "sql": run_sql}.items():
@@ -61,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job, and print or save its result."""
     options = vars(build_parser().parse_args(argv))
     job, data_dir, save, show = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -31,6 +31,8 @@ def _vector(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
+    """A fitted model and the columns that it reads, in order."""
+
     features: Sequence[str]
     model: LogisticRegressionModel
 

@@ -30,25 +30,34 @@ TRAINING_ELECTIONS = 2
 MINOR_ELECTION_SHARE = 0.01
 
 
+# Ages outside this range come from placeholder birth dates, and are replaced by the typical age.
+PLAUSIBLE_AGES = (16, 105)
+TYPICAL_AGE = 45
+
+# Added to the number of elections open to a voter, so that a short record counts for little.
+PRIOR_CHANCES = 3
+
+
 class Election(NamedTuple):
+    """A day on which ballots were cast."""
+
     day: date
     is_general: bool
 
 
 def _past_elections(ballots: DataFrame) -> list[Election]:
     """The elections in the history, oldest first. There is at most one per day."""
+    is_general = 2 * F.count_if(F.col("election_type") == "GEN") > F.count("*")
     tallies = ballots.groupBy("election_date").agg(
-        F.count("*").alias("cast"), F.count_if(F.col("election_type") == "GEN").alias("general")
-    )
-    found = with_election_day(tallies).select("election_day", "cast", "general").collect()
-    floor = MINOR_ELECTION_SHARE * max((cast for _, cast, _ in found), default=0)
-    return sorted(
-        Election(day, 2 * general > cast) for day, cast, general in found if cast >= floor
+        is_general.alias("is_general"), F.count("*").alias("cast")
     )
+    found = with_election_day(tallies).select("election_day", "is_general", "cast").collect()
+    floor = MINOR_ELECTION_SHARE * max((row.cast for row in found), default=0)
+    return sorted(Election(day, general) for day, general, cast in found if cast >= floor)
 
 
 def _voting_records(roll: DataFrame, ballots: DataFrame) -> DataFrame:
-    """One row per id, with the days on which they voted in each way."""
+    """One row per id: the days of their ballots by code, and ``since`` when they could vote."""
     people = roll.groupBy("voter_id").agg(
         F.min(record_date("birth_date")).alias("born"),
         F.min(record_date("registration_date")).alias("registered"),
@@ -60,64 +69,65 @@ def _voting_records(roll: DataFrame, ballots: DataFrame) -> DataFrame:
         for code in METHODS
     ]
     cast = with_election_day(ballots).groupBy("voter_id").agg(*days)
-    records = people.join(cast, "voter_id", "left")
-    return records.withColumns({code: F.coalesce(code, date_array([])) for code in METHODS})
+    return (
+        people.join(cast, "voter_id", "left")
+        .withColumns({code: F.coalesce(code, date_array([])) for code in METHODS})
+        .withColumn("voted_on", F.array_distinct(F.concat(*METHODS)))
+        .withColumn("since", F.least("registered", F.array_min("voted_on")))
+    )
 
 
-def _outlooks(records: DataFrame, elections: Sequence[Election], days: Sequence[date]) -> DataFrame:
-    """Each voter on the eve of each of ``days``, with the features of both models."""
-    day = F.col("day")
+def _could_vote(day: Column) -> Column:
+    return F.col("since").isNull() | (F.col("since") <= day)
 
-    def earlier(dates: Column | str) -> Column:
-        return F.filter(dates, lambda other: other < day)
 
-    def open_to_voter(general: bool) -> Column:
-        held = date_array([each.day for each in elections if each.is_general == general])
-        return F.filter(held, lambda other: other.between(F.col("since"), F.date_sub(day, 1)))
+def _on_the_eve(records: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each record once per election ``day``, with the voter's ``age`` then, in decades."""
+    years = completed_years("born", "day")
+    age = F.when(years.between(*PLAUSIBLE_AGES), years).otherwise(TYPICAL_AGE)
+    dated = records.withColumn("day", F.explode(date_array(days)))
+    return dated.withColumn("age", F.floor(age / 10))
 
-    known = (
-        records.withColumn("voted_on", F.concat(*METHODS))
-        .withColumn("since", F.least("registered", F.array_min("voted_on")))
-        .withColumn("since", F.coalesce("since", F.lit(date(1900, 1, 1))))
-        .withColumn("day", F.explode(date_array(days)))
-        .withColumns(
-            {
-                "generals": open_to_voter(general=True),
-                "others": open_to_voter(general=False),
-                "years": completed_years("born", day),
-                **{f"uses_{code}": F.size(earlier(code)) for code in METHODS},
-                **{f"latest_{code}": F.array_max(earlier(code)) for code in METHODS},
-            }
-        )
-    )
-    # Shares of the chances a voter had, shrunk towards zero when the chances were few.
-    chances = F.size("generals") + F.size("others") + 3
-    uses = sum(F.col(f"uses_{code}") for code in METHODS)
-    latest = F.greatest(*[f"latest_{code}" for code in METHODS])
-    features = {
-        "age": F.when(F.col("years").between(16, 105), F.floor(F.col("years") / 10)).otherwise(4),
-        "newcomer": F.datediff(day, "since") < 365,
-        "presidential": F.year(day) % 4 == 0,
-    }
-    for kind in ("generals", "others"):
-        features[f"{kind}_used"] = F.size(F.array_intersect(kind, "voted_on")) / chances
-        features[f"{kind}_missed"] = F.size(F.array_except(kind, "voted_on")) / chances
-    for code in METHODS:
-        features[f"share_{code}"] = F.col(f"uses_{code}") / (uses + 1)
-        features[f"last_{code}"] = F.coalesce(F.col(f"latest_{code}") == latest, F.lit(False))
-    return known.withColumns(features)
-
-
-def _training_and_coming(
+
+def _turnout_habits(elections: Sequence[Election]) -> dict[str, Column]:
+    """The shares of a voter's earlier chances, in general and other elections, used and missed."""
+    day = F.col("day")
+
+    def chances(general: bool) -> Column:
+        held = date_array([each.day for each in elections if each.is_general == general])
+        return F.filter(held, lambda other: (other < day) & _could_vote(other))
+
+    kinds = {"generals": chances(True), "others": chances(False)}
+    total = sum(map(F.size, kinds.values())) + PRIOR_CHANCES
+    habits = {"newcomer": ~_could_vote(F.date_sub(day, 365)), "presidential": F.year(day) % 4 == 0}
+    for kind, days in kinds.items():
+        habits[f"{kind}_used"] = F.size(F.array_intersect(days, "voted_on")) / total
+        habits[f"{kind}_missed"] = F.size(F.array_except(days, "voted_on")) / total
+    return habits
+
+
+def _method_habits() -> dict[str, Column]:
+    """Each way's share of a voter's earlier ballots, and whether it was the last one used."""
+    earlier = {code: F.filter(code, lambda other: other < F.col("day")) for code in METHODS}
+    everything = F.concat(*earlier.values())
+    habits = {}
+    for code, days in earlier.items():
+        was_last = F.array_contains(days, F.array_max(everything))
+        habits[f"share_{code}"] = F.size(days) / (F.size(everything) + 1)
+        habits[f"last_{code}"] = F.coalesce(was_last, F.lit(False))
+    return habits
+
+
+def _past_and_coming(
     voters: DataFrame, history: DataFrame, as_of: date, election_day: date
-) -> tuple[DataFrame, DataFrame]:
-    """Outlooks on the latest general elections, for those registered then, and on the next."""
+) -> tuple[list[Election], DataFrame, DataFrame]:
+    """The past elections, and the voters on the eve of the latest general ones and of the next."""
     ballots = history.where((F.col("extract_date") <= as_of) & is_counted())
     elections = [each for each in _past_elections(ballots) if each.day < min(as_of, election_day)]
     generals = [each.day for each in elections if each.is_general][-TRAINING_ELECTIONS:]
     records = stage(_voting_records(snapshot(voters, as_of), ballots))
-    past = _outlooks(records, elections, generals).where(F.col("since") <= F.col("day"))
-    return past, _outlooks(records, elections, [election_day])
+    past = _on_the_eve(records, generals).where(_could_vote(F.col("day")))
+    return elections, past, _on_the_eve(records, [election_day])
 
 
 def _outcomes(history: DataFrame, election_day: date) -> DataFrame:
@@ -130,18 +140,17 @@ def forecast_turnout(
     voters: DataFrame, history: DataFrame, as_of: date, election_day: date
 ) -> tuple[Classifier, DataFrame]:
     """The model, and per id its ``score``, whether it ``voted`` and a ``baseline`` ballot count."""
-    past, coming = _training_and_coming(voters, history, as_of, election_day)
-    habits = [f"{kind}_{use}" for kind in ("generals", "others") for use in ("used", "missed")]
-    classifier = Classifier.fit(
-        past.withColumn("label", F.array_contains("voted_on", F.col("day"))),
-        [*habits, "age", "inactive", "newcomer", "presidential"],
-    )
+    elections, past, coming = _past_and_coming(voters, history, as_of, election_day)
+    habits = _turnout_habits(elections)
+    examples = past.withColumns({**habits, "label": F.array_contains("voted_on", F.col("day"))})
+    classifier = Classifier.fit(examples, [*habits, "age", "inactive"])
+    coming = coming.withColumns(habits)
     scored = classifier.predict(coming).join(_outcomes(history, election_day), "voter_id", "left")
     return classifier, scored.select(
         "voter_id",
         F.round(F.col("chances")[1], SCORE_DIGITS).alias("score"),
         F.col("codes").isNotNull().alias("voted"),
-        F.size(F.array_distinct("voted_on")).alias("baseline"),
+        F.size("voted_on").alias("baseline"),
     )
 
 
@@ -149,14 +158,12 @@ def forecast_method(
     voters: DataFrame, history: DataFrame, as_of: date, election_day: date
 ) -> tuple[Classifier, DataFrame]:
     """The model, and per id the chance of each way of voting and the ``actual`` one, if clear."""
-    past, coming = _training_and_coming(voters, history, as_of, election_day)
+    _, past, coming = _past_and_coming(voters, history, as_of, election_day)
+    habits = _method_habits()
     used = [F.when(F.array_contains(code, F.col("day")), n) for n, code in enumerate(METHODS)]
-    habits = [f"{measure}_{code}" for measure in ("share", "last") for code in METHODS]
-    classifier = Classifier.fit(
-        past.withColumn("label", F.coalesce(*used)).dropna(subset="label"),
-        [*habits, "age", "has_mail"],
-        classes=len(METHODS),
-    )
+    examples = past.withColumns({**habits, "label": F.coalesce(*used)}).dropna(subset="label")
+    classifier = Classifier.fit(examples, [*habits, "age", "has_mail"], classes=len(METHODS))
+    coming = coming.withColumns(habits)
     post, early = (F.round(F.col("chances")[place], SCORE_DIGITS) for place in (0, 1))
     polls = F.greatest(F.round(1 - post - early, SCORE_DIGITS), F.lit(0.0))
     scored = classifier.predict(coming).join(_outcomes(history, election_day), "voter_id", "left")

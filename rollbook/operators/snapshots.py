@@ -39,6 +39,7 @@ def next_snapshot(dates: Sequence[date], day: str = "extract_date") -> Column:
 
 
 def newest_date(rows: DataFrame) -> date | None:
+    """The date of the newest snapshot; None for an empty table."""
     return rows.agg(F.max("extract_date")).first()[0]
 
 
@@ -48,6 +49,7 @@ def snapshot(rows: DataFrame, day: date | None) -> DataFrame:
 
 
 def newest_snapshot(rows: DataFrame) -> DataFrame:
+    """The rows of the newest snapshot."""
     return snapshot(rows, newest_date(rows))
 
 

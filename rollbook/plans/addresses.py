@@ -29,6 +29,8 @@ RAW_LIST = "address_list_raw"
 
 
 class AddressReport(NamedTuple):
+    """The number of repeated ids per snapshot, and the two sample pages."""
+
     repeated_ids: dict[date, int]
     zipcode_page: list[Row]
     shared_address_page: list[Row]

@@ -12,6 +12,7 @@ from rollbook.plans.report import show
 from rollbook.storage.store import Store
 
 MODEL = "model"
+FEATURES = "features"
 SCORES = "scores"
 QUALITY = "quality"
 
@@ -22,9 +23,13 @@ def publish_forecast(
     scores: DataFrame,
     assess: Callable[[DataFrame], dict[str, float | None]],
 ) -> DataFrame:
-    """Replace the store's model, scores and quality table, and return the written scores."""
+    """Replace the store's model, scores and quality table, and return the written scores.
+
+    The mark ``features`` names the model's coefficients.
+    """
     with store.change() as change:
         change.save(MODEL, classifier.model.save)
+        change.set_mark(FEATURES, list(classifier.features))
         change.replace(SCORES, scores)
         measures = assess(change.written(SCORES))
         quality = small_frame(store.spark, measures.items(), "measure string, value double")

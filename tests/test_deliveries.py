@@ -76,7 +76,8 @@ def loaded_lines(data_dir):
         for archive in archives:
             kinds[kind_of(archive)].append(archive)
         chosen = {
-            "voter": kinds["Registration"] or kinds["Detail"], "voter_history": kinds["History"]
+            "voter": kinds["Registration"] or kinds["Detail"],
+            "voter_history": kinds["History"],
         }
         for name, width in WIDTHS.items():
             texts = [lines for each in chosen[name] for _, lines in members(each["content"]) or []]

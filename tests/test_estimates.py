@@ -57,7 +57,8 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 def test_sketches_are_extended_without_the_old_snapshots(spark, store, tmp_path):
     months = {
-        "old": [voter("1"), voter("2")], "new": [voter("9"), voter("2", FEB), voter("3", FEB)]
+        "old": [voter("1"), voter("2")],
+        "new": [voter("9"), voter("2", FEB), voter("3", FEB)],
     }
     for name, rows in months.items():
         folder = data_folder(tmp_path / name, voter=rows)
