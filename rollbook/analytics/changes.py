@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import differs
 from rollbook.layouts import RESIDENCE, STATE_DISTRICTS, VOTER, WITHHELD
-from rollbook.operators.keyed import join_on
+from rollbook.operators.keyed import broadcast_if_small, join_on
 from rollbook.operators.sightings import interval_bounds
 from rollbook.operators.snapshots import (
     date_array,
@@ -150,7 +150,8 @@ def roll_churn(voters: DataFrame) -> DataFrame:
 
 def county_migration_flows(voters: DataFrame, lookup: DataFrame) -> DataFrame:
     """Moves, movers and net moves for each ordered pair of listed counties."""
-    located = voters.join(code_table(lookup, "county_code"), "county_code", "left_semi")
+    counties = broadcast_if_small(code_table(lookup, "county_code"))
+    located = voters.join(counties, "county_code", "left_semi")
     flows = (
         moves(located, "county_code")
         .groupBy(F.col("origin").alias("from_county"), F.col("destination").alias("to_county"))

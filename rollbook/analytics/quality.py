@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.layouts import DISTRICTS, HISTORY, VOTER
-from rollbook.operators.keyed import join_on
+from rollbook.operators.keyed import broadcast_if_small, join_on
 from rollbook.operators.snapshots import (
     SIGHTING,
     date_array,
@@ -78,7 +78,7 @@ def unknown_codes(voters: DataFrame, history: DataFrame, lookup: DataFrame) -> D
     return (
         codes(voters, VOTER.table, list(VOTER_LABELS))
         .unionByName(codes(history, HISTORY.table, list(HISTORY_LABELS)))
-        .join(lookup, ["field_name", "code"], "left_anti")
+        .join(broadcast_if_small(lookup), ["field_name", "code"], "left_anti")
         .groupBy("table_name", "field_name", "code")
         .agg(
             F.count("*").alias("row_count"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.keyed import join_on
+from rollbook.operators.keyed import join_on, sized_keys
 
 
 def new_voters(snapshot: DataFrame, known: DataFrame) -> DataFrame:
@@ -39,13 +39,16 @@ def snapshot_diff(current: DataFrame, previous: DataFrame) -> DataFrame:
         F.col("county_code").alias("prev_county_code"),
     )
     old_county = F.col("prev_county_code")
-    changes = join_on(
+    counties = join_on(
         now.drop("name_last").distinct(),
         before.drop("prev_name_last").distinct(),
         ["voter_id"],
         "left",
-    ).where(old_county.isNull() | (old_county != F.col("county_code")))
-    changed = join_on(now, changes, ["voter_id", "county_code"])
-    return join_on(changed, before, ["voter_id", "prev_county_code"], "left").select(
+    )
+    changes = sized_keys(counties.where(old_county.isNull() | (old_county != F.col("county_code"))))
+    old_place = ["voter_id", "prev_county_code"]
+    arrivals = join_on(now, changes, ["voter_id", "county_code"])
+    departures = join_on(before, changes, old_place, "left_semi")
+    return join_on(arrivals, departures, old_place, "left").select(
         *now.columns, "prev_name_last", "prev_county_code"
     )

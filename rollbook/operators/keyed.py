@@ -31,10 +31,15 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Count a checkpointed table of keys to see whether it may be broadcast."""
+    """Count a stored or checkpointed table of short rows to see whether it may be broadcast."""
     return rows.count() <= BROADCAST_ROWS
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A stored table, such as a lookup, marked for broadcast if its count allows that."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def sized_keys(keys: DataFrame) -> DataFrame:
     """Compute and count a table of distinct keys, and hint the cheapest join that its size allows.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
+from rollbook.operators.keyed import broadcast_if_small
 from rollbook.sources.tables import SCHEMAS, find_table
 
 # No code field is wider than three characters, so a longer list is not a code table.
@@ -154,10 +155,8 @@ def listed_codes(lookup: DataFrame, field: str) -> Column:
 
 
 def decode_codes(rows: DataFrame, lookup: DataFrame, labels: dict[str, str]) -> DataFrame:
-    """Add a label column for each code column in ``labels``; null for a code that is not listed.
-
-    There is no hint: Spark broadcasts the lookup once it has seen from its size that it fits.
-    """
+    """Add a label column for each code column in ``labels``; null for an unlisted code."""
+    lookup = broadcast_if_small(lookup)
     for field, label in labels.items():
         definitions = code_table(lookup, field).withColumnRenamed("definition", label)
         rows = rows.join(definitions, field, "left")

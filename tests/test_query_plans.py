@@ -12,7 +12,7 @@ from rollbook.layouts import HISTORY, VOTER
 from rollbook.operators import corrections, counties, diff, keyed, merge
 from rollbook.operators.addresses import address_directory
 from rollbook.operators.sightings import TRACKERS
-from rollbook.operators.snapshots import newest_snapshot, one_row_per_voter
+from rollbook.operators.snapshots import newest_snapshot, one_row_per_voter, snapshot
 from rollbook.sources import lines
 from rollbook.sources.tables import read_roll, read_table
 from tests.support import FEB, JAN, final_plan, settings
@@ -68,6 +68,12 @@ def test_a_crowded_id_is_split_among_tasks(spark, crowded, monkeypatch, name, ha
     assert not re.search("Broadcast|Cartesian", plan)
 
 
+def test_a_crowded_id_that_stays_in_its_county_is_never_paired(spark, crowded, either_size):
+    with settings(spark, LIKE_A_CLUSTER):
+        changed = diff.snapshot_diff(snapshot(crowded[0], FEB), snapshot(crowded[0], JAN))
+        assert changed.count() == changed.where("voter_id != ''").count() == 10_000
+
+
 def test_trackers_and_the_directory_take_one_scan_and_one_shuffle(spark, sample_dir):
     voters = read_table(spark, sample_dir, "voter")
     for rows in (address_directory(voters), *(each.upsert(None, voters) for each in TRACKERS)):
