@@ -16,6 +16,7 @@ from rollbook.operators.snapshots import SIGHTING
 from rollbook.plans.county_files import line_account
 from rollbook.plans.ingest import county_counts
 from rollbook.plans.observations import upsert_sightings
+from rollbook.sources.archives import stream_archive_folder
 from rollbook.sources.tables import stream_table
 from rollbook.storage.store import Store
 from rollbook.streaming import ingest, upserts
@@ -23,10 +24,17 @@ from rollbook.streaming.runner import catch_up
 
 
 def stream_ingest_archives(
-    spark: SparkSession, data_dir: str, *, out: str | None = None
+    spark: SparkSession, data_dir: str, *, landing: str | None = None, out: str | None = None
 ) -> DataFrame:
-    """Import archives into snapshots as they arrive, each once; return the counts by county."""
-    store, archives = Store(spark, out), stream_table(spark, data_dir, "delivery_archives")
+    """Import archives into snapshots as they arrive, each once; return the counts by county.
+
+    ``landing`` names a folder of ``<delivery label>/<archive>.zip`` to watch instead of the table.
+    """
+    store = Store(spark, out)
+    if landing:
+        archives = stream_archive_folder(spark, landing)
+    else:
+        archives = stream_table(spark, data_dir, "delivery_archives")
     catch_up(archives, store, "archives", ingest.load_arrived_archives)
     return county_counts(store)
 

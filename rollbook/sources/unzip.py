@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import io
 import lzma
+import re
 import struct
 import zipfile
 import zlib
@@ -95,11 +96,16 @@ def archive_blocks(
             yield Block(name, None, None)
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for a URI as Spark writes it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _opened(batch: pa.RecordBatch) -> Iterator[tuple[BinaryIO, slice]]:
     for row in zip(*(batch[name] for name in INPUT_COLUMNS)):
         source, share, shares = (value.as_py() for value in row)
         if isinstance(source, str):
-            system, path = FileSystem.from_uri(source)
+            system, path = locate(source)
             file = system.open_input_file(path)
         else:
             file = io.BytesIO(source or b"")

@@ -71,6 +71,16 @@ def test_a_registration_archive_withdraws_the_detail_archives_before_it(spark, s
     assert bag(store.read("quarantine"), "archive_id") == bag([(1,), (2,), (4,)])
 
 
+def test_zip_files_are_imported_as_they_land(spark, store, tmp_path):
+    delivery = tmp_path / "landing" / "Jan_8_2019"
+    delivery.mkdir(parents=True)
+    for volume in (1, 2):
+        (delivery / f"Voter Detail {volume}.zip").write_bytes(zipped({"a.txt": b"MAN\t1"}))
+        options = {"landing": str(delivery.parent), "out": store.root}
+        counts = streams.stream_ingest_archives(spark, "", **options)
+        assert bag(counts) == bag([("Jan_8_2019", JAN, "voter", "MAN", volume, 1)])
+
+
 def test_a_late_snapshot_redates_a_move(spark, store, tmp_path):
     def moves_after(*rows):
         return bag(
