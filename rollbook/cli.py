@@ -22,6 +22,32 @@ from rollbook.session import build_session
 from rollbook.sources.views import run_sql
 from rollbook.storage.scratch import temporary_stages
 
+OPTION_HELP = {
+    "as_of": "the last snapshot that the model may know",
+    "county": "a county code",
+    "current": "the snapshot to report on",
+    "day": "the date to report on",
+    "delivery": "the label of the delivery",
+    "delivery_date": "the date of the files in --folder",
+    "draws": "voters to draw from each county",
+    "election_day": "the day of the election",
+    "first_only": "read only the first voter and the first history archive",
+    "folder": "read text files from this folder instead of the table",
+    "horizon": "the snapshot by which a voter would be gone",
+    "kinds": "the number of segments",
+    "landing": "read LABEL/ARCHIVE.zip files from this folder instead of the table",
+    "offset": "rows to skip before the second page",
+    "out": "the store to publish to; without it, scratch space",
+    "passes": "how often to adjust by every margin",
+    "places": "addresses to list for each county",
+    "previous": "the snapshot before the current one",
+    "redo": "import the deliveries that already have a snapshot",
+    "seed": "the snapshot that a master starts from, or the seed of a random choice",
+    "share": "the share of all uses from which an address must be listed",
+    "strict": "publish nothing if any line or archive is rejected",
+    "threshold": "the least similarity, from 0 to 1",
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the modules in ``rollbook.jobs``, by name."""
@@ -38,11 +64,12 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     for name, default in (job.__kwdefaults__ or {}).items():
         flag = f"--{name.replace('_', '-')}"
         kind, *_ = typing.get_args(hints[name]) or [hints[name]]
+        about = OPTION_HELP[name] + (f" (default: {default})" if default else "")
         if kind is bool:
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action="store_true", help=about)
         else:
             parse = date.fromisoformat if kind is date else kind
-            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+            command.add_argument(flag, type=parse, default=default, help=about)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -57,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
         _add_options(command, job)
-    commands.choices["sql"].add_argument("statement")
+    commands.choices["sql"].add_argument("statement", help="a query in Spark SQL")
     return parser
 
 
