@@ -14,12 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.frames import small_frame
 from rollbook.operators.keyed import join_on
-from rollbook.storage.scratch import stage
-
-# Contraction stops once a count shows no more than this many edges to be left.
-FINISH_EDGES = 20_000
+from rollbook.storage.scratch import discard, stage
 
 
 def group_members(members: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -57,31 +53,24 @@ def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return contracted.where(F.col("a") != F.col("b")).distinct()
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Resolve the last few edges by union-find, which saves a tail of nearly empty steps."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for a, b in edges.collect():
-        parents[root(a)] = root(b)
-    roots = [(node, root(node)) for node in parents]
-    return small_frame(edges.sparkSession, roots, "node string, parent string")
-
-
-def connected_components(edges: DataFrame, finish_at: int = FINISH_EDGES) -> DataFrame:
-    """For each node of the edges (``a``, ``b``): ``voter_id``, ``lowest_id`` and ``group_size``."""
+def component_roots(edges: DataFrame) -> DataFrame:
+    """A staged table of each ``node`` of the edges (``a``, ``b``) and its component's ``root``."""
     generations = []
     edges = stage(edges.distinct())
-    while not generations or edges.count() > finish_at:
+    while not generations or not edges.isEmpty():
         generations.append(stage(_choose_parents(edges, len(generations))))
-        edges = stage(_contract(edges, generations[-1]))
-    roots = _finish(edges)
-    for parents in reversed(generations):
+        contracted = stage(_contract(edges, generations[-1]))
+        discard(edges)
+        edges = contracted
+    roots = generations[-1]
+    for parents in reversed(generations[:-1]):
         traced = join_on(parents, roots.toDF("parent", "root"), ["parent"], "left")
         roots = traced.select("node", F.coalesce("root", "parent").alias("parent"))
-    return group_members(stage(roots.toDF("voter_id", "root")), ["root"]).drop("root")
+    roots = stage(roots.toDF("node", "root"))
+    discard(edges, *generations)
+    return roots
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each node of the edges (``a``, ``b``): ``voter_id``, ``lowest_id`` and ``group_size``."""
+    return group_members(component_roots(edges).toDF("voter_id", "root"), ["root"]).drop("root")

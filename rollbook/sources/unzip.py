@@ -1,8 +1,7 @@
 """Inflate ZIP members inside Spark tasks, since Spark has no reader for the format.
 
-This is the only Python that runs on executors. It hands over blocks of raw lines; checking and
-splitting them is left to the JVM. It imports nothing from the package, so that it can travel
-with the task.
+It hands over blocks of raw lines; checking and splitting them is left to the JVM. It imports
+nothing from the package, so that it can travel with the task.
 
 An input row has ``source``, the archive as bytes or as a URI, and stands for every ``shares``-th
 member from number ``share`` on. Its other columns are carried along.
@@ -14,6 +13,7 @@ import io
 import lzma
 import re
 import struct
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -22,6 +22,9 @@ from typing import BinaryIO, NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 4 << 20
 INPUT_COLUMNS = ["source", "share", "shares"]

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,18 @@ from rollbook.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Rows of whole files or packed arrays can take megabytes, so row groups are closed by their bytes.
+_BULK_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 64,
+}
+
 _staged: ContextVar[list[str]] = ContextVar("staged")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,16 +63,41 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table.
+def stage(rows: DataFrame, **options: object) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, written with any further ``options``.
 
     Unlike a checkpoint, the table can be read by column and tells the planner its true size,
     which matters for wide rows and inside loops.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.options(**files.PARQUET_OPTIONS).parquet(folder)
+    rows.write.options(**files.PARQUET_OPTIONS | options).parquet(folder)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _staged.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folders[staged] = folder
+    return staged
+
+
+def stage_bulk(rows: DataFrame) -> DataFrame:
+    """Stage a table of large rows, and give back the shuffle space that it took to make."""
+    staged = stage(rows, **_BULK_OPTIONS)
+    release_shuffles(rows.sparkSession)
+    return staged
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished shuffles hold. Spark does so only after a garbage collection."""
+    spark.sparkContext._jvm.System.gc()
+
+
+def discard(*staged: DataFrame) -> None:
+    """Remove tables that ``stage`` returned, once nothing will read them again."""
+    for table in staged:
+        _remove(table.sparkSession, _folders.pop(table))
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = files.resolve(spark, folder)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -73,5 +110,4 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged.reset(token)
         for folder in made:
-            system, location = files.resolve(spark, folder)
-            system.delete(location, True)
+            _remove(spark, folder)

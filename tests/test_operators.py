@@ -52,8 +52,7 @@ def test_top_per_group(spark, count):
     assert bag(top) == bag((n, n % 2, n // 2 + 1) for n in range(2 * count))
 
 
-@pytest.mark.parametrize("finish_at", [0, 1000])
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, finish_at):
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     rng = random.Random(0)
     edges = [(f"c{n:04}", f"c{n + 1:04}") for n in range(600)]
     edges += [("hub", f"s{n}") for n in range(600)]
@@ -62,7 +61,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, finish_at):
     for a, b in edges:
         joined = groups[a] | groups[b]
         groups.update(dict.fromkeys(joined, joined))
-    found = connected_components(small_frame(spark, edges, "a string, b string"), finish_at)
+    found = connected_components(small_frame(spark, edges, "a string, b string"))
     assert bag(found) == bag((node, min(group), len(group)) for node, group in groups.items())
 
 
