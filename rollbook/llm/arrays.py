@@ -112,8 +112,11 @@ class Words(NamedTuple):
 
 def lower_words(texts: pa.Array) -> Words:
     """Lower A to Z in binary texts and split them at ASCII white space."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string(), safe=False)))
-    coded = pieces.flatten().cast(pa.large_binary()).dictionary_encode()
+    # Arrow's own ascii_lower garbles an array that was sliced out of a longer one.
+    data, bounds = flat_bytes(texts)
+    lowered = binary_array(np.frombuffer(data.tobytes().lower(), np.uint8), bounds)
+    pieces = pc.ascii_split_whitespace(lowered.view(pa.string()))
+    coded = pieces.flatten().view(pa.binary()).dictionary_encode()
     codes = coded.indices.to_numpy()
     is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
     text_numbers = pc.list_parent_indices(pieces).to_numpy()[is_word]
