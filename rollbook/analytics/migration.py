@@ -1,84 +1,65 @@
 """Rank ZIP codes by the moves between them (PageRank).
 
-There are at most 100,000 five-digit ZIP codes, so the scores fit in one array whatever the size of
-the roll. The table of flows between them may not: it is counted, and stays on the cluster unless
-it proves small.
+A step of the walk joins the scores to the flows and sums them by destination. The scores are stored
+after every few steps, and only their totals reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.addresses import zip5
-from rollbook.operators.keyed import fits_broadcast
 from rollbook.operators.snapshots import moves
-from rollbook.storage.scratch import checkpoint
+from rollbook.storage.scratch import discard, stage
 
-ZIP_CODES = 100_000
 DAMPING = 0.85
-RELATIVE_ERROR = 1e-4
-
-# Takes what one move out of each ZIP code carries, and gives the total that reaches each.
-Inflow = Callable[[np.ndarray], np.ndarray]
+RELATIVE_ERROR = 2e-4
+STEPS_PER_STAGE = 8
 
 
 def zipcode_flows(voters: DataFrame) -> DataFrame:
-    """The number of ``moves`` from each ``origin`` to each ``destination``, both as numbers."""
+    """The number of ``moves`` from each ``origin`` to each ``destination``."""
     located = voters.where(F.col("res_zipcode").rlike(r"\A[0-9]{5}"))
-    steps = moves(located.withColumn("zip", zip5("res_zipcode").cast("int")), "zip")
+    steps = moves(located.withColumn("zip5", zip5("res_zipcode")), "zip5")
     return steps.groupBy("origin", "destination").agg(F.count("*").alias("moves"))
 
 
-def _inflow_by_join(flows: DataFrame) -> Inflow:
-    def inflow(per_move: np.ndarray) -> np.ndarray:
-        origins = np.flatnonzero(per_move)
-        sent = pa.table({"origin": origins, "per_move": per_move[origins]})
-        received = (
-            flows.join(F.broadcast(flows.sparkSession.createDataFrame(sent)), "origin")
-            .groupBy("destination")
-            .agg(F.sum(F.col("moves") * F.col("per_move")))
-        )
-        return np.bincount(*(column.to_numpy() for column in received.toArrow()), ZIP_CODES)
-
-    return inflow
-
-
-def _inflow_in_memory(flows: DataFrame) -> Inflow:
-    origin, destination, count = (column.to_numpy() for column in flows.toArrow())
-    return lambda per_move: np.bincount(destination, count * per_move[origin], ZIP_CODES)
-
-
-def _stationary(zips: np.ndarray, moves_out: np.ndarray, inflow: Inflow) -> np.ndarray:
-    """Walk until the remaining error is below ``RELATIVE_ERROR`` of the least possible score."""
-    tolerance = RELATIVE_ERROR * (1 - DAMPING) ** 2 / DAMPING / len(zips)
-    scores = np.full(len(zips), 1 / len(zips))
-    per_move = np.zeros(ZIP_CODES)
-    while True:
-        per_move[zips] = scores / np.maximum(moves_out, 1)
-        followed = DAMPING * inflow(per_move)[zips]
-        previous, scores = scores, followed + (1 - followed.sum()) / len(zips)
-        if np.abs(scores - previous).sum() <= tolerance:
-            return scores
+def _walk(zips: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+    """The scores some steps later, beside the ``previous`` ones. Each step adds ``jump`` to all."""
+    scores = zips.select("zip5", "score")
+    for _ in range(STEPS_PER_STAGE):
+        arriving = links.join(scores, "zip5").groupBy(F.col("destination").alias("zip5"))
+        scores = arriving.agg((jump + F.sum(F.col("share") * F.col("score"))).alias("score"))
+    return zips.withColumnRenamed("score", "previous").join(scores, "zip5")
 
 
 def zipcode_migration_rank(voters: DataFrame) -> DataFrame:
     """Each ZIP code that a move leaves or enters, with its long-run share of a walk along moves."""
-    flows = checkpoint(zipcode_flows(voters))
-    totals = (
-        flows.selectExpr("stack(2, origin, 0L, moves, destination, moves, 0L) AS (zip, ins, outs)")
-        .groupBy("zip")
+    flows = stage(zipcode_flows(voters))
+    zips = stored = stage(
+        flows.selectExpr("stack(2, origin, 0L, moves, destination, moves, 0L) AS (zip5, ins, outs)")
+        .groupBy("zip5")
         .agg(F.sum("ins").alias("moves_in"), F.sum("outs").alias("moves_out"))
-        .toArrow()
-        .sort_by("zip")
+        .withColumns({"previous": F.lit(0.0), "score": F.lit(1.0)})
     )
-    scores = np.empty(0)
-    if totals.num_rows:
-        inflow = _inflow_in_memory(flows) if fits_broadcast(flows) else _inflow_by_join(flows)
-        scores = _stationary(totals["zip"].to_numpy(), totals["moves_out"].to_numpy(), inflow)
-    ranked = voters.sparkSession.createDataFrame(totals.append_column("score", pa.array(scores)))
-    return ranked.select(F.format_string("%05d", "zip").alias("zip5"), *ranked.columns[1:])
+    share = (DAMPING * F.col("moves") / F.col("moves_out")).alias("share")
+    followed = flows.withColumnRenamed("origin", "zip5").join(zips, "zip5")
+    # An empty link to itself keeps a ZIP code that no move enters in every step's result.
+    loops = zips.select("zip5", "zip5", F.lit(0.0))
+    links = stage(followed.select("zip5", "destination", share).union(loops))
+    while True:
+        count, total, stranded, change = stored.agg(
+            F.count("*"),
+            F.sum("score"),
+            F.sum(F.when(F.col("moves_out") == 0, F.col("score")).otherwise(0.0)),
+            F.sum(F.abs(F.col("score") - F.col("previous"))),
+        ).first()
+        zips = stored.withColumn("score", F.col("score") / (total or 1)).drop("previous")
+        # The error left is under the last change, and no score is below (1 - DAMPING) / count.
+        if not count or change <= RELATIVE_ERROR * (1 - DAMPING) / count:
+            discard(flows, links)
+            return zips
+        jump = (1 - DAMPING + DAMPING * stranded / total) / count
+        before, stored = stored, stage(_walk(zips, links, jump))
+        discard(before)

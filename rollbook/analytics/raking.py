@@ -1,44 +1,34 @@
 """Weights for a telephone poll, by raking (iterative proportional fitting).
 
 Voters with the same county, party and gender always have the same weight, so the roll is reduced
-to one cell per combination and only the cells are raked. They are counted first: a few thousand
-are raked in memory, and an unexpectedly large table on the cluster.
+to one cell per combination and only the cells are raked.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import differs
-from rollbook.operators.keyed import fits_broadcast, join_on
+from rollbook.operators.keyed import broadcast_if_small, join_on
 from rollbook.operators.snapshots import present_roll
-from rollbook.storage.scratch import checkpoint, stage
+from rollbook.storage.scratch import discard, stage
 
 MARGINS = ["county_code", "party_affiliation", "gender"]
 
 
-def _rake_in_memory(cells: DataFrame, passes: int) -> DataFrame:
-    table = cells.toArrow().combine_chunks()
-    listed, reached = table["listed"].to_numpy(), table["reached"].to_numpy()
-    values = [table[name].to_pandas().factorize(use_na_sentinel=False)[0] for name in MARGINS]
-    weight = np.ones(table.num_rows)
-    for value in values * passes:
-        target, current = np.bincount(value, listed), np.bincount(value, reached * weight)
-        weight *= np.divide(target, current, out=np.ones(len(target)), where=current > 0)[value]
-    raked = table.append_column("weight", pa.array(weight))
-    return F.broadcast(cells.sparkSession.createDataFrame(raked))
-
-
-def _rake_by_joins(cells: DataFrame, passes: int) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
+def _rake(cells: DataFrame, passes: int) -> DataFrame:
+    """Adjust by each margin in turn. Every pass is stored, and replaces the one before."""
+    cells = stage(cells.withColumn("weight", F.lit(1.0)))
     shortfall = F.try_divide(F.sum("listed"), F.sum(F.col("reached") * F.col("weight")))
-    for margin in MARGINS * passes:
-        factors = cells.groupBy(margin).agg(F.coalesce(shortfall, F.lit(1.0)).alias("factor"))
-        scaled = join_on(cells, factors, [margin]).withColumn("weight", F.expr("weight * factor"))
-        cells = stage(scaled.drop("factor"))
+    for _ in range(passes):
+        before = cells
+        for margin in MARGINS:
+            factors = cells.groupBy(margin).agg(F.coalesce(shortfall, F.lit(1.0)).alias("factor"))
+            cells = join_on(cells, factors, [margin])
+            cells = cells.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        cells = stage(cells)
+        discard(before)
     return cells
 
 
@@ -48,7 +38,6 @@ def phone_survey_weights(voters: DataFrame, passes: int) -> DataFrame:
     is_reachable = has_phone & differs("is_suppressed", F.lit("Y"))
     roll = present_roll(voters, [*MARGINS, "is_suppressed", "day_phone_number"])
     counts = [F.count("*").alias("listed"), F.count_if(is_reachable).alias("reached")]
-    cells = checkpoint(roll.groupBy(MARGINS).agg(*counts))
-    rake = _rake_in_memory if fits_broadcast(cells) else _rake_by_joins
-    weighted = join_on(roll.where(is_reachable), rake(cells, passes), MARGINS)
+    cells = _rake(roll.groupBy(MARGINS).agg(*counts), passes)
+    weighted = join_on(roll.where(is_reachable), broadcast_if_small(cells), MARGINS)
     return weighted.select("voter_id", *MARGINS, "weight")

@@ -9,15 +9,28 @@ from pyspark.sql import functions as F
 
 from rollbook.storage.scratch import checkpoint
 
-# The most rows of a few short key columns that are ever sent to every executor.
+# The most rows, and bytes of their values, that are ever sent to every executor.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
-# The most such rows that one task of a join keeps in a hash table.
+# The most that one task of a join keeps in a hash table.
 HASHED_ROWS_PER_TASK = 500_000
+HASHED_BYTES_PER_TASK = 32 << 20
 
 RANKING_SALTS = 256
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def deal_by_split(rows: DataFrame, *key: str) -> DataFrame:
+    """Give each task a few keys to write, with no more rows of a key than one input split has."""
+    placed = rows.withColumn("_split", F.spark_partition_id())
+    return placed.repartition(shuffle_partitions(rows), "_split", *key).drop("_split")
+
+
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``key``, null matching null. The key columns are taken from ``left``.
 
@@ -30,29 +43,37 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the bytes of their values as text, in one pass."""
+    width = F.octet_length(F.concat_ws("", *(rows[name].cast("string") for name in rows.columns)))
+    return rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Count a stored or checkpointed table of short rows to see whether it may be broadcast."""
-    return rows.count() <= BROADCAST_ROWS
+    """Measure a stored or checkpointed table to see whether it may be broadcast."""
+    count, size = _measure(rows)
+    return count <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """A stored table, such as a lookup, marked for broadcast if its count allows that."""
+    """A stored table, such as a lookup, marked for broadcast if its size allows that."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def sized_keys(keys: DataFrame) -> DataFrame:
-    """Compute and count a table of distinct keys, and hint the cheapest join that its size allows.
+    """Compute and measure a table of distinct keys, and hint the cheapest join its size allows.
 
     Few keys are broadcast, which spares the other side a shuffle; adaptive execution would learn
     their size too late for that. More are hashed per partition, which spares it a sort. Beyond
     that the join sorts both sides and can spill.
     """
     keys = checkpoint(keys)
-    count = keys.count()
-    if count <= BROADCAST_ROWS:
+    count, size = _measure(keys)
+    if count <= BROADCAST_ROWS and size <= BROADCAST_BYTES:
         return F.broadcast(keys)
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keys.hint("shuffle_hash" if count <= HASHED_ROWS_PER_TASK * partitions else "merge")
+    tasks = shuffle_partitions(keys)
+    hashable = count <= HASHED_ROWS_PER_TASK * tasks and size <= HASHED_BYTES_PER_TASK * tasks
+    return keys.hint("shuffle_hash" if hashable else "merge")
 
 
 def top_per_group(

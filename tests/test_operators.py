@@ -94,3 +94,9 @@ def test_trigram_pairs_misses_none(spark, threshold):
     expected = [pair for pair in scored if pair[-1] >= threshold]
     assert expected
     assert bag(similarity.trigram_pairs(values, ["block"], threshold)) == bag(expected)
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 1000)
+    narrow, wide = (spark.range(3).select(F.repeat(F.lit("é"), n).alias("key")) for n in (100, 200))
+    assert keyed.fits_broadcast(narrow) and not keyed.fits_broadcast(wide)
