@@ -40,12 +40,15 @@ OPTION_HELP = {
     "out": "the store to publish to; without it, scratch space",
     "passes": "how often to adjust by every margin",
     "places": "addresses to list for each county",
+    "prefix": "what stands before the date in the name of a snapshot file",
     "previous": "the snapshot before the current one",
     "redo": "import the deliveries that already have a snapshot",
     "seed": "the snapshot that a master starts from, or the seed of a random choice",
     "share": "the share of all uses from which an address must be listed",
     "strict": "publish nothing if any line or archive is rejected",
+    "suffix": "what stands after the date in the name of a snapshot file",
     "threshold": "the least similarity, from 0 to 1",
+    "training_elections": "how many past general elections to train on",
 }
 
 

@@ -6,6 +6,7 @@ Every parser is strict and gives null for anything but a real date in exactly it
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ SNAPSHOT_SUFFIX = ".db"
 _YEAR = "(?!0000)[0-9]{4}"
 
 
+class Naming(NamedTuple):
+    """What stands before and after the date in the names of snapshot files."""
+
+    prefix: str = SNAPSHOT_PREFIX
+    suffix: str = SNAPSHOT_SUFFIX
+
+
+DEFAULT_NAMING = Naming()
+
+
 def record_date(text: Column | str) -> Column:
     """Parse a birth, registration or election date written MM/DD/YYYY."""
     text = as_column(text)

@@ -96,6 +96,16 @@ def export_address_list_raw(
     return reports.export_address_lists(Store(spark, out), voters, county)[reports.RAW_LIST]
 
 
+def address_list_changes(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
+    """Keep each county's address list current, and log what every snapshot adds and removes.
+
+    A county's list is the CSV in ``out/exports/address_lists/county=<code>``.
+    """
+    return reports.publish_county_lists(Store(spark, out), read_table(spark, data_dir, "voter"))
+
+
 def household_mailing_list(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:

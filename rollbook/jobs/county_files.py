@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.layouts import HISTORY, VOTER, Layout
-from rollbook.plans.county_files import import_lines, line_account
+from rollbook.plans.county_files import import_lines, line_account, quarantine_lines
 from rollbook.sources import lines, stanzas
 from rollbook.sources.tables import read_table
 from rollbook.storage.store import Store
@@ -29,7 +29,8 @@ def _lines(spark: SparkSession, data_dir: str, folder: str | None, day: date | N
 def _read_tab_separated(raw: DataFrame, layout: Layout, store: Store) -> DataFrame:
     wanted = lines.tab_separated_files(raw).where(F.col("table_name") == layout.table)
     checked = lines.check_lines(wanted)
-    store.publish(f"quarantined_{layout.table}_lines", lines.rejected_lines(checked))
+    table = f"quarantined_{layout.table}_lines"
+    quarantine_lines(store, table, checked, lines.rejected_lines(checked))
     return lines.split_fields(checked, layout, [lines.delivery_stamp()])
 
 
@@ -83,7 +84,8 @@ def read_fixed_width(
     """Read fixed-width voter files as dated rows, and quarantine the lines that are unfit."""
     raw = _lines(spark, data_dir, folder, delivery_date)
     checked = lines.check_lines(lines.fixed_width_files(raw), tab_separated=False)
-    Store(spark, out).publish("quarantined_fixed_width_lines", lines.rejected_lines(checked))
+    rejects = lines.rejected_lines(checked)
+    quarantine_lines(Store(spark, out), "quarantined_fixed_width_lines", checked, rejects)
     return lines.cut_fields(checked, VOTER, [lines.delivery_stamp()])
 
 
@@ -97,8 +99,9 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Set aside the lines that cannot be loaded, with their bytes, line number and reason."""
     raw = _lines(spark, data_dir, folder, delivery_date)
-    rejects = lines.located_rejects(lines.check_lines(lines.tab_separated_files(raw)))
-    return Store(spark, out).publish("quarantine_report", rejects).drop("raw_line")
+    checked = lines.check_lines(lines.tab_separated_files(raw))
+    store, rejects = Store(spark, out), lines.located_rejects(checked)
+    return quarantine_lines(store, "quarantine_report", checked, rejects).drop("raw_line")
 
 
 def read_code_stanzas(

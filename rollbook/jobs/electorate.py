@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +49,19 @@ def phone_survey_weights(spark: SparkSession, data_dir: str, *, passes: int = 20
 def approx_distinct_voters(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Estimate the voters and residences each county has ever had, sketching only new snapshots."""
+    """Estimate the voters and residences each county has ever had, from sketches by snapshot.
+
+    Only snapshots that are new, or were imported again since the last run, are sketched.
+    """
     store, voters = Store(spark, out), read_table(spark, data_dir, "voter")
-    if store.has(SKETCHES):
-        voters = voters.where(~F.col("extract_date").isin(snapshot_dates(store.read(SKETCHES))))
+    folders, sketched = Store(spark, data_dir).parts("voter"), store.mark(SKETCHES) or {}
+    sources = {str(day): folders.get(str(day), []) for day in snapshot_dates(voters)}
+    due = [date.fromisoformat(day) for day in sources if sketched.get(day) != sources[day]]
     with store.change() as change:
-        change.append(SKETCHES, sketches.county_sketches(voters))
+        change.drop_parts(SKETCHES, due)
+        fresh = sketches.county_sketches(voters.where(F.col("extract_date").isin(due)))
+        change.append(SKETCHES, fresh, part="extract_date")
+        change.set_mark(SKETCHES, sketched | sources)
     return sketches.distinct_estimates(store.read(SKETCHES))
 
 

@@ -13,14 +13,21 @@ from rollbook.operators import ledger, sightings
 from rollbook.operators.sightings import ADDRESSES, PERSONS, PRECINCTS, TRACKERS, Tracker
 from rollbook.plans import observations
 from rollbook.plans.observations import ACTION_LOG, STATISTICS
+from rollbook.plans.progress import pending_dates, record_dates
 from rollbook.sources.tables import adopt_tables, read_table
 from rollbook.storage.store import Store
 
 
 def _track(spark: SparkSession, data_dir: str, tracker: Tracker, out: str | None) -> DataFrame:
-    store = Store(spark, out)
-    versions = tracker.upsert(store.find(tracker.table), read_table(spark, data_dir, "voter"))
-    return store.publish(tracker.table, versions)
+    """Fold the snapshots that a tracker's table has not taken in, and return the table."""
+    store, voters = Store(spark, out), read_table(spark, data_dir, "voter")
+    pending = pending_dates(store, tracker.table, voters)
+    if pending or not store.has(tracker.table):
+        with store.change() as change:
+            arrived = voters.where(F.col("extract_date").isin(pending))
+            observations.upsert_sightings(store, change, arrived, [tracker])
+            record_dates(store, change, tracker.table, pending)
+    return store.read(tracker.table)
 
 
 def _unmerged_and_versions(

@@ -9,5 +9,6 @@ WITH labels AS (
 )
 SELECT labels.*,
     CASE WHEN extract_date IS NULL THEN 'no_date' WHEN filename IS NULL THEN 'due' ELSE 'stored' END
-        AS status
+        AS status,
+    strftime(extract_date, '%b_%d_%Y') AS standard_label
 FROM labels LEFT JOIN snapshot_files ON filename = strftime(extract_date, 'import_%Y%m%d.db')

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.layouts import HISTORY, VOTER
-from rollbook.operators.sightings import ADDRESS_FIELDS, ADDRESSES, PERSONS
+from rollbook.operators.sightings import ADDRESS_FIELDS, ADDRESSES, PERSONS, TRACKED_FIELDS
 from rollbook.operators.snapshots import SIGHTING
 from rollbook.plans.county_files import line_account
 from rollbook.plans.ingest import county_counts
@@ -20,7 +20,7 @@ from rollbook.sources.archives import stream_archive_folder
 from rollbook.sources.tables import stream_table
 from rollbook.storage.store import Store
 from rollbook.streaming import ingest, upserts
-from rollbook.streaming.runner import catch_up
+from rollbook.streaming.runner import catch_up, reading_once
 
 
 def stream_ingest_archives(
@@ -33,9 +33,11 @@ def stream_ingest_archives(
     store = Store(spark, out)
     if landing:
         archives = stream_archive_folder(spark, landing)
+        update = partial(ingest.load_landed_archives, landing=landing)
     else:
         archives = stream_table(spark, data_dir, "delivery_archives")
-    catch_up(archives, store, "archives", ingest.load_arrived_archives)
+        update = ingest.load_arrived_archives
+    catch_up(archives, store, "archives", update)
     return county_counts(store)
 
 
@@ -51,7 +53,8 @@ def stream_track_persons(
 ) -> DataFrame:
     """Keep the person, address and district tables current; return the person table."""
     store, voters = Store(spark, out), stream_table(spark, data_dir, VOTER.table)
-    catch_up(voters, store, "sightings", upsert_sightings)
+    tracked = voters.select(*SIGHTING, *TRACKED_FIELDS)
+    catch_up(tracked, store, "sightings", reading_once(upsert_sightings))
     return store.read(PERSONS.table)
 
 

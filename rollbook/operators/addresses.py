@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from rollbook.functions.addresses import (
 from rollbook.functions.text import squeeze_spaces
 from rollbook.layouts import HOME_COUNTRY, HOME_STATE
 from rollbook.operators.numbering import pages
+from rollbook.operators.snapshots import date_array, snapshot_no
 
 LINES = ["address1", "address2", "address3"]
 ADDRESS = [*LINES, "city", "state", "zipcode", "country"]
@@ -112,13 +114,31 @@ def shared_address_pages(
     return pages(shared, order, offsets, size)
 
 
-def address_list(voters: DataFrame, strip_zero: bool, state: str = HOME_STATE) -> DataFrame:
-    """The distinct residences, on one line each, as a geocoder or a canvasser wants them."""
+def address_list(
+    voters: DataFrame, strip_zero: bool, state: str = HOME_STATE, per: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct residences ``per`` group, on one line each, as a geocoder wants them."""
     street = strip_zero_number("res_address1") if strip_zero else F.col("res_address1")
     return voters.select(
+        *per,
         join_address_lines(street, "res_address2").alias("res_address"),
         street.alias("res_address1"),
         "res_city",
         default_state("res_state", state).alias("res_state"),
         "res_zipcode",
     ).distinct()
+
+
+def list_changes(listed: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The entries that each snapshot has ``added`` to or ``removed`` from the one before."""
+    entry = [name for name in listed.columns if name != "extract_date"]
+    seen = listed.groupBy(entry).agg(F.collect_set(snapshot_no(dates)).alias("numbers"))
+    following = F.transform("numbers", lambda number: number + 1)
+    changes = {
+        "added": F.array_except("numbers", following),
+        "removed": F.array_remove(F.array_except(following, "numbers"), len(dates) + 1),
+    }
+    kinds = seen.withColumns(changes).unpivot(entry, list(changes), "change_type", "changed_in")
+    changed = kinds.withColumn("number", F.explode("changed_in"))
+    day = F.element_at(date_array(dates), F.col("number")).alias("extract_date")
+    return changed.select(day, *entry, "change_type")

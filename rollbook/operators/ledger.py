@@ -1,53 +1,62 @@
 """The ledgers that say which snapshots have been merged.
 
 A ledger has a row per snapshot file, and files are named after days. It does not grow with the
-roll, so it may be numbered in one task and its dates may be collected.
+roll, so its dates may be collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
-from rollbook.functions.dates import date_to_filename, filename_to_date
+from rollbook.functions.dates import DEFAULT_NAMING, Naming, date_to_filename, filename_to_date
 from rollbook.functions.text import differs
-from rollbook.operators.numbering import number_few
+from rollbook.operators.numbering import number_rows
 
 MERGED = "ok"
 MERGE_ACTION = "MERGE"
 
 
-def snapshot_filenames(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
+def snapshot_filenames(
+    spark: SparkSession, dates: Sequence[date], naming: Naming = DEFAULT_NAMING
+) -> DataFrame:
     """The ``filename`` of the snapshot of each date."""
     days = small_frame(spark, [(day,) for day in dates], "extract_date date")
-    return days.select(date_to_filename("extract_date").alias("filename"))
+    return days.select(date_to_filename("extract_date", *naming).alias("filename"))
 
 
-def dates_of_files(files: DataFrame, column: str = "filename") -> set[date]:
+def dates_of_files(
+    files: DataFrame, column: str = "filename", naming: Naming = DEFAULT_NAMING
+) -> set[date]:
     """The snapshot dates among some file names. Other names are ignored."""
-    dates = files.select(filename_to_date(column).alias("extract_date")).dropna()
+    dates = files.select(filename_to_date(column, *naming).alias("extract_date")).dropna()
     return {day for (day,) in dates.distinct().collect()}
 
 
 def register_extracts(
-    log: DataFrame, files: DataFrame, now: datetime, seed: date | None = None
+    log: DataFrame,
+    files: DataFrame,
+    now: datetime,
+    seed: date | None = None,
+    naming: Naming = DEFAULT_NAMING,
 ) -> DataFrame:
     """Enter the snapshot files that the merge ledger lacks as pending, flagged ``is_new``.
 
     New entries are numbered on from the greatest ``fid``: the seed first, then by name.
     """
     unseen = (
-        files.select("filename", filename_to_date("filename").alias("extract_date"))
+        files.select("filename", filename_to_date("filename", *naming).alias("extract_date"))
         .where(F.col("extract_date").isNotNull())
         .join(log, "filename", "left_anti")
     )
     seed_first = [differs("extract_date", F.lit(seed).cast("date")), "filename"]
     last_fid = log.agg(F.coalesce(F.max("fid"), F.lit(0))).scalar()
-    added = number_few(unseen, seed_first, "fid").withColumns(
+    added = number_rows(unseen, seed_first, "fid").withColumns(
         {"fid": last_fid + F.col("fid"), "merge_date": F.lit(now), "is_new": F.lit(True)}
     )
     return log.withColumn("is_new", F.lit(False)).unionByName(added, allowMissingColumns=True)
@@ -56,7 +65,8 @@ def register_extracts(
 def pending_extracts(log: DataFrame) -> DataFrame:
     """The entries that wait to be merged, with their ``queue_no``: the newest name goes first."""
     pending = log.where(F.col("merge_status").isNull())
-    return number_few(pending, ["filename", -F.col("fid")], "queue_no", ascending=False)
+    queued = number_rows(pending, [F.desc("filename"), "fid"], "queue_no")
+    return queued.withColumn("queue_no", F.col("queue_no").cast("int"))
 
 
 def with_queue_numbers(log: DataFrame) -> DataFrame:
@@ -65,9 +75,24 @@ def with_queue_numbers(log: DataFrame) -> DataFrame:
     return done.unionByName(pending_extracts(log), allowMissingColumns=True)
 
 
-def merged_dates(log: DataFrame) -> set[date]:
-    """The snapshots whose entry in the merge ledger has any status at all."""
-    return dates_of_files(log.where(F.col("merge_status").isNotNull()))
+class Progress(NamedTuple):
+    """The snapshots with an entry, those whose entry has any status, and the last turn taken."""
+
+    registered: set[date]
+    merged: set[date]
+    last_turn: int
+
+
+def progress(log: DataFrame, naming: Naming = DEFAULT_NAMING) -> Progress:
+    """How far a merge ledger has come, from one reading of it."""
+    day = filename_to_date("filename", *naming)
+    state = [day.alias("day"), F.col("merge_status").isNotNull(), F.zeroifnull("merge_order")]
+    entries = log.where(day.isNotNull()).select(state).collect()
+    return Progress(
+        {day for day, _, _ in entries},
+        {day for day, is_merged, _ in entries if is_merged},
+        max((turn for _, _, turn in entries), default=0),
+    )
 
 
 def mark_merged(log: DataFrame, merged: DataFrame) -> DataFrame:
@@ -110,8 +135,9 @@ def status_counts(voters: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def arrival_order(files: DataFrame) -> list[date]:
+def arrival_order(files: DataFrame, naming: Naming = DEFAULT_NAMING) -> list[date]:
     """Snapshot dates in the order in which their files arrived; the newer first at equal times."""
-    dated = files.select(filename_to_date("filename").alias("extract_date"), "arrived_at").dropna()
+    day = filename_to_date("filename", *naming).alias("extract_date")
+    dated = files.select(day, "arrived_at").dropna()
     ordered = dated.coalesce(1).sortWithinPartitions("arrived_at", F.desc("extract_date"))
     return [entry.extract_date for entry in ordered.collect()]

@@ -37,6 +37,8 @@ def absent_rows(
     seed = snapshot(snapshots, turns[0]) if seeded else snapshots.limit(0)
     if len(turns) == seeded:
         return seed
+    if len(turns) == 1:
+        return join_on(snapshot(snapshots, turns[0]), master.select(*key), key, "left_anti")
     claims = snapshots.where(day.isin(*turns)).select(*key, snapshot_no(turns).alias("turn"))
     if master is not None:
         claims = claims.unionByName(master.select(*key, F.lit(0).alias("turn")))

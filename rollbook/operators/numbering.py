@@ -22,7 +22,7 @@ _RUN_BITS = 16
 _RANGE_BITS = 24
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
     """Sort a table across the cluster and number its rows from 1. The result stays sorted.
 
     Each row's place in its partition is added to the number of rows in the partitions before.
@@ -71,14 +71,26 @@ def number_within(
     return placed.withColumn(name, F.col("_offset") + F.col(name)).drop("_run", "_offset")
 
 
-def number_few(
-    rows: DataFrame, order: Sequence[Column | str], name: str, ascending: bool = True
+def amount_before(
+    rows: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[str], amount: Column
 ) -> DataFrame:
-    """Number from 1, in one task, a table whose size is bounded, such as a ledger or a top list."""
-    entry = F.struct(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))
-    listed = rows.agg(F.sort_array(F.collect_list(entry), ascending).alias("entries"))
-    placed = listed.select(F.posexplode("entries.row").alias("place", "row"))
-    return placed.select((F.col("place") + 1).alias(name), "row.*")
+    """Add ``before``, the sum of ``amount`` over the earlier rows of the group.
+
+    Rows go by ``bucket`` and then by ``order``. A window spans one bucket, or the bucket totals of
+    a group, so no task gets a whole group.
+    """
+    key = [*group, "_bucket"]
+    rows = rows.withColumns({"_bucket": bucket, "_amount": amount})
+
+    def earlier(partition: Sequence[str], by: Sequence[str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*by)
+        return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    totals = rows.groupBy(*key).agg(F.sum("_amount").alias("_amount"))
+    origins = totals.select(*key, earlier(group, ["_bucket"]).alias("_origin"))
+    placed = rows.withColumn("before", earlier(key, order)).join(origins, key)
+    before = F.zeroifnull("_origin") + F.zeroifnull("before")
+    return placed.withColumn("before", before).drop("_bucket", "_amount", "_origin")
 
 
 def pages(rows: DataFrame, order: Sequence[str], offsets: Sequence[int], size: int) -> DataFrame:
@@ -86,7 +98,7 @@ def pages(rows: DataFrame, order: Sequence[str], offsets: Sequence[int], size: i
 
     Each task keeps only as many rows as the last page needs, and only those are numbered.
     """
-    head = number_few(rows.orderBy(*order).limit(max(offsets) + size), order, "row_no")
-    row_no = F.col("row_no").cast("bigint")
-    on_a_page = [row_no.between(offset + 1, offset + size) for offset in offsets]
-    return head.withColumn("row_no", row_no).where(reduce(or_, on_a_page))
+    head = rows.orderBy(*order).limit(max(offsets) + size).coalesce(1).sortWithinPartitions(*order)
+    numbered = head.select((F.monotonically_increasing_id() + 1).alias("row_no"), "*")
+    on_a_page = [F.col("row_no").between(offset + 1, offset + size) for offset in offsets]
+    return numbered.where(reduce(or_, on_a_page))

@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from rollbook.layouts import VOTER
 from rollbook.operators.keyed import fits_broadcast
 from rollbook.storage.scratch import checkpoint
+from rollbook.storage.store import listed_dates
 
 SIGHTING = ["voter_id", "extract_date"]
 
 
 def snapshot_dates(*tables: DataFrame) -> list[date]:
-    """The dates of the snapshots in some tables, oldest first. There is at most one per day."""
+    """The dates of the snapshots in some tables, oldest first. There is at most one per day.
+
+    Those of imported snapshots are taken from the store's manifest, without a scan.
+    """
+    listed = [listed_dates(table) for table in tables]
+    if None not in listed:
+        return sorted(set().union(*listed))
     dates = reduce(DataFrame.union, [table.select("extract_date") for table in tables])
     return sorted(day for (day,) in dates.distinct().collect())
 
@@ -40,7 +47,8 @@ def next_snapshot(dates: Sequence[date], day: str = "extract_date") -> Column:
 
 def newest_date(rows: DataFrame) -> date | None:
     """The date of the newest snapshot; None for an empty table."""
-    return rows.agg(F.max("extract_date")).first()[0]
+    listed = listed_dates(rows)
+    return max(listed) if listed else rows.agg(F.max("extract_date")).first()[0]
 
 
 def snapshot(rows: DataFrame, day: date | None) -> DataFrame:

@@ -12,9 +12,9 @@ from rollbook.analytics.quality import key_violations
 from rollbook.operators import addresses
 from rollbook.operators.counties import county_voters
 from rollbook.operators.numbering import number_rows
-from rollbook.operators.snapshots import newest_snapshot, snapshot
+from rollbook.operators.snapshots import newest_snapshot, snapshot, snapshot_dates
 from rollbook.plans.report import log, show
-from rollbook.storage.store import Store
+from rollbook.storage.store import Store, part_name_column
 
 DIRECTORY = "address_directory"
 ZIPCODES = "voter_zipcode"
@@ -26,6 +26,8 @@ SHARED_ADDRESS_OFFSET = 5000
 
 STRIPPED_LIST = "address_list_stripped"
 RAW_LIST = "address_list_raw"
+COUNTY_LISTS = "address_lists"
+LIST_CHANGES = "address_list_changes"
 
 
 class AddressReport(NamedTuple):
@@ -64,3 +66,16 @@ def export_address_lists(store: Store, voters: DataFrame, county: str) -> dict[s
             lists[name] = number_rows(entries, addresses.LIST_ORDER)
             change.export_csv(name, lists[name].drop("row_no"))
     return lists
+
+
+def publish_county_lists(store: Store, voters: DataFrame) -> DataFrame:
+    """Export every county's newest address list, and publish and return the log of changes."""
+    dates, located = snapshot_dates(voters), voters.where(F.col("county_code") != "")
+    listed = addresses.address_list(located, strip_zero=False, per=["extract_date", "county_code"])
+    newest = snapshot(listed, max(dates, default=None))
+    newest = newest.withColumn("county", part_name_column("county_code"))
+    in_order = newest.drop("extract_date", "county_code").orderBy("county", *addresses.LIST_ORDER)
+    with store.change() as change:
+        change.export_csv(COUNTY_LISTS, in_order, "county")
+        change.replace(LIST_CHANGES, addresses.list_changes(listed, dates))
+    return store.read(LIST_CHANGES)

@@ -21,7 +21,8 @@ def extract_county(store: Store, voters: DataFrame, history: DataFrame, county:
     """Publish a county's voters and their history, in place of any earlier extract."""
     with store.change() as change:
         change.replace(VOTER.table, counties.county_voters(voters, county))
-        change.replace(HISTORY.table, counties.county_history(history, voters, county))
+        residents = change.written(VOTER.table)
+        change.replace(HISTORY.table, counties.county_history(history, residents, county))
 
 
 def prune_to_county(store: Store, county: str) -> DataFrame:
@@ -30,10 +31,10 @@ def prune_to_county(store: Store, county: str) -> DataFrame:
     Imported snapshots keep their parts, so that further deliveries can be imported beside them.
     """
     voters, history = store.read(VOTER.table), store.read(HISTORY.table)
-    part = "extract_date" if store.mark("purpose") == SNAPSHOTS else None
     with store.change() as change:
-        change.replace(VOTER.table, counties.prune_voters(voters, county), part)
-        change.replace(HISTORY.table, counties.county_history(history, voters, county), part)
+        replace = change.replace_snapshots if store.mark("purpose") == SNAPSHOTS else change.replace
+        replace(VOTER.table, counties.prune_voters(voters, county))
+        replace(HISTORY.table, counties.county_history(history, voters, county))
     return counties.deletion_counts(voters, store.read(VOTER.table), VOTER.table).unionByName(
         counties.deletion_counts(history, store.read(HISTORY.table), HISTORY.table)
     )

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.layouts import LAYOUTS
+from rollbook.operators.keyed import deal_by_split
 from rollbook.operators.snapshots import snapshot_dates
 from rollbook.plans.ingest import SNAPSHOTS
 from rollbook.sources import lines
+from rollbook.storage.scratch import discard, stage
 from rollbook.storage.store import Change, Store
 
 QUARANTINE = "quarantined_lines"
@@ -20,20 +22,42 @@ LINE_COUNTS = "line_counts"
 
 
 def load_lines(change: Change, raw: DataFrame) -> None:
-    """Append lines to the snapshots or the quarantine, and count what became of them."""
+    """Append lines to the snapshots or the quarantine, and count what became of them.
+
+    Lines are read and checked once. In the staged result, each output finds a column of its own.
+    """
     change.claim(SNAPSHOTS)
-    checked = lines.check_lines(lines.tab_separated_files(raw))
+    table, text = F.col("table_name"), F.when(lines.is_accepted(), F.col("text"))
+    sorted_out = stage(
+        lines.check_lines(lines.tab_separated_files(raw))
+        .withColumns({layout.table: F.when(table == layout.table, text) for layout in LAYOUTS})
+        .withColumn("raw_line", F.when(lines.is_rejected(), F.col("raw_line")))
+        .withColumn("skipped", lines.is_empty())
+        .drop("text")
+    )
     for layout in LAYOUTS:
-        of_table = checked.where(F.col("table_name") == layout.table)
-        rows = lines.split_fields(of_table, layout, [lines.delivery_stamp(), "filename"])
-        change.append(layout.table, rows, part="extract_date")
-    change.append(QUARANTINE, lines.rejected_lines(checked), part="delivery_date")
-    counts = checked.groupBy(*lines.FILE_KEY, "table_name").agg(
-        F.count_if(lines.is_accepted()).alias("loaded"),
+        accepted = sorted_out.withColumnRenamed(layout.table, "text").dropna(subset="text")
+        accepted = deal_by_split(accepted, *lines.FILE_KEY)
+        rows = lines.split_fields(accepted, layout, [lines.delivery_stamp(), "filename"])
+        change.append_snapshots(layout.table, rows)
+    change.append(QUARANTINE, lines.rejected_lines(sorted_out), part="delivery_date")
+    counts = sorted_out.groupBy(*lines.FILE_KEY, "table_name").agg(
+        F.count_if(~F.col("skipped") & ~lines.is_rejected()).alias("loaded"),
         F.count_if(lines.is_rejected()).alias("rejected"),
-        F.count_if(lines.is_empty()).alias("skipped"),
+        F.count_if("skipped").alias("skipped"),
     )
     change.append(LINE_COUNTS, counts, part="delivery_date")
+    change.wait()
+    discard(sorted_out)
+
+
+def quarantine_lines(store: Store, table: str, read: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Replace the rejects of the deliveries that were ``read``, and return them. Others stay."""
+    dates = snapshot_dates(read.select(lines.delivery_stamp()))
+    with store.change() as change:
+        change.drop_parts(table, dates)
+        change.append(table, rejects, part="delivery_date")
+    return store.read(table, parts=dates)
 
 
 def import_lines(store: Store, raw: DataFrame) -> list[date]:

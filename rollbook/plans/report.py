@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Row
 
 log = logging.getLogger("rollbook")
 
+# Over a century of daily snapshots, and so more than any ledger or count by snapshot has.
+SHOWN_ROWS = 50_000
+
 
 def show(title: str, rows: DataFrame) -> list[Row]:
-    """Log and return a table of known small size, such as a ledger or a page of a report."""
-    found = rows.collect()
+    """Log and return a ledger, a page of a report, or the top of a longer table."""
+    found = rows.take(SHOWN_ROWS)
     lines = ["\t".join(rows.columns), *("\t".join(map(str, row)) for row in found)]
     log.info("%s\n%s", title, "\n".join(lines))
     return found

@@ -13,15 +13,16 @@ from rollbook.storage import files
 from rollbook.storage.store import Store
 
 _VOTER_FIELDS = ", ".join(f"{name} string" for name in VOTER.names)
+_ARCHIVES = (
+    "archive_id bigint, delivery string, archive_name string, received_at timestamp, content binary"
+)
 
 SCHEMAS = {
     "voter": VOTER.schema,
     "voter_history": HISTORY.schema,
     "legacy_voter": f"extract_file string, {_VOTER_FIELDS}, extract_date string",
-    "delivery_archives": (
-        "archive_id bigint, delivery string, archive_name string, received_at timestamp, "
-        "content binary"
-    ),
+    "delivery_archives": _ARCHIVES,
+    "corrected_archives": _ARCHIVES,
     "extract_lines": "line_id bigint, delivery_date date, filename string, raw_line binary",
     "listing_pages": (
         "page_id bigint, site string, delivery string, folder string, fetched_at timestamp, "
@@ -43,12 +44,6 @@ SCHEMAS = {
 STREAM_BATCH_BYTES = 1 << 40
 
 
-def table_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
-    """The Parquet files or folders that hold a table."""
-    store = Store(spark, data_dir)
-    return store.folders(table) if store.has(table) else [f"{store.root}/{table}.parquet"]
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder. Nothing is inferred, so no file is opened yet."""
     store = Store(spark, data_dir)
@@ -59,7 +54,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def find_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame | None:
     """A table that a data folder need not have; None if it does not."""
-    present = any(files.exists(spark, path) for path in table_paths(spark, data_dir, table))
+    store = Store(spark, data_dir)
+    present = store.has(table) or files.exists(spark, f"{store.root}/{table}.parquet")
     return read_table(spark, data_dir, table) if present else None
 
 
@@ -86,4 +82,4 @@ def adopt_tables(store: Store, data_dir: str, *tables: str) -> None:
     with store.change() as change:
         for table in missing:
             schema = read_table(store.spark, data_dir, table).schema
-            change.link(table, table_paths(store.spark, data_dir, table), schema)
+            change.link(table, Store(store.spark, data_dir), schema)

@@ -18,10 +18,11 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +47,7 @@ _BZIP2_DAMAGE = "Invalid data stream"
 class Block(NamedTuple):
     """Whole lines of a member, without the last LF.
 
-    An empty member has no ``text``; an unreadable archive has no ``member`` either.
+    An empty member has no ``text``; the mark of a damaged archive has no ``member`` either.
     """
 
     member: str | None
@@ -63,40 +64,26 @@ def _members(file: BinaryIO, share: slice) -> Iterator[tuple[str, BinaryIO]]:
             yield info.filename, stream
 
 
-def _is_sound(file: BinaryIO, share: slice) -> bool:
-    """Read the members to their ends, where their checksums are compared."""
-    try:
-        for _, stream in _members(file, share):
-            while stream.read(BLOCK_BYTES):
-                pass
-    except _DAMAGE:
-        return False
-    except OSError as error:
-        if str(error) == _BZIP2_DAMAGE:
-            return False
-        raise
-    return True
-
-
 def archive_blocks(
     file: BinaryIO, block_bytes: int = BLOCK_BYTES, share: slice = slice(None)
 ) -> Iterator[Block]:
-    """Stream the ``.txt`` members of a ZIP. If any of them is damaged, give none of their lines.
+    """Stream the ``.txt`` members of a ZIP in one pass, and end with a mark at any damage.
 
-    An archive is divided into shares only after it has proved sound, so a share needs no check.
+    A checksum is known only at the end of its member, so a mark voids the blocks before it.
     """
-    is_whole = share.step in (None, 1)
-    if is_whole and not _is_sound(file, share):
+    try:
+        for name, stream in _members(file, share):
+            line_no = 1
+            while text := stream.read(block_bytes):
+                text = (text + stream.readline()).removesuffix(b"\n")
+                yield Block(name, line_no, text)
+                line_no += text.count(b"\n") + 1
+            if line_no == 1:
+                yield Block(name, None, None)
+    except (*_DAMAGE, OSError) as error:
+        if not isinstance(error, _DAMAGE) and str(error) != _BZIP2_DAMAGE:
+            raise
         yield Block(None, None, None)
-        return
-    for name, stream in _members(file, share):
-        line_no = 1
-        while text := stream.read(block_bytes):
-            text = (text + stream.readline()).removesuffix(b"\n")
-            yield Block(name, line_no, text)
-            line_no += text.count(b"\n") + 1
-        if line_no == 1:
-            yield Block(name, None, None)
 
 
 def locate(uri: str) -> tuple[FileSystem, str]:
@@ -116,10 +103,25 @@ def _opened(batch: pa.RecordBatch) -> Iterator[tuple[BinaryIO, slice]]:
             yield file, slice(share, None, shares)
 
 
-def damaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the input rows whose share of their archive cannot be read."""
-    for batch in batches:
-        yield batch.filter(pa.array([not _is_sound(*each) for each in _opened(batch)], pa.bool_()))
+def list_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of a ``delivery`` and the ``uri`` of its folder into one row per file there."""
+    for folder in (row for batch in batches for row in batch.to_pylist()):
+        system, path = locate(folder["uri"])
+        if system.get_file_info(path).type != FileType.Directory:
+            continue
+        found = [
+            {
+                "delivery": folder["delivery"],
+                "archive_name": entry.base_name,
+                "received_at": entry.mtime,
+                "size_bytes": entry.size,
+                "uri": f"{folder['uri']}/{quote(entry.base_name)}",
+            }
+            for entry in system.get_file_info(FileSelector(path))
+            if entry.is_file
+        ]
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
 
 
 def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

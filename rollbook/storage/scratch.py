@@ -18,7 +18,7 @@ from rollbook.storage import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Rows of whole files or packed arrays can take megabytes, so row groups are closed by their bytes.
-_BULK_OPTIONS = {
+BULK_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
     "parquet.enable.dictionary": False,
@@ -79,7 +79,7 @@ def stage(rows: DataFrame, **options: object) -> DataFrame:
 
 def stage_bulk(rows: DataFrame) -> DataFrame:
     """Stage a table of large rows, and give back the shuffle space that it took to make."""
-    staged = stage(rows, **_BULK_OPTIONS)
+    staged = stage(rows, **BULK_OPTIONS)
     release_shuffles(rows.sparkSession)
     return staged
 

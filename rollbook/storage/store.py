@@ -5,6 +5,8 @@ writes each result to a new subfolder and then publishes one small, numbered man
 which subfolders make up each table. A run that stops early has published nothing. Appending, or
 replacing one snapshot among many, writes only the new rows.
 
+CSV exports are for tools that read no manifest, so the current one always lies at ``exports/NAME``.
+
 Nothing is ever deleted here; ``Store.unused_folders`` lists what can be cleared away. A store
 takes one writer at a time.
 """
@@ -20,20 +22,25 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import date
+from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.frames import small_frame
 from rollbook.functions.text import as_column
-from rollbook.storage import files, scratch
+from rollbook.storage import files, partitions, scratch
 
 log = logging.getLogger("rollbook")
 
 MANIFESTS = "_published"
+EXPORTS = "exports"
+EARLIER_EXPORTS = "_earlier_exports"
 CONCURRENT_WRITES = 6
 
 # Spark's defaults would trim values and escape quotes with a backslash.
@@ -46,6 +53,13 @@ CSV_OPTIONS = {
 
 _PLAIN_PART = "[A-Z0-9_-]{1,40}"
 
+_listed_dates: WeakKeyDictionary[DataFrame, set[date]] = WeakKeyDictionary()
+
+
+def listed_dates(rows: DataFrame) -> set[date] | None:
+    """The dates that the manifest gives for snapshots just as ``Store.read`` returned them."""
+    return _listed_dates.get(rows)
+
 
 def part_name(value: object) -> str:
     """The folder name for a part. Dates and codes stand as they are; other text is hashed."""
@@ -53,7 +67,8 @@ def part_name(value: object) -> str:
     return text if re.fullmatch(_PLAIN_PART, text) else hashlib.sha256(text.encode()).hexdigest()
 
 
-def _part_name_column(value: Column | str) -> Column:
+def part_name_column(value: Column | str) -> Column:
+    """``part_name`` of each value of a column."""
     text = F.coalesce(as_column(value).cast("string"), F.lit(""))
     return F.when(text.rlike(rf"\A{_PLAIN_PART}\z"), text).otherwise(F.sha2(text, 256))
 
@@ -104,10 +119,13 @@ class Store:
         """A table, or None if it has not been created yet."""
         return self.read(table) if self.has(table) else None
 
-    def parts(self, table: str) -> set[str]:
-        """The names of a table's parts."""
-        pieces = self._manifest()["tables"].get(table, {}).get("pieces", [])
-        return {piece["part"] for piece in pieces} - {None}
+    def parts(self, table: str) -> dict[str, list[str]]:
+        """The names of a table's parts, each with its folders. Rewriting a part changes those."""
+        found: dict[str, list[str]] = {}
+        for piece in self._manifest()["tables"].get(table, {}).get("pieces", []):
+            if piece["part"] is not None:
+                found.setdefault(piece["part"], []).append(piece["path"])
+        return found
 
     def folders(self, table: str) -> list[str]:
         """Where the files of a table, an export or a model lie at present."""
@@ -124,7 +142,7 @@ class Store:
         in_use = {"/".join(piece["path"].split("/")[:2]) for piece in pieces}
         return [
             f"{self.root}/{table}/{name}"
-            for table in sorted(tables)
+            for table in (*sorted(tables), EARLIER_EXPORTS)
             for name in files.list_names(self.spark, f"{self.root}/{table}")
             if f"{table}/{name}" not in in_use
         ]
@@ -141,6 +159,8 @@ class Store:
         path = self._manifest_path(manifest["version"])
         files.create_text(self.spark, path, json.dumps(manifest, indent=1))
         self._latest = manifest
+        for name, folder in change.exports.items():
+            self._put_in_place(name, folder)
         log.info("published %s", ", ".join(change.new_folders) or self.root)
 
     def publish(self, table: str, rows: DataFrame, part: Column | str | None = None) -> DataFrame:
@@ -149,6 +169,14 @@ class Store:
             change.replace(table, rows, part)
         return self.read(table)
 
+    def _put_in_place(self, name: str, folder: str) -> None:
+        """Give a new export its fixed path. The one before is kept, away from the current ones."""
+        current = f"{self.root}/{EXPORTS}/{name}"
+        if files.exists(self.spark, current):
+            kept = f"{self.root}/{EARLIER_EXPORTS}/{name}-before-{self._latest['version']}"
+            files.move(self.spark, current, kept)
+        files.move(self.spark, folder, current)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/{MANIFESTS}/{version:010d}.json"
 
@@ -167,7 +195,17 @@ class Store:
     def _scan(self, pieces: list[dict], schema: StructType | str) -> DataFrame:
         if not pieces:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(self._locate, pieces))
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        plain = [self._locate(piece) for piece in pieces if not piece.get("snapshot")]
+        scans = [self.spark.read.schema(schema).parquet(*plain)] if plain else []
+        by_table: dict[str, list[str]] = {}
+        for folder in (self._locate(piece) for piece in pieces if piece.get("snapshot")):
+            by_table.setdefault(folder.rsplit("/", 2)[0], []).append(folder)
+        scans += [partitions.read_snapshots(self.spark, *each, schema) for each in by_table.items()]
+        rows = reduce(DataFrame.union, scans)
+        if not plain:
+            _listed_dates[rows] = {date.fromisoformat(piece["part"]) for piece in pieces}
+        return rows
 
 
 class Change:
@@ -179,20 +217,27 @@ class Change:
         self._pool = pool
         self._writes: list[tuple[str, Future]] = []
         self.new_folders: list[str] = []
+        self.exports: dict[str, str] = {}
 
     def append(self, table: str, rows: DataFrame, part: Column | str | None = None) -> None:
         """Add rows, creating the table, or any of their columns, if absent.
 
         The rows of each value of ``part`` get a folder that can be read or dropped alone.
         """
-        entry = self._entry(table)
-        known = StructType.fromDDL(entry["schema"]) if entry["pieces"] else []
-        fields = {field.name: field for field in (*known, *rows.schema.toNullable())}
-        entry["schema"] = StructType(list(fields.values())).toDDL()
-        writer = rows.write
-        if part is not None:
-            writer = rows.withColumn("part", _part_name_column(part)).write.partitionBy("part")
-        self._start(table, writer.options(**files.PARQUET_OPTIONS).parquet, part is not None)
+        if part is None:
+            self._write(table, rows, rows.write)
+        else:
+            named = rows.withColumn("part", part_name_column(part))
+            self._write(table, rows, named.write.partitionBy("part"), "part")
+
+    def append_snapshots(self, table: str, rows: DataFrame) -> None:
+        """Add rows with one part per date, laid out so that filters skip dates and counties."""
+        self._write(table, rows, partitions.snapshot_writer(rows), partitions.DATE)
+
+    def replace_snapshots(self, table: str, rows: DataFrame) -> None:
+        """Drop a table and recreate it as ``append_snapshots`` would."""
+        self._entry(table)["pieces"] = []
+        self.append_snapshots(table, rows)
 
     def replace(self, table: str, rows: DataFrame, part: Column | str | None = None) -> None:
         """Drop and recreate a table. The new rows may be computed from the old ones."""
@@ -205,10 +250,14 @@ class Change:
         dropped = _part_names(table, entry["pieces"], parts)
         entry["pieces"] = [piece for piece in entry["pieces"] if piece["part"] not in dropped]
 
-    def link(self, table: str, paths: Collection[str], schema: StructType) -> None:
-        """Start a table as a copy of existing Parquet files, without writing them again."""
-        located = [files.absolute(self._store.spark, path) for path in paths]
-        pieces = [{"path": path, "part": None, "linked": True} for path in located]
+    def link(self, table: str, source: Store, schema: StructType) -> None:
+        """Start a table as a copy of that in another store or data folder, without writing it."""
+        entry = source._manifest()["tables"].get(table)
+        originals = entry["pieces"] if entry else [{"path": f"{table}.parquet", "part": None}]
+        pieces = [
+            {**piece, "path": files.absolute(source.spark, source._locate(piece)), "linked": True}
+            for piece in originals
+        ]
         self._entry(table).update(schema=schema.toDDL(), pieces=pieces)
 
     def save(self, name: str, write: Callable[[str], None]) -> None:
@@ -216,9 +265,19 @@ class Change:
         self._entry(name)["pieces"] = []
         self._start(name, write)
 
-    def export_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace a CSV export. Its files, taken by name, keep the order of sorted ``rows``."""
-        self.save(name, rows.write.options(**CSV_OPTIONS).csv)
+    def export_csv(self, name: str, rows: DataFrame, *folders: str) -> None:
+        """Replace the CSV at ``exports/NAME``, with a subfolder per value of any ``folders``.
+
+        Its files, taken by name, keep the order of sorted ``rows``.
+        """
+        folder = self.exports[name] = f"{self._store.root}/{self._new_path(name)}"
+
+        def run() -> list[dict]:
+            rows.write.options(**CSV_OPTIONS).partitionBy(*folders).csv(folder)
+            return [{"path": f"{EXPORTS}/{name}", "part": None}]
+
+        self._entry(name)["pieces"] = []
+        self._submit(name, run)
 
     def claim(self, purpose: str) -> None:
         """Refuse a store that serves another purpose, as a master must not replace snapshots."""
@@ -244,17 +303,37 @@ class Change:
     def _entry(self, table: str) -> dict:
         return self._manifest["tables"].setdefault(table, {"schema": None, "pieces": []})
 
-    def _start(self, table: str, write: Callable[[str], None], in_parts: bool = False) -> None:
-        spark = self._store.spark
-        path = f"{table}/v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
+    def _write(self, table: str, rows: DataFrame, writer: DataFrameWriter, by: str = "") -> None:
+        entry = self._entry(table)
+        known = StructType.fromDDL(entry["schema"]) if entry["pieces"] else []
+        fields = {field.name: field for field in (*known, *rows.schema.toNullable())}
+        entry["schema"] = StructType(list(fields.values())).toDDL()
+        self._start(table, writer.options(**files.PARQUET_OPTIONS).parquet, by)
+
+    def _new_path(self, table: str, prefix: str = "") -> str:
+        path = f"{table}/{prefix}v{self._manifest['version']}-{uuid.uuid4().hex[:12]}"
+        self.new_folders.append(f"{self._store.root}/{path}")
+        return path
+
+    def _start(self, table: str, write: Callable[[str], None], by: str = "") -> None:
+        """Fill a new folder. If it is partitioned ``by`` a column, each value becomes a part."""
+        is_snapshot = by == partitions.DATE
+        # Spark reads partitions of several writes together only if all folders are name=value.
+        path = self._new_path(table, "write=" if is_snapshot else "")
         folder = f"{self._store.root}/{path}"
-        self.new_folders.append(folder)
 
         def run() -> list[dict]:
             write(folder)
-            if not in_parts:
+            if not by:
                 return [{"path": path, "part": None}]
-            names = [name for name in files.list_names(spark, folder) if name.startswith("part=")]
-            return [{"path": f"{path}/{n}", "part": n.removeprefix("part=")} for n in names]
+            return [
+                {"path": f"{path}/{name}", "part": name[len(by) + 1 :], "snapshot": is_snapshot}
+                for name in files.list_names(self._store.spark, folder)
+                if name.startswith(f"{by}=")
+            ]
+
+        self._submit(table, run)
 
-        self._writes.append((table, self._pool.submit(inheritable_thread_target(spark)(run))))
+    def _submit(self, table: str, run: Callable[[], list[dict]]) -> None:
+        in_session = inheritable_thread_target(self._store.spark)(run)
+        self._writes.append((table, self._pool.submit(in_session)))

@@ -14,7 +14,7 @@ from rollbook.layouts import VOTER
 from rollbook.plans import ingest
 from rollbook.plans.county_files import load_lines
 from rollbook.plans.ingest import DELIVERIES, DELIVERY_SCHEMA, QUARANTINE, Delivery
-from rollbook.sources.archives import DETAIL_KIND, REGISTRATION_KIND, archive_kind
+from rollbook.sources.archives import DETAIL_KIND, REGISTRATION_KIND, is_named, read_archive_folder
 from rollbook.storage.store import Change, Store
 
 
@@ -35,22 +35,30 @@ def load_arrived_archives(store: Store, change: Change, archives: DataFrame) ->
         arrived.append(known[found.delivery])
     if upgraded:
         _withdraw_detail_archives(store, change, upgraded)
-    ingest.load_archives(change, archives, arrived)
     dates = {each.extract_date for each in arrived}
     touched = [each for each in known.values() if each.extract_date in dates]
     ingest.record_deliveries(change, store.spark, touched)
+    ingest.load_archives(change, archives, arrived)
 
 
 def _withdraw_detail_archives(store: Store, change: Change, upgraded: Sequence[Delivery]) -> None:
     dates = {each.extract_date for each in upgraded}
     of_delivery = F.col("delivery").isin([each.delivery for each in upgraded])
-    withdrawn = {
-        VOTER.table: of_delivery,
-        QUARANTINE: of_delivery & (archive_kind() == DETAIL_KIND),
-    }
-    for table, is_withdrawn in withdrawn.items():
-        change.drop_parts(table, dates)
-        change.append(table, store.read(table, parts=dates).where(~is_withdrawn), "extract_date")
+    of_details = of_delivery & (F.col("table_name") == VOTER.table) & ~is_named(REGISTRATION_KIND)
+    voters, rejects = (store.read(table, parts=dates) for table in (VOTER.table, QUARANTINE))
+    change.drop_parts(VOTER.table, dates)
+    change.append_snapshots(VOTER.table, voters.where(~of_delivery))
+    change.drop_parts(QUARANTINE, dates)
+    change.append(QUARANTINE, rejects.where(~of_details), "extract_date")
+
+
+def load_landed_archives(store: Store, change: Change, archives: DataFrame, landing: str) -> None:
+    """Load a batch from a landing folder. An empty file starts a batch but has no row in it."""
+    empty = read_archive_folder(store.spark, landing).where(F.col("size_bytes") == 0)
+    reported = store.read(QUARANTINE, "archive_id bigint, reason string")
+    reported = reported.where(F.col("reason") == ingest.UNREADABLE)
+    unreported = empty.join(reported, "archive_id", "left_anti")
+    load_arrived_archives(store, change, archives.unionByName(unreported))
 
 
 def load_arrived_lines(store: Store, change: Change, arrived: DataFrame) -> None:

@@ -17,6 +17,20 @@ from rollbook.storage.store import Change, Store
 Update = Callable[[Store, Change, DataFrame], None]
 
 
+def reading_once(update: Update) -> Update:
+    """Keep the batch at hand for an update that uses it several times."""
+
+    def cached(store: Store, change: Change, rows: DataFrame) -> None:
+        rows.persist().count()
+        try:
+            update(store, change, rows)
+            change.wait()
+        finally:
+            rows.unpersist()
+
+    return cached
+
+
 def apply_batch(store: Store, name: str, update: Update, rows: DataFrame, batch_id: int) -> None:
     """Publish a batch's effect together with its number; skip a batch that is played again."""
     query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

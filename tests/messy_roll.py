@@ -154,6 +154,7 @@ def write_messy_roll(folder: Path, seed: int) -> str:
             for row in voters[:100]
         ],
         delivery_archives=_archives(rng),
+        corrected_archives=[],
         extract_lines=[
             (line_id, rng.choice(DATES[:2]), rng.choice(filenames), rng.choice(LINES))
             for line_id in {rng.randrange(-(2**bits), 2**bits) for bits in [6, 17, 41, 62] * 100}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections import Counter
 from collections.abc import Iterable
@@ -111,3 +112,15 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution had its say."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def counted_jobs(spark):
+    """Give a list that afterwards holds the ids of the Spark jobs run inside the block."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -76,3 +76,22 @@ def test_code_files_are_read_from_a_folder(spark, tmp_path):
     assert bag(rows.drop("file_id")) == bag(
         [("a.txt", 1, "ALA", "Alachua"), ("a.txt", 2, "BAK", "Baker"), ("b.txt", 1, "X", "")]
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "ending", "quarantine"),
+    [
+        (county_files.read_voter_files, "_1.txt", "quarantined_voter_lines"),
+        (county_files.read_history_files, "_H_1.txt", "quarantined_voter_history_lines"),
+        (county_files.read_fixed_width, "_1.dat", "quarantined_fixed_width_lines"),
+        (county_files.quarantine_bad_lines, "_1.txt", "quarantine_report"),
+    ],
+)
+def test_rejects_of_every_delivery_stay_once(spark, store, tmp_path, job, ending, quarantine):
+    (tmp_path / "in").mkdir()
+    for county in ("MAN", "ALA"):
+        (tmp_path / "in" / f"{county}{ending}").write_bytes(b"\xff")
+    for day in (JAN, FEB, JAN):
+        job(spark, "", folder=str(tmp_path / "in"), delivery_date=day, out=store.root)
+    assert bag(store.read(quarantine), "delivery_date") == bag(zip([JAN, FEB] * 2))
+    assert len(bag(store.read(quarantine), "delivery_date", "line_id")) == 4

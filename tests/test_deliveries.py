@@ -17,12 +17,23 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollbook.jobs import deliveries, extracts, masters, streams
+from rollbook.operators.snapshots import newest_snapshot, snapshot_dates
 from rollbook.plans import ingest
 from rollbook.sources import archives as zips
-from rollbook.sources import codes
+from rollbook.sources import codes, unzip
+from rollbook.sources.tables import read_table
 from rollbook.sources.unzip import archive_blocks
 from tests.messy_roll import write_messy_roll
-from tests.support import NOON, bag, data_folder, zipped
+from tests.support import (
+    NOON,
+    bag,
+    counted_jobs,
+    data_folder,
+    final_plan,
+    settings,
+    stopped,
+    zipped,
+)
 
 OCT, NOV = date(2020, 10, 14), date(2020, 11, 3)
 WIDTHS = {"voter": 38, "voter_history": 5}
@@ -72,9 +83,10 @@ def loaded_lines(data_dir):
         if archive["content"] and date_of(archive["delivery"]):
             by_label[archive["delivery"]].append(archive)
     for label, archives in by_label.items():
-        kinds = defaultdict(list)
-        for archive in archives:
-            kinds[kind_of(archive)].append(archive)
+        kinds = {
+            word: [each for each in archives if fnmatchcase(each["archive_name"], f"*{word}*.zip")]
+            for word in ("History", "Registration", "Detail")
+        }
         chosen = {
             "voter": kinds["Registration"] or kinds["Detail"],
             "voter_history": kinds["History"],
@@ -258,19 +270,22 @@ def test_large_archive_files_are_divided_among_tasks_unless_damaged(spark, tmp_p
     (tmp_path / "Oct_14_2020").mkdir()
     for name, content in contents.items():
         (tmp_path / "Oct_14_2020" / name).write_bytes(content)
-    found = zips.archive_lines(zips.read_archive_folder(spark, str(tmp_path)), ["archive_name"])
-    assert bag(found, "archive_name", "raw_line") == bag(
-        [*(("sound", b"MAN\t%d" % n) for n in range(20)), ("altered", None), ("headless", None)]
+    listed = zips.read_archive_folder(spark, str(tmp_path))
+    blocks, damaged = zips.sound_blocks(zips.inflate_archives(listed, ["archive_name"]))
+    assert bag(zips.block_lines(blocks), "archive_name", "raw_line") == bag(
+        ("sound", b"MAN\t%d" % n) for n in range(20)
     )
-    assert len(bag(found.dropna().select(F.spark_partition_id()))) > 2
+    assert bag(damaged, "archive_name") == bag([("altered",), ("headless",)])
+    assert len(bag(blocks.select(F.spark_partition_id()))) > 2
 
 
 @given(st.integers(0, 400), st.binary(min_size=1, max_size=4))
-def test_any_damage_gives_true_lines_or_none(place, noise):
+def test_any_damage_is_marked_or_leaves_true_lines(place, noise):
     sound = zipped({"a.txt": b"one\n" * 50, "b.txt": b"two\n" * 50})
     content = sound[:place] + noise + sound[place + len(noise) :]
     texts = [block.text for block in archive_blocks(io.BytesIO(content))]
-    assert texts == [None] or set(texts) <= {b"\n".join([word] * 50) for word in (b"one", b"two")}
+    true_texts = {b"\n".join([word] * 50) for word in (b"one", b"two")}
+    assert texts[-1:] == [None] or set(texts) <= true_texts
 
 
 @pytest.mark.parametrize("method", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
@@ -291,3 +306,88 @@ def test_blocks_hold_whole_numbered_lines(content, block_bytes):
     assert numbered == list(
         enumerate((line.removesuffix(b"\n") for line in io.BytesIO(content)), 1)
     )
+
+
+def test_an_archive_with_both_names_feeds_both_tables_and_displaces_detail(spark, tmp_path):
+    folder = delivered(
+        tmp_path,
+        ("Oct_14_2020", "Detail.zip", zipped({"a.txt": b"ALA\t2"})),
+        ("Oct_14_2020", "Registration_History.zip", zipped({"a.txt": b"MAN\t1"})),
+    )
+    counts = bag(("Oct_14_2020", OCT, name, "MAN", 1, 1) for name in WIDTHS)
+    assert bag(deliveries.import_delivery_voters(spark, folder), "voter_id") == bag([("1",)])
+    assert bag(deliveries.backfill_missing_deliveries(spark, folder)) == counts
+    assert bag(deliveries.archives_to_master(spark, folder)) == bag([("1", OCT, "MAN", 1, 1)])
+    assert bag(deliveries.select_archives(spark, folder), "kind", "selected") == bag(
+        [("detail", True), ("history", True)]
+    )
+
+
+def test_a_later_delivery_refreshes_both_masters_also_after_a_stop(spark, store, tmp_path):
+    october = [
+        ("Oct_14_2020", "Detail.zip", zipped({"a.txt": b"MAN\t1\nMAN\t2"})),
+        ("Oct_14_2020", "History.zip", zipped({"a.txt": b"MAN\t1\te1\t\tA\nMAN\t1\te0"})),
+    ]
+    november = [
+        ("Nov_3_2020", "Detail.zip", zipped({"a.txt": b"LEE\t1"})),
+        ("Nov_3_2020", "History.zip", zipped({"a.txt": b"MAN\t1\te1\t\tY"})),
+    ]
+    deliveries.archives_to_master(spark, delivered(tmp_path / "a", *october), out=store.root)
+    both = delivered(tmp_path / "b", *october, *november)
+    for after_publishing in (True, False):
+        with stopped(after_publishing):
+            deliveries.archives_to_master(spark, both, out=store.root)
+    assert bag(deliveries.archives_to_master(spark, both, out=store.root)) == bag(
+        [("1", NOV, "LEE", 1, 2), ("2", OCT, "MAN", 1, 0)]
+    )
+    history = store.subfolder("master").read("voter_history")
+    assert bag(history, "election_date", "history_code") == bag([("e0", ""), ("e1", "Y")])
+
+
+def test_an_import_inflates_each_archive_once(spark, tmp_path, monkeypatch):
+    opened, inflate = spark.sparkContext.accumulator(0), unzip.inflate
+
+    def counting(batches):
+        for batch in batches:
+            opened.add(batch.num_rows)
+            yield from inflate([batch])
+
+    monkeypatch.setattr(unzip, "inflate", counting)
+    content = zipped({"a.txt": b"MAN\t1\n\xff"})
+    names = ("Registration.zip", "History.zip", "Registration_History.zip")
+    folder = delivered(tmp_path, *(("Oct_14_2020", name, content) for name in names))
+    assert deliveries.import_delivery_voters(spark, folder).count() == 2
+    assert opened.value == 3
+
+
+def test_a_history_import_leaves_the_voters_and_their_rejects_alone(spark, store, tmp_path):
+    content = zipped({"a.txt": b"MAN\t1\n\xff"})
+    folder = delivered(tmp_path / "in", ("Oct_14_2020", "Detail_History.zip", content))
+    deliveries.import_delivery_history(spark, folder, out=store.root)
+    assert not store.has("voter") and ingest.stored_dates(store) == set()
+    deliveries.import_delivery_voters(spark, folder, out=store.root)
+    deliveries.import_delivery_history(spark, folder, out=store.root)
+    assert bag(store.read(ingest.QUARANTINE), "table_name") == bag(zip(WIDTHS))
+
+
+def test_imported_snapshots_are_pruned_by_date_and_county(spark, store, tmp_path):
+    counties = ["MAN", "ALA", "", "man", "a/b=c", "X" * 400]
+    content = zipped({"a.txt": "".join(f"{county}\t1\n" for county in counties).encode()})
+    labels = ("Oct_14_2020", "Nov_3_2020")
+    folder = delivered(tmp_path / "in", *((label, "Detail.zip", content) for label in labels))
+    for label in labels:
+        deliveries.import_delivery_voters(spark, folder, delivery=label, out=store.root)
+    voters = read_table(spark, store.root, "voter")
+    with counted_jobs(spark) as jobs:
+        assert snapshot_dates(voters) == [OCT, NOV]
+        newest = newest_snapshot(voters)
+    assert jobs == []
+    assert bag(newest, "county_code") == bag(zip(counties))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(newest.where(F.col("county_code") == "MAN"))
+    filters = re.search(r"PartitionFilters: (.*?)PushedFilters", plan)[1]
+    assert "= 2020-11-03" in filters and "= MAN" in filters
+    pruned = store.subfolder("pruned")
+    extracts.prune_to_county(spark, store.root, out=pruned.root)
+    kept = bag(pruned.read("voter"), "county_code", "extract_date")
+    assert kept == bag([("MAN", OCT), ("MAN", NOV)])

@@ -12,7 +12,7 @@ from rollbook.analytics.electorate import county_audit_sample
 from rollbook.jobs import changes, electorate
 from rollbook.sources.tables import read_table
 from tests.messy_roll import write_messy_roll
-from tests.support import FEB, JAN, MAR, bag, data_folder, duck, voter
+from tests.support import FEB, JAN, MAR, bag, data_folder, duck, table, voter
 
 PRESENT = """(SELECT DISTINCT ON (voter_id) * FROM voter
     WHERE extract_date = (SELECT max(extract_date) FROM voter) ORDER BY ALL NULLS FIRST)"""
@@ -129,7 +129,7 @@ def test_the_sample_is_fair_and_repeatable(spark, data_dir):
     assert np.mean(drawn) == pytest.approx(0.5, abs=1 / len(drawn) ** 0.5)
 
 
-def test_raking_equals_raking_voter_by_voter(spark, messy_dir, either_size):
+def test_raking_equals_raking_voter_by_voter(spark, messy_dir):
     roll = duck(messy_dir).sql(
         f"""SELECT voter_id, county_code, party_affiliation, gender,
             day_phone_number IN ('5550100', '5550101') AND is_suppressed IS DISTINCT FROM 'Y'
@@ -137,16 +137,16 @@ def test_raking_equals_raking_voter_by_voter(spark, messy_dir, either_size):
     )
     roll = roll.fetchall()
     weights = {row[:4]: 1.0 for row in roll if row[4]}
-    for margin in [1, 2, 3] * 3:
+    for margin in [1, 2, 3] * 20:
         target, current = Counter(row[margin] for row in roll), Counter()
         for row, weight in weights.items():
             current[row[margin]] += weight
         weights = {r: w * target[r[margin]] / current[r[margin]] for r, w in weights.items()}
-    found = electorate.phone_survey_weights(spark, messy_dir, passes=3).collect()
+    found = electorate.phone_survey_weights(spark, messy_dir).collect()
     assert {row[:4]: row.weight for row in found} == pytest.approx(weights)
 
 
-def test_migration_rank_equals_the_solved_walk(spark, tmp_path, either_size):
+def test_migration_rank_equals_the_solved_walk(spark, tmp_path):
     paths = [
         ["00501", "34205", "00501"], ["00501", "34205", "99999"], ["12345", "34205"], ["77777"]
     ]
@@ -166,3 +166,13 @@ def test_migration_rank_equals_the_solved_walk(spark, tmp_path, either_size):
     )
     assert [row[:3] for row in found] == list(zip(zips, flows.sum(axis=1), flows.sum(axis=0)))
     assert [row.score for row in found] == pytest.approx(scores, rel=1e-3)
+
+
+def test_a_snapshot_that_was_imported_again_is_sketched_again(spark, store):
+    roll, out = store.subfolder("roll"), store.subfolder("sketches").root
+    for rows in ([voter("1"), voter("2", FEB)], [voter("2")]):
+        with roll.change() as change:
+            change.drop_parts("voter", [JAN])
+            change.append_snapshots("voter", table(spark, "voter", rows))
+        found = electorate.approx_distinct_voters(spark, roll.root, out=out)
+    assert bag(found.where("statewide"), "row_count", "voters") == bag([(2, 1)])

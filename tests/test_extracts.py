@@ -18,7 +18,7 @@ RECORDS = [record("1", "e", county="ALA"), record("2", "e"), record("3", "e")]
 
 def csv_rows(store, name) -> list[dict]:
     rows = []
-    for file in sorted(Path(store.folders(name)[0]).glob("*.csv")):
+    for file in sorted(Path(store.root, "exports", name).glob("*.csv")):
         with file.open(newline="", encoding="utf-8") as text:
             rows += csv.DictReader(text)
     return rows
@@ -85,3 +85,24 @@ def test_repair_and_redaction_change_nothing_the_second_time(spark, sample_dir,
     ).where("changed").isEmpty()
     redacted = extracts.redact_suppressed(spark, sample_dir, out=store.root)
     assert bag(extracts.redact_suppressed(spark, f"{store.root}/redacted")) == bag(redacted)
+
+
+def test_county_lists_keep_their_path_and_leave_no_stale_county(spark, store, tmp_path):
+    january = [voter("1", res_address1="2 OAK"), voter("2", county_code="ALA", res_address1=None)]
+    february = [voter(n, FEB, res_address1=f"{n} OAK", res_address2=" ") for n in "3212"]
+    for name, rows in {"a": january, "b": january + february}.items():
+        folder = data_folder(tmp_path / name, voter=rows)
+        log = addresses.address_list_changes(spark, folder, out=store.root)
+    assert bag(log, "extract_date", "county_code", "res_address", "change_type") == bag(
+        [
+            (JAN, "MAN", "2 OAK", "added"),
+            (JAN, "ALA", None, "added"),
+            (FEB, "ALA", None, "removed"),
+            (FEB, "MAN", "1 OAK", "added"),
+            (FEB, "MAN", "3 OAK", "added"),
+        ]
+    )
+    exported = Path(store.root, "exports").rglob("*.csv")
+    assert {file.parent.name for file in exported} == {"county=MAN"}
+    listed = csv_rows(store, "address_lists/county=MAN")
+    assert [row["res_address"] for row in listed] == ["1 OAK", "2 OAK", "3 OAK"]

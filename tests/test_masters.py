@@ -4,11 +4,24 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.jobs import masters
+from rollbook.jobs import masters, sightings
 from rollbook.layouts import HISTORY, VOTER
 from rollbook.operators import diff, ledger, merge
 from rollbook.plans import master
-from tests.support import APR, FEB, JAN, MAR, NOON, bag, data_folder, record, stopped, table, voter
+from tests.support import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    NOON,
+    bag,
+    counted_jobs,
+    data_folder,
+    record,
+    stopped,
+    table,
+    voter,
+)
 
 RECORDS = st.builds(
     record,
@@ -57,6 +70,7 @@ def test_a_stopped_merge_loses_and_doubles_nothing(spark, store):
         (2, FEB, "ok", 0),
         (3, MAR, "ok", 1),
     ]
+    assert [entry.merge_order for entry in report] == [1, 3, 2]
     assert all(entry.run_minutes > 0 and entry.merge_date for entry in report)
 
 
@@ -123,3 +137,47 @@ def test_new_and_existing_voters_divide_a_snapshot(spark):
     snapshot, known = table(spark, "voter", rows), table(spark, "voter", rows[:2])
     assert bag(diff.existing_voters(snapshot, known)) == bag(rows[:2])
     assert bag(diff.new_voters(snapshot, known)) == bag(rows[2:])
+
+
+def test_the_history_by_voter_needs_no_roll(spark, store, tmp_path):
+    rows = [record("1", "e1"), record("1", "e2", day=FEB), record("", "e2", day=FEB)]
+    folder = data_folder(tmp_path / "in", voter_history=rows)
+    merged = masters.build_master_history_by_voter(spark, folder, seed=JAN, out=store.root)
+    assert bag(merged) == bag([rows[0], rows[2]]) and not store.has("voter")
+
+
+@pytest.mark.parametrize("job", [masters.build_history_by_election, sightings.track_persons])
+def test_a_second_run_reads_only_new_snapshots(spark, store, tmp_path, job):
+    for name, rows in {"a": [("1", JAN)], "b": [("unread", JAN), ("2", FEB)]}.items():
+        history = [record(voter_id, "e", day=day) for voter_id, day in rows]
+        folder = data_folder(tmp_path / name, voter=[voter(*r) for r in rows], voter_history=history)
+        result = job(spark, folder, out=store.root)
+    assert bag(result, "voter_id") == bag([("1",), ("2",)])
+
+
+def test_monthly_updates_take_few_spark_jobs(spark, sample_dir):
+    with counted_jobs(spark) as jobs:
+        masters.monthly_master_updates(spark, sample_dir)
+    assert 8 < len(jobs) <= 65
+
+
+def test_ledgers_work_under_a_second_naming_scheme(spark, store, tmp_path):
+    folder = data_folder(
+        tmp_path / "in",
+        voter=[voter("1"), voter("2", FEB)],
+        voter_history=[],
+        snapshot_files=[("roll-20190108.pq", 1, NOON), ("import_20190208.db", 1, NOON)],
+        merge_log=[],
+        voter_action_log=[(NOON, "MERGE", None, "roll-20190308.pq")],
+        delivery_archives=[(1, "Jan_08_2019", "x", NOON, None), (2, "Apr_08_2019", "x", NOON, None)],
+    )
+    naming = {"prefix": "roll-", "suffix": ".pq"}
+    assert bag(masters.register_extracts(spark, folder, **naming), "filename", "queue_no") == bag(
+        [("roll-20190108.pq", 1)]
+    )
+    assert bag(masters.monthly_master_updates(spark, folder, **naming)) == bag([voter("1")])
+    assert sorted(masters.snapshot_inventory(spark, folder, **naming).collect()) == [
+        (JAN, "roll-20190108.pq", "Jan_08_2019", True, "unregistered", False, True, 1, 0),
+        (FEB, "roll-20190208.pq", "Feb_08_2019", False, "unregistered", False, False, 1, 0),
+        (MAR, "roll-20190308.pq", "Mar_08_2019", False, "unregistered", True, False, 0, 0),
+    ]

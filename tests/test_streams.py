@@ -8,6 +8,7 @@ from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rollbook.cli import all_jobs
 from rollbook.jobs import streams
@@ -130,3 +131,37 @@ def test_batches_run_with_adaptive_execution_to_split_crowded_keys(spark, store,
 def test_a_stream_without_input_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "voter.parquet").mkdir()
     assert streams.stream_current_roll(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_an_archive_with_both_names_displaces_detail_in_either_order(spark, store, tmp_path, step):
+    archives = [
+        (1, "Jan_8_2019", "Detail.zip", NOON, zipped({"a.txt": b"ALA\t2"})),
+        (2, "Jan_8_2019", "Registration_History.zip", NOON, zipped({"a.txt": b"MAN\t1"})),
+    ]
+    for archive in archives[::step]:
+        folder = arrive(tmp_path, "delivery_archives", [archive])
+        counts = streams.stream_ingest_archives(spark, folder, out=store.root)
+    expected = bag([("voter", "MAN"), ("voter_history", "MAN")])
+    assert bag(counts, "table_name", "county_code") == expected
+
+
+def test_an_empty_zip_that_lands_is_quarantined_once(spark, store, tmp_path):
+    delivery = tmp_path / "landing" / "Jan_8_2019"
+    delivery.mkdir(parents=True)
+    for name, content in {"History.zip": b"", "Detail.zip": zipped({"a.txt": b"MAN\t1"})}.items():
+        (delivery / name).write_bytes(content)
+        streams.stream_ingest_archives(spark, "", landing=str(delivery.parent), out=store.root)
+        assert bag(store.read("quarantine"), "archive_name") == bag([("History.zip",)])
+
+
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [("stream_track_persons", voter("1")), ("stream_ingest_lines", (1, JAN, "a.txt", b"MAN\t1"))],
+)
+def test_a_batch_is_read_once(spark, tmp_path, monkeypatch, name, row):
+    readings = spark.sparkContext.accumulator(0)
+    counter = F.udf(lambda: readings.add(1) is None, "boolean").asNondeterministic()
+    monkeypatch.setattr(streams, "stream_table", lambda *each: stream_table(*each).where(counter()))
+    assert all_jobs()[name](spark, arrive(tmp_path, INPUTS[name], [row])).count() == 1
+    assert readings.value == 1
