@@ -23,10 +23,12 @@ def turnout_propensity(
     *,
     as_of: date = DEFAULT_ELECTION_ROLL,
     election_day: date = DEFAULT_ELECTION,
+    training_elections: int = voting.TRAINING_ELECTIONS,
     out: str | None = None,
 ) -> DataFrame:
     """Learn from past elections each voter's chance of voting in a coming general election."""
-    classifier, scores = voting.forecast_turnout(*read_roll(spark, data_dir), as_of, election_day)
+    roll = read_roll(spark, data_dir)
+    classifier, scores = voting.forecast_turnout(*roll, as_of, election_day, training_elections)
     assess = partial(binary_quality, outcome="voted")
     return publish_forecast(Store(spark, out), classifier, scores, assess).drop("baseline")
 
@@ -37,10 +39,12 @@ def voting_method_forecast(
     *,
     as_of: date = DEFAULT_ELECTION_ROLL,
     election_day: date = DEFAULT_ELECTION,
+    training_elections: int = voting.TRAINING_ELECTIONS,
     out: str | None = None,
 ) -> DataFrame:
     """Learn whether each voter would vote by post, early or on polling day."""
-    classifier, scores = voting.forecast_method(*read_roll(spark, data_dir), as_of, election_day)
+    roll = read_roll(spark, data_dir)
+    classifier, scores = voting.forecast_method(*roll, as_of, election_day, training_elections)
     return publish_forecast(Store(spark, out), classifier, scores, voting.method_quality)
 
 

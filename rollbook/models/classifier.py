@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
+from rollbook.operators.numbering import amount_before
 from rollbook.storage.scratch import checkpoint
 
 SCORE_DIGITS = 6
@@ -54,26 +54,37 @@ class Classifier:
         return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
 
 
-def area_under_curve(scores: np.ndarray, outcomes: np.ndarray, counts: np.ndarray) -> float | None:
-    """The area under the ROC curve of counted scores; None unless both outcomes occur."""
-    _, rank = np.unique(scores, return_inverse=True)
-    hits, misses = np.bincount(rank, counts * outcomes), np.bincount(rank, counts * ~outcomes)
-    pairs = hits.sum() * misses.sum()
-    return float(hits @ (misses.cumsum() - misses / 2) / pairs) if pairs else None
+def _winning_pairs(scored: DataFrame, outcome: str) -> dict[str, float]:
+    """For ``score`` and ``baseline``, the pairs of a hit and a miss in which the hit is higher.
+
+    A tie counts half. Equal values are counted together before they are ranked.
+    """
+    measures = [F.col(name).cast("double").alias(name) for name in ("score", "baseline")]
+    tallies = (
+        scored.unpivot(outcome, measures, "measure", "value")
+        .groupBy("measure", "value")
+        .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
+    )
+    bucket = F.floor(F.col("value") * 1000)
+    ranked = amount_before(tallies, ["measure"], bucket, ["value"], F.col("misses"))
+    wins = F.sum(F.col("hits") * (F.col("before") + F.col("misses") / 2))
+    return dict(ranked.groupBy("measure").agg(wins).collect())
 
 
 def binary_quality(scored: DataFrame, outcome: str) -> dict[str, float | None]:
-    """How ``score`` does against ``baseline``, from counts per score rounded to three digits."""
-    bins = scored.groupBy(F.round("score", 3), "baseline", outcome).count().toArrow()
-    if not bins.num_rows:
+    """How ``score`` does against ``baseline``. Areas are None unless both outcomes occur."""
+    error = (F.col("score") - F.col(outcome).cast("double")) ** 2
+    count, hits, squared_error, mean_score = scored.agg(
+        F.count("*"), F.count_if(outcome), F.avg(error), F.avg("score")
+    ).first()
+    if not count:
         return {}
-    score, baseline, happened, count = (column.to_numpy() for column in bins)
-    share = float(np.average(happened, weights=count))
+    wins, pairs, share = _winning_pairs(scored, outcome), hits * (count - hits), hits / count
     return {
-        "area_under_curve": area_under_curve(score, happened, count),
-        "baseline_area_under_curve": area_under_curve(baseline, happened, count),
-        "squared_error": float(np.average((score - happened) ** 2, weights=count)),
+        "area_under_curve": wins["score"] / pairs if pairs else None,
+        "baseline_area_under_curve": wins["baseline"] / pairs if pairs else None,
+        "squared_error": squared_error,
         "constant_squared_error": share * (1 - share),
-        "mean_score": float(np.average(score, weights=count)),
+        "mean_score": mean_score,
         "observed_share": share,
     }

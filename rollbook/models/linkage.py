@@ -5,45 +5,48 @@ often strangers agree is measured on the roll: by the frequency of the very valu
 equal, so that a placeholder phone number proves little, and on random pairs otherwise. How often
 one person's records agree is learned by expectation maximisation over counted patterns.
 
+Every record that an id has ever had is evidence, and two ids are judged by their closest records.
 Fields are taken as independent. Twins at one address can therefore score high.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.analytics.duplicates import name_variants
 from rollbook.frames import small_frame
 from rollbook.functions.addresses import zip5
 from rollbook.functions.dates import record_date
 from rollbook.functions.text import tidy_or_null
-from rollbook.operators.components import group_members, star_edges
-from rollbook.operators.keyed import join_on
-from rollbook.operators.merge import BY_VOTER, newest_wins
+from rollbook.operators.keyed import join_on, sized_keys
 from rollbook.storage.scratch import stage
 
 FIELDS = ["name_last", "name_first", "name_middle", "birth_date", "address", "email", "phone"]
 LEVELS = ["different", "near", "equal", "missing"]
 DIFFERENT, NEAR, EQUAL, MISSING = range(len(LEVELS))
 
-# Ids that agree in one of these ways are compared. Each holds a first name or a birth date, so
-# that merely living together makes no candidates.
+# Records that agree in one of these ways are compared, as are those with the same birth date, one
+# name equal and the other one edit apart. Every rule has three fields, one of them a name, so that
+# a placeholder value or merely living together makes no large block.
 BLOCKING_RULES = [
     ("birth_date", "name_last", "name_first"),
-    ("birth_date", "name_last"),
-    ("birth_date", "name_first"),
-    ("birth_date", "email"),
-    ("birth_date", "phone"),
-    ("name_first", "email"),
-    ("name_first", "phone"),
-    ("name_first", "name_last", "address"),
+    ("birth_date", "name_first", "name_middle"),
+    *(
+        (*person, contact)
+        for person in combinations(["birth_date", "name_last", "name_first"], 2)
+        for contact in ("address", "email", "phone")
+    ),
 ]
 
-RANDOM_PAIRS = 100_000
+# A crowded block is cut into slices of this many records, each paired in a task of its own.
+SLICE_RECORDS = 500
+
 EM_STEPS = 100
 PAIR = ["voter_id_a", "voter_id_b"]
 
@@ -57,32 +60,50 @@ class Weights(NamedTuple):
 
 
 def person_records(voters: DataFrame) -> DataFrame:
-    """Each id's latest ``record``: an array of the tidied ``FIELDS``, null where unstated."""
+    """Each distinct ``record`` of an id: an array of the tidied ``FIELDS``, null where unstated."""
     composed = {
         "birth_date": record_date("birth_date").cast("string"),
         "address": F.concat(tidy_or_null("res_address1"), F.lit(" "), zip5("res_zipcode")),
         "phone": F.concat("day_phone_area_code", tidy_or_null("day_phone_number")),
     }
     record = F.array(*[composed[f] if f in composed else tidy_or_null(f) for f in FIELDS])
-    latest = newest_wins(voters.where(F.col("voter_id") != ""), BY_VOTER)
-    return latest.groupBy("voter_id").agg(F.min(record).alias("record"))
+    identified = voters.where(F.col("voter_id") != "")
+    return identified.select("voter_id", record.alias("record")).distinct()
 
 
-def candidate_pairs(people: DataFrame) -> DataFrame:
-    """Pair every member of every block with the block's lowest id, and fetch both records.
+def _field(name: str) -> Column:
+    return F.col("record")[FIELDS.index(name)]
 
-    That is one pair per member however crowded the block, and no id is left out. Members of a
-    wide block that are closer to each other meet again in a narrower one.
-    """
-    blocks = []
-    for number, rule in enumerate(BLOCKING_RULES):
-        values = [F.col("record")[FIELDS.index(name)] for name in rule]
-        blocks.append(F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values)))
-    members = people.select("voter_id", F.explode(F.array(*blocks)).alias("block")).dropna()
-    pairs = star_edges(group_members(members, ["block"])).toDF(*PAIR).distinct()
-    for member, record in zip(PAIR, ["record_a", "record_b"]):
-        pairs = join_on(pairs, people.toDF(member, record), [member])
-    return pairs
+
+def _block_pairs(entries: DataFrame) -> DataFrame:
+    """All pairs ``a`` and ``b`` of entries that agree by some blocking rule."""
+    blocks = [
+        F.when(F.concat(*map(_field, rule)).isNotNull(), F.xxhash64(F.lit(n), *map(_field, rule)))
+        for n, rule in enumerate(BLOCKING_RULES)
+    ]
+    members = entries.select("entry", F.explode(F.array(*blocks)).alias("block")).dropna()
+    ids = F.xxhash64("entry.voter_id")
+    shared = members.groupBy("block").agg(
+        F.ceil(F.count("*") / SLICE_RECORDS).alias("slices"),
+        (F.min(ids) < F.max(ids)).alias("mixed"),
+    )
+    members = stage(join_on(members, sized_keys(shared.where("mixed")), ["block"]))
+    own_slice = F.pmod(F.xxhash64("entry"), "slices")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    left = members.select("block", own_slice.alias("slice"), F.col("entry").alias("a"))
+    right = members.select("block", every_slice.alias("slice"), F.col("entry").alias("b"))
+    return left.join(right, ["block", "slice"]).select("a", "b")
+
+
+def candidate_pairs(people: DataFrame) -> DataFrame:
+    """Every pair of records of two ids that the blocking rules bring together."""
+    entries = people.withColumn("entry", F.struct("voter_id", "record"))
+    names = [_field(name).alias(name) for name in ("birth_date", "name_last", "name_first")]
+    variants = name_variants(entries.select(F.col("entry").alias("voter_id"), *names).dropna())
+    pairs = _block_pairs(entries).union(variants.select(PAIR))
+    pairs = pairs.where(F.col("a.voter_id") < F.col("b.voter_id")).distinct()
+    sides = pairs.select("a.voter_id", "b.voter_id", "a.record", "b.record")
+    return sides.toDF(*PAIR, "record_a", "record_b")
 
 
 def _levels() -> Column:
@@ -99,18 +120,24 @@ def _levels() -> Column:
 
 
 def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
-    """Each pair's ``levels``, and the ``rarity`` (negative log frequency) of its equal values."""
-    values = people.select(F.posexplode("record").alias("field", "value")).dropna()
-    counts = values.groupBy("field", "value").count()
-    stated = dict(values.groupBy("field").count().collect())
+    """The ``levels`` of each pair's closest records, and the ``rarity`` of their equal values.
+
+    Rarity is the negative log of the share of ids that have the value, summed over the fields.
+    """
+    values = people.select("voter_id", F.posexplode("record").alias("field", "value")).dropna()
+    counts = stage(values.groupBy("field", "value").agg(F.count_distinct("voter_id").alias("ids")))
+    stated = dict(counts.groupBy("field").agg(F.sum("ids")).collect())
     totals = F.lit([float(stated.get(field, 0)) for field in range(len(FIELDS))])
-    field = F.col("field")
-    agreed = pairs.select(*PAIR, _levels(), "record_a")
-    agreed = agreed.select(*PAIR, "levels", F.posexplode("record_a").alias("field", "value"))
+    field, records = F.col("field"), F.struct("record_a", "record_b").alias("records")
+    agreed = pairs.select(*PAIR, records, _levels(), "record_a")
+    agreed = agreed.select("*", F.posexplode("record_a").alias("field", "value"))
     return (
         join_on(agreed.where(F.col("levels")[field] == EQUAL), counts, ["field", "value"])
-        .groupBy(*PAIR, "levels")
-        .agg(F.round(F.sum(F.log(totals[field] / F.col("count"))), 1).alias("rarity"))
+        .groupBy(*PAIR, "records", "levels")
+        .agg(F.sum(F.log(totals[field] / F.col("ids"))).alias("rarity"))
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct(F.round("rarity", 9), "levels", "rarity")).alias("closest"))
+        .select(*PAIR, "closest.levels", "closest.rarity")
     )
 
 
@@ -122,33 +149,35 @@ def _level_shares(levels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _patterns(compared: DataFrame, *others: str) -> list[np.ndarray]:
-    """Count pairs per pattern. The number of patterns is bounded by the model, not the roll."""
-    table = compared.groupBy("levels", *others).count()
-    rows = np.array(sorted((*levels, *rest) for levels, *rest in table.collect()), dtype=float)
-    rows = rows.reshape(-1, len(FIELDS) + len(others) + 1)
+def _patterns(counted: DataFrame) -> list[np.ndarray]:
+    """The ``levels`` and the other columns of a table that the model bounds, not the roll."""
+    rows = np.array(sorted((*levels, *rest) for levels, *rest in counted.collect()), dtype=float)
+    rows = rows.reshape(-1, len(FIELDS) + len(counted.columns) - 1)
     return [rows[:, : len(FIELDS)].astype(int), *rows[:, len(FIELDS) :].T]
 
 
 def _random_pairs(people: DataFrame, population: int) -> DataFrame:
     """Deal the ids into lots by hash, and pair the first and last of each lot."""
-    lot = F.pmod(F.xxhash64("voter_id"), F.lit(min(RANDOM_PAIRS, population // 2 + 1)))
+    lot = F.pmod(F.xxhash64("voter_id"), F.lit(population // 2 + 1))
     drawn = F.struct(F.hash("voter_id"), "record")
     lots = people.groupBy(lot).agg(
         F.min(drawn)["record"].alias("record_a"),
         F.max(drawn)["record"].alias("record_b"),
-        F.count("*").alias("size"),
+        (F.min("voter_id") < F.max("voter_id")).alias("mixed"),
     )
-    return lots.where(F.col("size") > 1)
+    return lots.where("mixed")
 
 
 def learn_weights(compared: DataFrame, people: DataFrame) -> Weights:
     """Fit the model, counting all pairs that are not candidates as strangers."""
-    population = people.count()
+    population = people.select("voter_id").distinct().count()
     all_pairs = max(math.comb(population, 2), 1)
-    strangers = _level_shares(*_patterns(_random_pairs(people, population).select(_levels())))
+    at_random = _random_pairs(people, population).select(_levels())
+    strangers = _level_shares(*_patterns(at_random.groupBy("levels").count()))
     strangers[:, EQUAL] = 1
-    levels, rarity, counts = _patterns(compared, "rarity")
+    # Pairs of one pattern and nearly one rarity are fitted together, at their mean rarity.
+    alike = compared.groupBy("levels", F.round("rarity", 1).alias("band"))
+    levels, _, rarity, counts = _patterns(alike.agg(F.avg("rarity"), F.count("*")))
     belief = np.full(len(counts), 0.5)
     for _ in range(EM_STEPS):
         same = _level_shares(levels, counts * belief)

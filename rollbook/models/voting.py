@@ -19,16 +19,15 @@ from rollbook.functions.dates import completed_years, record_date
 from rollbook.functions.text import is_stated
 from rollbook.layouts import COUNTED_CODES
 from rollbook.models.classifier import SCORE_DIGITS, Classifier
+from rollbook.operators.keyed import join_on, sized_keys
 from rollbook.operators.snapshots import date_array, snapshot
 from rollbook.storage.scratch import stage
 
 METHODS = dict(zip(COUNTED_CODES, ["p_post", "p_early", "p_polls"]))
-TRAINING_ELECTIONS = 2
-
-# A date with fewer ballots than this share of the largest election is a typing error or so local
-# that staying home says nothing about a voter.
-MINOR_ELECTION_SHARE = 0.01
 
+# General elections come every two years. The labelled rows are those of the last few such cycles.
+CYCLE_DAYS = 730.5
+TRAINING_ELECTIONS = 2
 
 # Ages outside this range come from placeholder birth dates, and are replaced by the typical age.
 PLAUSIBLE_AGES = (16, 105)
@@ -43,6 +42,7 @@ class Election(NamedTuple):
 
     day: date
     is_general: bool
+    ballots: int
 
 
 def _past_elections(ballots: DataFrame) -> list[Election]:
@@ -52,13 +52,26 @@ def _past_elections(ballots: DataFrame) -> list[Election]:
         is_general.alias("is_general"), F.count("*").alias("cast")
     )
     found = with_election_day(tallies).select("election_day", "is_general", "cast").collect()
-    floor = MINOR_ELECTION_SHARE * max((row.cast for row in found), default=0)
-    return sorted(Election(day, general) for day, general, cast in found if cast >= floor)
+    return sorted(Election(*row) for row in found)
+
+
+def _training_days(elections: Sequence[Election], election_day: date, count: int) -> list[date]:
+    """The main general election of each of the last ``count`` cycles that had one."""
+    main: dict[int, date] = {}
+    for each in sorted(elections, key=lambda each: each.ballots):
+        cycle = round((election_day - each.day).days / CYCLE_DAYS)
+        if each.is_general and cycle > 0:
+            main[cycle] = each.day
+    return [main[cycle] for cycle in sorted(main)[:count]]
 
 
 def _voting_records(roll: DataFrame, ballots: DataFrame) -> DataFrame:
-    """One row per id: the days of their ballots by code, and ``since`` when they could vote."""
+    """One row per id: the days of their ballots by code, and ``since`` when they could vote.
+
+    ``held`` has the days of all elections, however small, that the voter's county recorded.
+    """
     people = roll.groupBy("voter_id").agg(
+        F.min("county_code").alias("county_code"),
         F.min(record_date("birth_date")).alias("born"),
         F.min(record_date("registration_date")).alias("registered"),
         F.bool_or(F.col("voter_status").eqNullSafe("INA")).alias("inactive"),
@@ -69,9 +82,12 @@ def _voting_records(roll: DataFrame, ballots: DataFrame) -> DataFrame:
         for code in METHODS
     ]
     cast = with_election_day(ballots).groupBy("voter_id").agg(*days)
+    recorded = with_election_day(ballots.select("county_code", "election_date").distinct())
+    calendars = recorded.groupBy("county_code").agg(F.collect_set("election_day").alias("held"))
+    people = people.join(cast, "voter_id", "left")
     return (
-        people.join(cast, "voter_id", "left")
-        .withColumns({code: F.coalesce(code, date_array([])) for code in METHODS})
+        join_on(people, sized_keys(calendars), ["county_code"], "left")
+        .withColumns({name: F.coalesce(name, date_array([])) for name in (*METHODS, "held")})
         .withColumn("voted_on", F.array_distinct(F.concat(*METHODS)))
         .withColumn("since", F.least("registered", F.array_min("voted_on")))
     )
@@ -94,7 +110,8 @@ def _turnout_habits(elections: Sequence[Election]) -> dict[str, Column]:
     day = F.col("day")
 
     def chances(general: bool) -> Column:
-        held = date_array([each.day for each in elections if each.is_general == general])
+        of_kind = date_array([each.day for each in elections if each.is_general == general])
+        held = F.array_intersect(of_kind, F.array_union("held", "voted_on"))
         return F.filter(held, lambda other: (other < day) & _could_vote(other))
 
     kinds = {"generals": chances(True), "others": chances(False)}
@@ -119,12 +136,12 @@ def _method_habits() -> dict[str, Column]:
 
 
 def _past_and_coming(
-    voters: DataFrame, history: DataFrame, as_of: date, election_day: date
+    voters: DataFrame, history: DataFrame, as_of: date, election_day: date, training_elections: int
 ) -> tuple[list[Election], DataFrame, DataFrame]:
     """The past elections, and the voters on the eve of the latest general ones and of the next."""
     ballots = history.where((F.col("extract_date") <= as_of) & is_counted())
     elections = [each for each in _past_elections(ballots) if each.day < min(as_of, election_day)]
-    generals = [each.day for each in elections if each.is_general][-TRAINING_ELECTIONS:]
+    generals = _training_days(elections, election_day, training_elections)
     records = stage(_voting_records(snapshot(voters, as_of), ballots))
     past = _on_the_eve(records, generals).where(_could_vote(F.col("day")))
     return elections, past, _on_the_eve(records, [election_day])
@@ -137,28 +154,40 @@ def _outcomes(history: DataFrame, election_day: date) -> DataFrame:
 
 
 def forecast_turnout(
-    voters: DataFrame, history: DataFrame, as_of: date, election_day: date
+    voters: DataFrame,
+    history: DataFrame,
+    as_of: date,
+    election_day: date,
+    training_elections: int = TRAINING_ELECTIONS,
 ) -> tuple[Classifier, DataFrame]:
     """The model, and per id its ``score``, whether it ``voted`` and a ``baseline`` ballot count."""
-    elections, past, coming = _past_and_coming(voters, history, as_of, election_day)
+    elections, past, coming = _past_and_coming(
+        voters, history, as_of, election_day, training_elections
+    )
     habits = _turnout_habits(elections)
     examples = past.withColumns({**habits, "label": F.array_contains("voted_on", F.col("day"))})
     classifier = Classifier.fit(examples, [*habits, "age", "inactive"])
     coming = coming.withColumns(habits)
     scored = classifier.predict(coming).join(_outcomes(history, election_day), "voter_id", "left")
-    return classifier, scored.select(
+    reported = snapshot(history, as_of).where(is_counted()).groupBy("voter_id")
+    baselines = reported.agg(F.count_distinct("election_date").alias("baseline"))
+    return classifier, scored.join(baselines, "voter_id", "left").select(
         "voter_id",
         F.round(F.col("chances")[1], SCORE_DIGITS).alias("score"),
         F.col("codes").isNotNull().alias("voted"),
-        F.size("voted_on").alias("baseline"),
+        F.zeroifnull("baseline").alias("baseline"),
     )
 
 
 def forecast_method(
-    voters: DataFrame, history: DataFrame, as_of: date, election_day: date
+    voters: DataFrame,
+    history: DataFrame,
+    as_of: date,
+    election_day: date,
+    training_elections: int = TRAINING_ELECTIONS,
 ) -> tuple[Classifier, DataFrame]:
     """The model, and per id the chance of each way of voting and the ``actual`` one, if clear."""
-    _, past, coming = _past_and_coming(voters, history, as_of, election_day)
+    _, past, coming = _past_and_coming(voters, history, as_of, election_day, training_elections)
     habits = _method_habits()
     used = [F.when(F.array_contains(code, F.col("day")), n) for n, code in enumerate(METHODS)]
     examples = past.withColumns({**habits, "label": F.coalesce(*used)}).dropna(subset="label")

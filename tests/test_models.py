@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from itertools import combinations
 from string import ascii_uppercase
 
 import numpy as np
@@ -16,7 +17,7 @@ from rollbook.jobs import learning
 from rollbook.models import linkage, removal, segments, voting
 from rollbook.sources.tables import read_roll
 from tests.messy_roll import write_messy_roll
-from tests.support import bag, duck, table, voter
+from tests.support import FEB, JAN, bag, duck, record, table, voter
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
@@ -50,7 +51,8 @@ def test_turnout_beats_counting_past_ballots(spark, data_dir, store):
     assert area(rows.score, rows.truth) > area(rows.baseline, rows.truth)
     assert ((rows.score - rows.truth) ** 2).mean() < 0.9 * rows.truth.var(ddof=0)
     reported = dict(store.read("quality").collect())
-    assert reported["area_under_curve"] == pytest.approx(area(rows.score, rows.truth), abs=0.002)
+    assert reported["area_under_curve"] == pytest.approx(area(rows.score, rows.truth))
+    assert reported["baseline_area_under_curve"] == pytest.approx(area(rows.baseline, rows.truth))
     assert LogisticRegressionModel.load(store.folders("model")[0]).numClasses == 2
 
 
@@ -153,3 +155,52 @@ def test_linkage_finds_planted_duplicates_but_not_bearers_of_placeholders(spark)
     found = set(bag(scored.where("match_probability > 0.5"), *linkage.PAIR))
     planted = {(f"a{n}", f"b{n}") for n in range(200)}
     assert len(found & planted) >= 0.95 * max(len(found), len(planted))
+
+
+def test_a_namesake_with_a_lower_id_or_a_later_name_hides_no_pair(spark):
+    born = {"birth_date": "02/03/1970", "name_last": "GARCIA"}
+    rows = [
+        voter("1", name_first="MARIA", **born),
+        voter("2", name_first="JONATHAN", res_address1="1 ELM", **born),
+        voter("3", name_first="JONATHON", res_address1="1 ELM", **born),
+        voter("4", name_first="MARIA", **born),
+        voter("4", FEB, name_first="MARY", name_last="LEE", birth_date="02/03/1970"),
+    ]
+    scored, _ = linkage.link_records(table(spark, "voter", rows))
+    assert bag(scored, *linkage.PAIR) == bag([("1", "4"), ("2", "3")])
+
+
+def test_every_pair_of_every_block_is_scored(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "SLICE_RECORDS", 2)
+    rng = random.Random(1)
+    choices = {
+        "name_last": ["LEE", "LEA", "STONE"],
+        "name_first": ["ANN", "ANNE", "BOB"],
+        "name_middle": ["A", "B", None],
+        "birth_date": ["01/02/1970", "03/04/1980", None],
+        "email": ["a@example.org", "b@example.org", None],
+    }
+    people = {f"{n:02}": {k: rng.choice(v) for k, v in choices.items()} for n in range(60)}
+
+    def is_candidate(a, b):
+        equal = {name for name in a if a[name] and a[name] == b[name]}
+        near = {name for name in a if {a[name], b[name]} in ({"LEE", "LEA"}, {"ANN", "ANNE"})}
+        is_variant = len(near) == 1 and equal | near >= {"birth_date", "name_last", "name_first"}
+        return is_variant or any(equal >= set(rule) for rule in linkage.BLOCKING_RULES)
+
+    expected = [(a, b) for a, b in combinations(people, 2) if is_candidate(people[a], people[b])]
+    scored, _ = linkage.link_records(table(spark, "voter", [voter(n, **people[n]) for n in people]))
+    assert bag(scored, *linkage.PAIR) == bag(expected)
+
+
+def test_the_smallest_election_is_a_chance_in_the_county_that_held_it(spark):
+    roll = [voter(str(n), county_code=("MAN", "LEE")[n % 2]) for n in range(400)]
+    votes = [
+        record(str(n), day, county=("MAN", "LEE")[n % 2], kind=kind)
+        for n in range(300)
+        for day, kind in (("03/01/2016", "PRI"), ("11/08/2016", "GEN"))
+    ]
+    history = table(spark, "voter_history", [*votes, record("0", "05/01/2018", kind="OTH")])
+    _, scored = voting.forecast_turnout(table(spark, "voter", roll), history, JAN, FEB)
+    scores = dict(scored.select("voter_id", "score").collect())
+    assert scores["2"] < scores["1"] == scores["3"]
