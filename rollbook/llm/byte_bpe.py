@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -29,8 +29,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BATCH_BYTES = 16 << 20
-BATCH_TOKENS = 2 << 20
+BATCH_TOKENS = 1 << 20
 _LINE_WORDS = 128
+_ROUND_TRIP = ["ids", "packed_ids", "decoded_bytes"]
 
 # Whether a character that begins with this byte is surely no white space.
 _IS_SOLID = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
@@ -176,15 +177,33 @@ class ByteBPE:
         text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
         return decoded.withColumn("decoded_text", text)
 
+    def _round_trip_batch(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode_batch(texts)
+        numbers, bounds = arrays.flat_lists(ids)
+        packed = arrays.binary_array(numbers.astype("<i4", copy=False), bounds)
+        spelt = [self.decode_batch(ids[rows]) for rows in arrays.bounded_slices(ids, BATCH_TOKENS)]
+        return pa.StructArray.from_arrays([ids, packed, pa.concat_arrays(spelt)], _ROUND_TRIP)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add ``ids``, and the ``decoded_bytes`` of those, without leaving the task in between.
+
+        Both are as from ``encode`` and ``decode``. ``packed_ids`` has the ids as little-endian
+        32-bit integers.
+        """
+        fields = "ids array<int>, packed_ids binary, decoded_bytes binary"
+        both = _batched(self._round_trip_batch, BATCH_BYTES, fields).asNondeterministic()
+        return corpus.with_fields(docs, both(corpus.valid_text()), _ROUND_TRIP)
+
 
 def _batched(
     convert: Callable[[pa.Array], pa.Array], limit: int, result: str
 ) -> Callable[..., Column]:
     """A Spark function that hands ``convert`` about ``limit`` bytes or ids at a time."""
 
-    def in_slices(values: pa.Array) -> pa.Array:
-        slices = arrays.bounded_slices(values, limit)
-        return pa.concat_arrays([convert(values[rows]) for rows in slices])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for rows in arrays.bounded_slices(values, limit):
+                yield convert(values[rows])
 
     in_slices.__name__ = convert.__name__
     return F.arrow_udf(in_slices, result)

@@ -18,12 +18,13 @@ from itertools import accumulate, cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
 from rollbook.llm import arrays, corpus
 from rollbook.operators.keyed import join_on
+from rollbook.operators.numbering import amount_before
 from rollbook.storage.scratch import stage
 
 WEIGHT_CYCLE = (5, 2, 1)
@@ -52,27 +53,6 @@ def capped_targets(
     return targets
 
 
-def _amount_before(
-    rows: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[str], amount: Column
-) -> DataFrame:
-    """Add ``before``, the sum of ``amount`` over the earlier rows of the group.
-
-    ``bucket`` must rise with the order. Windows span one bucket, or a group's bucket totals, so no
-    task gets a whole group.
-    """
-    key = [*group, "bucket"]
-    rows = rows.withColumns({"bucket": bucket, "amount": amount})
-
-    def earlier(partition: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*by)
-        return F.zeroifnull(F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, -1)))
-
-    totals = rows.groupBy(*key).agg(F.sum("amount").alias("amount"))
-    origins = totals.select(*key, earlier(group, ["bucket"]).alias("origin"))
-    placed = rows.withColumn("before", earlier(key, order)).join(origins, key)
-    return placed.withColumn("before", F.col("origin") + F.col("before"))
-
-
 def _schedule(sources: DataFrame, quotas: Sequence[int], block_words: int) -> DataFrame:
     """The ``slot`` of each ``block`` of each source, and spare ones that no block will take."""
     blocks = [-(-quota // block_words) for quota in quotas]
@@ -88,7 +68,7 @@ def _schedule(sources: DataFrame, quotas: Sequence[int], block_words: int) -> Da
     slots = sources.sparkSession.range(2 * count).toDF("slot")
     slots = slots.withColumn("source_no", source_at("slot"))
     bucket = F.floor(F.col("slot") / math.isqrt(2 * count))
-    ranked = _amount_before(slots, ["source_no"], bucket, ["slot"], F.lit(1))
+    ranked = amount_before(slots, ["source_no"], bucket, ["slot"], F.lit(1))
     return ranked.select("source_no", F.col("before").alias("block"), "slot")
 
 
@@ -99,7 +79,7 @@ def _blocks(ledger: DataFrame, rows: int, block_words: int, seed: int) -> DataFr
     readings = readings.withColumn("epoch", F.explode(epochs))
     readings = readings.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "doc_id", "text_key"))
     bucket = F.shiftright("lot", 63 - rows.bit_length() // 2)
-    stream = _amount_before(
+    stream = amount_before(
         readings, ["source_no", "epoch"], bucket, ["lot", "row_no"], F.col("size")
     )
     stream = stream.withColumn("start", F.col("epoch") * F.col("source_size") + F.col("before"))

@@ -6,15 +6,12 @@ DuckDB's dialect, and the tests hold the query to it.
 
 from __future__ import annotations
 
-import hashlib
 from importlib.resources import files
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm import (
-    arrays,
     byte_bpe,
     compression_quality,
     corpus,
@@ -98,19 +95,13 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    numbers, bounds = arrays.flat_lists(ids)
-    lists = (numbers[start:end].astype("<u4") for start, end in zip(bounds, bounds[1:]))
-    return pa.array([hashlib.sha256(each).hexdigest() for each in lists], pa.string())
-
-
 def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode every document and decode it again; returns digests of the ids and of the bytes."""
     tokenizer = byte_bpe.ByteBPE.from_ranks(ranks)
-    return tokenizer.decode(tokenizer.encode(_documents(spark, data_dir))).select(
+    return tokenizer.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
