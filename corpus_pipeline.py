@@ -64,8 +64,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids, and each repeat of a row is encoded again.
     """
-    tokenizer = ByteBPE.from_ranks()
-    return tokenizer.decode(tokenizer.encode(docs)).select(
+    encoded = ByteBPE.from_ranks().round_trip(docs)
+    return encoded.select(
         "doc_id",
         "source",
         F.size("ids").cast("bigint").alias("n_tokens"),
