@@ -86,6 +86,8 @@ def stage_bulk(rows: DataFrame) -> DataFrame:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Free the disk that finished shuffles hold. Spark does so only after a garbage collection."""
+    # Spark's listeners hold on to the latest query, so an empty one must take its place first.
+    spark.range(0).collect()
     spark.sparkContext._jvm.System.gc()
 
 
