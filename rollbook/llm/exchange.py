@@ -12,22 +12,41 @@ sorted partitions, and an answer must not depend on the order of the letters.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from rollbook.llm.arrays import binary_array, flat_bytes, run_bounds, sum_by_key, unpack
 
-LETTERS = "block bigint, owner bigint, payload binary"
+LETTERS = "block bigint, owner int, payload binary"
+
+# To give every shuffle partition an owner, shares shrink to at most this fraction of their bound.
+_SMALLEST_SHARE = 1 / 64
 
 FINGERPRINT_BITS = 56
 _COUNT_BITS = 8
 _MAX_COUNT = (1 << _COUNT_BITS) - 1
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def owner_count(rows: DataFrame, amount: int, most: int) -> int:
+    """Enough owners that none gets over ``most`` of an amount, and the cluster is kept busy."""
+    spread = min(_partitions(rows), math.ceil(amount / (most * _SMALLEST_SHARE)))
+    return max(math.ceil(amount / most), spread, 1)
+
+
+def by_owner(sent: DataFrame) -> GroupedData:
+    """Group letters by owner. Dealing owners to the tasks in turn is more even than a hash."""
+    return sent.repartitionById(_partitions(sent), "owner").groupBy("owner")
+
+
 def numbered(blocks: Iterable) -> Iterator[tuple[int, object]]:
     """Give the blocks of this task numbers that no other task of its stage uses."""
     return enumerate(blocks, TaskContext.get().partitionId() << 32)
@@ -38,12 +57,12 @@ def letters(
 ) -> pa.RecordBatch:
     """The letters for records in ascending order of ``owners``.
 
-    A packed ``memo`` goes to an owner of its own and comes back unchanged with the replies.
+    A packed ``memo`` goes to a negative owner, and comes back unchanged with the replies.
     """
     bounds = run_bounds(owners)
-    addressed, payloads = owners[bounds[:-1]].astype(np.int64), binary_array(records, bounds)
+    addressed, payloads = owners[bounds[:-1]].astype(np.int32), binary_array(records, bounds)
     if memo is not None:
-        addressed = np.append(addressed, ~block)
+        addressed = np.append(addressed, np.int32(~((block + (block >> 32)) % 2**31)))
         payloads = pa.concat_arrays([payloads, pa.array([memo], pa.binary())])
     senders = np.full(len(addressed), block, np.int64)
     return pa.record_batch({"block": senders, "owner": addressed, "payload": payloads})
@@ -73,12 +92,10 @@ def answer_letters(
         payloads = binary_array(answers, bounds // record.itemsize)
         return mail.set_column(2, "payload", payloads)
 
-    by_owner = sent.groupBy("owner")
     if stock is None:
-        return by_owner.applyInArrow(lambda key, mail: reply(key[0].as_py(), mail), LETTERS)
-    return by_owner.cogroup(stock.groupBy("owner")).applyInArrow(
-        lambda key, mail, held: reply(key[0].as_py(), mail, held), LETTERS
-    )
+        return by_owner(sent).applyInArrow(lambda key, mail: reply(key[0].as_py(), mail), LETTERS)
+    stocked = sent.groupBy("owner").cogroup(stock.groupBy("owner"))
+    return stocked.applyInArrow(lambda key, mail, held: reply(key[0].as_py(), mail, held), LETTERS)
 
 
 def read_replies(

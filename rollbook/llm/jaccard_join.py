@@ -106,7 +106,7 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         corpus.text_key().alias("text_key"),
         corpus.text_bytes().alias("text"),
     )
-    owners = corpus.shares(corpus.total(texts, F.length("text")), _BLOCK_BYTES)
+    owners = exchange.owner_count(texts, corpus.total(texts, F.length("text")), _BLOCK_BYTES)
     sent = texts.sortWithinPartitions("text_key", "doc_id").mapInArrow(
         partial(_report_shingles, width=width, owners=owners), exchange.LETTERS
     )

@@ -37,7 +37,7 @@ SCORING_PASSES = 3
 
 _CONTEXTS, _WORDS, _PAIRS = range(3)
 _COUNTED_PAIR = np.dtype([("pair", "i8"), ("count", "u4")])
-_STOCK = "owner bigint, kind bigint, sweep bigint, counts binary"
+_STOCK = "owner int, kind bigint, sweep bigint, counts binary"
 _TALLIES = "kind bigint, stripe bigint, counts binary"
 
 
@@ -223,7 +223,7 @@ class _Chain:
     def __init__(self, blocks: DataFrame, grid: _Grid):
         self.blocks, self.grid = blocks, grid
         sent = blocks.mapInArrow(partial(_block_pairs, grid=grid, cells=None), exchange.LETTERS)
-        self.cells = stage_bulk(sent.groupBy("owner").applyInArrow(_count_pairs, _STOCK))
+        self.cells = stage_bulk(exchange.by_owner(sent).applyInArrow(_count_pairs, _STOCK))
         self.sweeps: list[DataFrame] = []
         self.parents: list[_Parent] = []
 
@@ -231,10 +231,11 @@ class _Chain:
         """For each cell, its pairs and the counts of its two stripes in the given sweeps."""
         size, stripe, other = self.grid.stripes, F.col("stripe"), F.col("other")
         in_row = F.when(F.col("kind") == _CONTEXTS, stripe * size + other)
+        cell = in_row.otherwise(other * size + stripe).cast("int")
         copies = [
             self.sweeps[sweep]
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(size - 1))))
-            .select(in_row.otherwise(other * size + stripe), "kind", F.lit(sweep), "counts")
+            .select(cell, "kind", F.lit(sweep), "counts")
             for sweep in sweeps
         ]
         return reduce(DataFrame.union, copies, self.cells)

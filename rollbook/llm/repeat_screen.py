@@ -109,7 +109,7 @@ def suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
     """
     if window < MIN_WINDOW_BYTES:
         raise ValueError(f"repeats must be at least {MIN_WINDOW_BYTES} bytes long")
-    owners = corpus.shares(corpus.total(texts, "size"), _OWNER_BYTES)
+    owners = exchange.owner_count(texts, corpus.total(texts, "size"), _OWNER_BYTES)
     report = partial(_report_anchors, window=window, owners=owners)
     sent = texts.select("text_key", "text").mapInArrow(report, exchange.LETTERS)
     return exchange.read_frequencies(sent, _join_runs, _STRETCHES)

@@ -64,6 +64,13 @@ class BlockedText:
     length: int
     range_suffixes: int = RANGE_SUFFIXES
 
+    def range_size(self) -> int:
+        """The suffixes to a range: ``range_suffixes``, or fewer if tasks would else stand idle."""
+        ranges = exchange.owner_count(self.blocks, self.length, self.range_suffixes)
+        if ranges > MAX_RANGES:
+            raise ValueError(f"{self.length} suffixes need a greater range_suffixes")
+        return max(self.length // ranges, _SAMPLES_PER_RANGE)
+
 
 def _sampled(length: int) -> np.ndarray:
     """The positions 1 modulo 3, then those 2 modulo 3: the order of the text of names."""
@@ -194,7 +201,7 @@ def _name_triples(text: BlockedText) -> BlockedText:
             PlainOrder(3 * text.width),
             lambda block: _sampled(len(block["wanted"])),
             partial(_prefixes, depth=3),
-            text.range_suffixes,
+            text.range_size(),
         )
         names, width = _run_sort(
             triples,
@@ -207,12 +214,10 @@ def _name_triples(text: BlockedText) -> BlockedText:
 
 def _sort_suffixes(text: BlockedText, depth: int, column: str) -> tuple[DataFrame, int]:
     """A staged table of ``block`` and either ``ranks`` or ``tied``, and the width of a rank."""
-    if text.length > MAX_RANGES * text.range_suffixes:
-        raise ValueError(f"{text.length} suffixes need a greater range_suffixes")
 
     def run(order: PlainOrder | CoverOrder, records: Callable, blocks: DataFrame) -> tuple:
         return _run_sort(
-            _Sort(order, _wanted_starts, records, text.range_suffixes),
+            _Sort(order, _wanted_starts, records, text.range_size()),
             blocks,
             lambda ranks, tied, _: {column: {"ranks": ranks, "tied": tied}[column]},
             f"block bigint, {column} binary",
