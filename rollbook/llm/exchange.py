@@ -24,8 +24,9 @@ from rollbook.llm.arrays import binary_array, flat_bytes, run_bounds, sum_by_key
 
 LETTERS = "block bigint, owner int, payload binary"
 
-# To give every shuffle partition an owner, shares shrink to at most this fraction of their bound.
-_SMALLEST_SHARE = 1 / 64
+# To keep more tasks busy, shares shrink to this fraction of their bound. Any smaller, and the rows,
+# one per block and owner, would cost more than the records in them.
+_SMALLEST_SHARE = 1 / 8
 
 FINGERPRINT_BITS = 56
 _COUNT_BITS = 8
