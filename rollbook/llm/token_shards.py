@@ -37,6 +37,8 @@ MANIFEST = "manifest.json"
 # The shards are written a share at a time, which bounds the shuffle space in use.
 PASSES = 3
 
+_BATCH_BYTES = 16 << 20
+
 # tiktoken slows down badly on very long words, so longer lines go to the tokenizers library.
 _TIKTOKEN_LINE = 1 << 14
 
@@ -132,7 +134,7 @@ def _tokenize(
     """Each document's tokens, and where they ``start`` and ``end`` in this task's ``part``."""
     part, written = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for rows in arrays.bounded_slices(batch["text"], byte_bpe.BATCH_BYTES):
+        for rows in arrays.bounded_slices(batch["text"], _BATCH_BYTES):
             ids, bounds = arrays.flat_lists(tokenizer.encode_batch(batch["text"][rows]))
             closed = np.insert(ids.astype(dtype), bounds[1:], tokenizer.size)
             bounds += np.arange(len(bounds))
