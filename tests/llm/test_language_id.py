@@ -20,14 +20,15 @@ SYLLABLES = {
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "lang")
-    judged = predicted_languages(spark, sample_dir).where("held_out").join(docs, "doc_id").toPandas()
+    held_out = predicted_languages(spark, sample_dir).where("held_out")
+    judged = held_out.join(docs, "doc_id").toPandas()
     assert (judged.lang_pred == judged.lang).mean() > 0.97
     assert judged.score.between(0, 1).all() and judged.score.mean() > 0.9
 
 
 def test_close_relatives_are_told_apart_within_their_family(spark):
     def table(seeds):
-        rows = [(n, prose(n, 40, sounds), lang) for lang, sounds in SYLLABLES.items() for n in seeds]
+        rows = [(n, prose(n, 40, SYLLABLES[lang]), lang) for lang in SYLLABLES for n in seeds]
         return documents(spark, rows)
 
     model = fit_identifier(table(range(40)), sample_rows=25)

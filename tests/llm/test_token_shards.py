@@ -28,11 +28,13 @@ def test_keys_give_unrelated_orders():
 
 def test_shards_hold_every_odd_row_in_a_repeatable_resumable_order(spark, odd_docs, tmp_path):
     first, second = tmp_path / "first shards", tmp_path / "second"
-    index = sorted(write_shards(odd_docs, str(first), ShardTokenizer.from_ranks(), 100, 300).collect())
+    written = write_shards(odd_docs, str(first), ShardTokenizer.from_ranks(), 100, 300)
+    index = sorted(written.collect())
     shards = ShardSet.open(str(first))
     sequences = list(shards.iterate())
     assert [row.slot for row in index] == list(range(shards.sequences))
-    assert [row.tokens_sha256 for row in index] == [hashlib.sha256(s).hexdigest() for s in sequences]
+    digests = [hashlib.sha256(sequence).hexdigest() for sequence in sequences]
+    assert [row.tokens_sha256 for row in index] == digests
     sizes = [file.stat().st_size for file in sorted(first.glob("*.bin"))]
     assert set(sizes[:-1]) == {300 * shards.stride} and sum(sizes) == len(index) * shards.stride
 

@@ -35,7 +35,8 @@ def test_odd_vectors(spark):
     unusable = [None, [None, 1.0], [float("nan")], [float("inf")], [-float("inf")], [3e38]]
     rows = [*usable, (None, [1.0]), *enumerate(unusable, 10)]
     table = small_frame(spark, rows, "vec_id bigint, embedding array<float>")
-    table = table.withColumns({"vector": quantise("embedding"), "shard": F.lit(7), "rank": F.lit(1)})
+    table = table.withColumn("vector", quantise("embedding"))
+    table = table.withColumns({"shard": F.lit(7), "rank": F.lit(1)})
     whole = [(0, [128, -1]), (0, [128, -1]), (1, [256]), (2, []), (-3, [0, 512, 2304])]
     found = top_inner_products(table, table).collect()
     assert Counter(map(tuple, found)) == brute_force(whole, whole)
@@ -43,7 +44,8 @@ def test_odd_vectors(spark):
 
 def test_an_empty_table_on_either_side(spark):
     some, none = small_frame(spark, [(1, [1])], VECTORS), small_frame(spark, [], VECTORS)
-    assert top_inner_products(none, some).collect() == top_inner_products(some, none).collect() == []
+    assert top_inner_products(none, some).collect() == []
+    assert top_inner_products(some, none).collect() == []
 
 
 def test_bounds_and_shared_floors_prune_clustered_vectors():
