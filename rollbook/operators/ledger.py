@@ -101,7 +101,9 @@ def mark_merged(log: DataFrame, merged: DataFrame) -> DataFrame:
     details = [name for name in merged.columns if name != "filename"]
     updates = merged.select("filename", F.struct(*details).alias("update"))
     updated = {name: F.coalesce(f"update.{name}", name) for name in details}
-    return log.join(updates, "filename", "left").withColumns(updated).select(log.columns)
+    # The ledger is stored as one file, so joining it where it lies needs no exchange.
+    joined = log.coalesce(1).join(updates.coalesce(1).hint("merge"), "filename", "left")
+    return joined.withColumns(updated).select(log.columns)
 
 
 def ledger_report(log: DataFrame) -> DataFrame:

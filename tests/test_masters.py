@@ -150,7 +150,8 @@ def test_the_history_by_voter_needs_no_roll(spark, store, tmp_path):
 def test_a_second_run_reads_only_new_snapshots(spark, store, tmp_path, job):
     for name, rows in {"a": [("1", JAN)], "b": [("unread", JAN), ("2", FEB)]}.items():
         history = [record(voter_id, "e", day=day) for voter_id, day in rows]
-        folder = data_folder(tmp_path / name, voter=[voter(*r) for r in rows], voter_history=history)
+        roll = [voter(*row) for row in rows]
+        folder = data_folder(tmp_path / name, voter=roll, voter_history=history)
         result = job(spark, folder, out=store.root)
     assert bag(result, "voter_id") == bag([("1",), ("2",)])
 
@@ -169,7 +170,7 @@ def test_ledgers_work_under_a_second_naming_scheme(spark, store, tmp_path):
         snapshot_files=[("roll-20190108.pq", 1, NOON), ("import_20190208.db", 1, NOON)],
         merge_log=[],
         voter_action_log=[(NOON, "MERGE", None, "roll-20190308.pq")],
-        delivery_archives=[(1, "Jan_08_2019", "x", NOON, None), (2, "Apr_08_2019", "x", NOON, None)],
+        delivery_archives=[(1, "Jan_08_2019", "", NOON, None), (2, "Apr_08_2019", "", NOON, None)],
     )
     naming = {"prefix": "roll-", "suffix": ".pq"}
     assert bag(masters.register_extracts(spark, folder, **naming), "filename", "queue_no") == bag(
