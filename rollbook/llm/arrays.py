@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import pickle
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -93,13 +96,29 @@ def list_array(items: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds).cast(pa.int32()), items)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark reuses its Python workers, and Arrow and the C library each keep what they once needed.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def bounded_slices(values: pa.Array, limit: int) -> Iterator[slice]:
-    """Divide texts or lists into slices of about ``limit`` bytes or elements, cutting none."""
+    """Divide texts or lists into slices of about ``limit`` bytes or elements, cutting none.
+
+    The memory that the work on a large batch took is released after its last slice.
+    """
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     bounds = bounds_of(length(values).fill_null(0).to_numpy() + 1)
     count = -(-bounds[-1] // limit)
     cuts = run_bounds(bounds[:-1] * count // max(bounds[-1], 1)).tolist()
-    return map(slice, cuts, cuts[1:])
+    yield from map(slice, cuts, cuts[1:])
+    if bounds[-1] > limit // 8:
+        release_memory()
 
 
 class Words(NamedTuple):

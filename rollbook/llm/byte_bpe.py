@@ -160,6 +160,7 @@ class ByteBPE:
         ids, and invalid UTF-8 is encoded as U+FFFD. Only ``text`` is read, so equal texts get equal
         ids; an empty table gives no rows. Offsets are computed only if they are used.
         """
+        corpus.limit_batches(docs)
         ids = _batched(self.encode_batch, BATCH_BYTES, "array<int>")
         # Marked so that the optimizer does not encode again for each use of the ids.
         encoded = docs.withColumn("ids", ids.asNondeterministic()(corpus.valid_text()))
@@ -190,6 +191,7 @@ class ByteBPE:
         Both are as from ``encode`` and ``decode``. ``packed_ids`` has the ids as little-endian
         32-bit integers.
         """
+        corpus.limit_batches(docs)
         fields = "ids array<int>, packed_ids binary, decoded_bytes binary"
         both = _batched(self._round_trip_batch, BATCH_BYTES, fields).asNondeterministic()
         return corpus.with_fields(docs, both(corpus.valid_text()), _ROUND_TRIP)

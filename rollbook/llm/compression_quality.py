@@ -167,6 +167,7 @@ def fit_classifier(
     Null ids, other labels and empty texts teach nothing. A repeated text counts once for each
     label that it has. With one label only, all scores lean to it; with none they are 0.5.
     """
+    corpus.limit_batches(docs)
     sample = stage(_labelled_sample(docs, labels, sample_rows))
     pieces = _sample_pieces(sample, sample_pieces)
     unseen = _unseen_savings(sample, pieces, sample_rows)

@@ -10,12 +10,25 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SIZE = "8m"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``documents``, ``labels`` or ``embeddings`` of a data folder, with all of its columns."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def limit_batches(rows: DataFrame) -> None:
+    """Have the session hand Python a few megabytes at a time, unless its user has chosen a size.
+
+    By default a batch of texts takes up to 64 MB, in the JVM and again in the worker.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def text_bytes() -> Column:
     """The ``text`` as UTF-8 bytes, none for null."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")

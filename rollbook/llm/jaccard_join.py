@@ -101,6 +101,7 @@ def _build_sets(
 
 
 def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    corpus.limit_batches(docs)
     texts = docs.select(
         F.col("doc_id").cast("bigint"),
         corpus.text_key().alias("text_key"),
