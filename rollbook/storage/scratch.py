@@ -19,7 +19,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Rows of whole files or packed arrays can take megabytes, so row groups are closed by their bytes.
 BULK_OPTIONS = {
-    "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
     "parquet.enable.dictionary": False,
     "parquet.block.size": 8 << 20,
@@ -77,9 +76,9 @@ def stage(rows: DataFrame, **options: object) -> DataFrame:
     return staged
 
 
-def stage_bulk(rows: DataFrame) -> DataFrame:
+def stage_bulk(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Stage a table of large rows, and give back the shuffle space that it took to make."""
-    staged = stage(rows, **BULK_OPTIONS)
+    staged = stage(rows, compression=compression, **BULK_OPTIONS)
     release_shuffles(rows.sparkSession)
     return staged
 
