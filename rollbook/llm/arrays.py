@@ -101,7 +101,6 @@ def release_memory() -> None:
 
     Spark reuses its Python workers, and Arrow and the C library each keep what they once needed.
     """
-    gc.collect()
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
@@ -118,6 +117,7 @@ def bounded_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     cuts = run_bounds(bounds[:-1] * count // max(bounds[-1], 1)).tolist()
     yield from map(slice, cuts, cuts[1:])
     if bounds[-1] > limit // 8:
+        gc.collect()
         release_memory()
 
 

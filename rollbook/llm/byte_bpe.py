@@ -28,8 +28,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pattern that goes with the rank files. Each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 8 << 20
-BATCH_TOKENS = 1 << 20
+BATCH_BYTES = 3 << 20
+BATCH_TOKENS = 1 << 19
 _LINE_WORDS = 128
 _ROUND_TRIP = ["ids", "packed_ids", "decoded_bytes"]
 

@@ -20,7 +20,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
-from rollbook.llm.arrays import binary_array, flat_bytes, run_bounds, sum_by_key, unpack
+from rollbook.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    release_memory,
+    run_bounds,
+    sum_by_key,
+    unpack,
+)
 
 LETTERS = "block bigint, owner int, payload binary"
 
@@ -91,6 +98,7 @@ def answer_letters(
         data, bounds = flat_bytes(mail["payload"])
         answers = answer(data.view(record), owner, *held)
         payloads = binary_array(answers, bounds // record.itemsize)
+        release_memory()
         return mail.set_column(2, "payload", payloads)
 
     if stock is None:
@@ -106,7 +114,9 @@ def read_replies(
 
     def read(mail: pa.Table) -> pa.Table:
         mail = mail.sort_by("owner")
-        return receive(records_in(mail[1:], value), *unpack(mail["payload"][0]))
+        rows = receive(records_in(mail[1:], value), *unpack(mail["payload"][0]))
+        release_memory()
+        return rows
 
     return replies.groupBy("block").applyInArrow(read, schema)
 

@@ -38,7 +38,7 @@ MIN_PERCENT = 80
 TILE_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 256
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 5 << 20
 
 _SETS = (
     "doc_id bigint, text_key binary, n_shingles bigint, shared array<bigint>, prefix array<bigint>"

@@ -20,7 +20,7 @@ from rollbook.llm import arrays, corpus, exchange
 MIN_WINDOW_BYTES = 16
 ANCHOR_CHOICES = 32
 
-_BLOCK_WINDOWS = 1 << 21
+_BLOCK_WINDOWS = 1 << 20
 _POSITION_BITS = 24
 _OWNER_BYTES = 16 << 20
 

@@ -237,7 +237,8 @@ def write_shards(
         texts.orderBy("lot", "doc_id").mapInArrow(
             partial(_tokenize, tokenizer=tokenizer, dtype=dtype),
             "doc_id bigint, part bigint, start bigint, end bigint, tokens binary",
-        )
+        ),
+        compression="zstd",
     )
 
     # One row for each partition is all that is collected and broadcast.
