@@ -50,6 +50,9 @@ GRAM_BYTES = 4
 EPOCHS = 12
 PENALTY = 1.0
 
+# So many texts are drawn beyond twice a sample's size, lest chance leave a small sample short.
+_SPARE_DRAWS = 64
+
 # Of a language's sampled rows, every fifth is kept from training to calibrate the score.
 _CALIBRATION_STEP = 5
 _STEP_BYTES = 1 << 20
@@ -166,18 +169,23 @@ def _group_by_family(
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` distinct texts of each language. Only their hashes are ranked."""
+    """Of each language, the ``size`` distinct texts with the lowest hashes.
+
+    A sketch of a language's distinct texts tells which share of the hash range holds amply enough
+    of them. Only that share is shuffled and ranked, however large the language is.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), corpus.valid_text().alias("text")
     )
     labelled = labelled.withColumn("lot", F.xxhash64("text"))
-    drawn = top_per_group(labelled.select("lang", "lot").distinct(), ["lang"], ["lot"], size, "n")
-    lasts = drawn.groupBy("lang").agg(F.max("lot")).limit(MAX_LANGUAGES + 1).collect()
-    if len(lasts) > MAX_LANGUAGES:
+    share = (2 * size + _SPARE_DRAWS) / F.approx_count_distinct("lot")
+    shares = labelled.groupBy("lang").agg(share).limit(MAX_LANGUAGES + 1).collect()
+    if len(shares) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    cutoffs = F.broadcast(small_frame(docs.sparkSession, lasts, "lang string, last bigint"))
-    chosen = labelled.join(cutoffs, "lang").where(F.col("lot") <= F.col("last")).drop("last")
-    return top_per_group(chosen.dropDuplicates(["lang", "lot"]), ["lang"], ["lot"], size, "place")
+    cutoffs = F.broadcast(small_frame(docs.sparkSession, shares, "lang string, share double"))
+    drawn = labelled.join(cutoffs, "lang").where(F.col("lot") / 2.0**64 + 0.5 <= F.col("share"))
+    distinct = drawn.drop("share").dropDuplicates(["lang", "lot"])
+    return top_per_group(distinct, ["lang"], ["lot"], size, "place")
 
 
 def _train_duel(rows: pa.Table) -> pa.Table:
@@ -224,6 +232,7 @@ def fit_identifier(
     letter teach nothing, a repeated text counts once, and an empty table gives a model that knows
     no language. More than ``MAX_LANGUAGES`` languages are an error.
     """
+    corpus.limit_batches(docs)
     sample = stage(_sample(docs, sample_rows))
     languages = [row.lang for row in sample.where(F.col("place") == 1).select("lang").collect()]
     groups = _group_by_family(languages, families)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm import language_id
 from rollbook.llm.language_id import fit_identifier
@@ -40,6 +41,17 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     assert model.identify(documents(spark, [mixed])).first().lang_pred == "da"
 
 
+def test_the_sample_is_full_for_large_rare_and_much_copied_languages(spark):
+    number = F.col("id")
+    lang = F.when(number < 3, "rare").when(number < 20_000, "copied").otherwise("large")
+    variant = F.when(lang == "copied", number % 40).otherwise(number)
+    docs = spark.range(50_000).withColumns({"lang": lang, "text": F.format_string("w%d", variant)})
+    lots = docs.select("lang", F.xxhash64("text").alias("lot")).distinct().toPandas()
+    lowest = lots.sort_values("lot").groupby("lang").head(30)
+    sample = language_id._sample(docs, 30).select("lang", "lot").collect()
+    assert sorted(map(tuple, sample)) == sorted(zip(lowest.lang, lowest.lot))
+
+
 def test_odd_rows(spark, odd_docs):
     model = fit_identifier(odd_docs)
     rows = model.identify(odd_docs.unionByName(documents(spark, ["12 + 3!"], True))).collect()
