@@ -12,8 +12,16 @@ from __future__ import annotations
 
 from importlib.resources import files
 
+# Streams that, once caught up, return what a batch job does, and so share its SQL.
+BATCH_EQUIVALENTS = {
+    "stream_ingest_lines": "import_county_files",
+    "stream_track_addresses": "track_addresses",
+    "stream_track_persons": "track_persons",
+}
+
 
 def job_sql() -> dict[str, str]:
     """The SQL statement of each job that has one, by job name."""
     scripts = sorted(files(__name__).joinpath("sql").iterdir(), key=lambda script: script.name)
-    return {script.name.removesuffix(".sql"): script.read_text("utf-8") for script in scripts}
+    stated = {script.name.removesuffix(".sql"): script.read_text("utf-8") for script in scripts}
+    return stated | {stream: stated[batch] for stream, batch in BATCH_EQUIVALENTS.items()}
