@@ -12,12 +12,17 @@ verified on the shingles. The steps before only decide which texts must meet in
    tiles that have one of its prefix shingles. So every pair that can link is examined once.
 
 A task returns a spanning forest of its links and their counts, never the links themselves.
+
+Counting the links of a crowd of near copies means that all its tiles must meet. Classes alone do
+not need that. The crowd is then first dealt into random tiles twice, and a large group that these
+few links already connect becomes a *clan*. Its tiles meet all others as before, but not each other,
+so the work grows with the crowd's size instead of its square, and no class changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +43,9 @@ MIN_PERCENT = 80
 TILE_SHINGLES = 1 << 18
 _LEAST_WEIGHT = 256
 
+# From about this many tiles on, looking for clans costs less than letting all of them meet.
+_CROWD_TILES = 4
+
 _BLOCK_BYTES = 5 << 20
 
 _SETS = (
@@ -130,27 +138,66 @@ def _deal(texts: DataFrame, key: str, capacity: int) -> DataFrame:
     return join_on(texts, hands, [key]).withColumn("hand", hand)
 
 
-def _tiles(postings: DataFrame, capacity: int) -> DataFrame:
-    """The one tile of each text. Tiles of more crowded shingles rank higher."""
+def _mingled_seats(crowded: DataFrame, capacity: int) -> DataFrame:
+    """Two seats for each text: in a tile of its busiest shingle, and in one of a random shingle."""
+    chosen = crowded.groupBy("text_key", "weight").agg(
+        F.max_by("shingle", F.struct("crowd", "shingle")).alias("busiest"),
+        F.min_by("shingle", F.xxhash64("text_key", "shingle")).alias("drawn"),
+    )
+
+    def seats(choice: str) -> DataFrame:
+        host = F.struct(F.lit(choice).alias("choice"), F.col(choice).alias("shingle"))
+        return _deal(chosen, choice, capacity).select("text_key", host.alias("host"), "hand")
+
+    return seats("busiest").union(seats("drawn")).withColumn("indexed", F.lit(True))
+
+
+def _with_clans(homes: DataFrame, roots: DataFrame, capacity: int) -> DataFrame:
+    """Add ``home.clan``: the root of a connected group that fills a tile, else null."""
+    rooted = homes.join(roots.toDF("text_key", "clan"), "text_key")
+    weighed = rooted.groupBy("clan").agg(F.sum("weight").alias("total"))
+    members = join_on(rooted, weighed.where(F.col("total") > capacity), ["clan"], "left_semi")
+    placed = homes.join(members.select("text_key", "clan"), "text_key", "left")
+    return placed.withColumn("home", F.struct("home.*", "clan"))
+
+
+def _tiles(postings: DataFrame, roots: DataFrame | None, capacity: int) -> DataFrame:
+    """The one tile of each text. Tiles of more crowded shingles rank higher.
+
+    With the ``roots`` of texts that are known to be connected, each clan gets tiles of its own.
+    """
     homes = postings.groupBy("text_key", "weight").agg(
         F.max(F.struct("crowd", "shingle")).alias("home")
     )
-    tile = F.struct("home.crowd", "home.shingle", "hand").alias("tile")
+    if roots is not None:
+        homes = _with_clans(homes, roots, capacity)
+    tile = F.struct("home.*", "hand").alias("tile")
     return _deal(homes, "home", capacity).select("text_key", "weight", tile)
 
 
-def _seats(postings: DataFrame, tiles: DataFrame, capacity: int) -> DataFrame:
+def _neighbours(present: DataFrame, in_clans: bool) -> DataFrame:
+    """Each ``tile`` with each ``host`` under the same shingle, but for those of its own clan."""
+    hosts = present.toDF("shingle", "host")
+    if not in_clans:
+        return join_on(present, hosts, ["shingle"])
+    hosts = hosts.withColumn("clan", F.col("host.clan"))
+    calls = join_on(present, hosts.select("shingle", "clan").distinct(), ["shingle"])
+    calls = calls.where(F.coalesce(F.col("clan") != F.col("tile.clan"), F.lit(True)))
+    return join_on(calls, hosts, ["shingle", "clan"])
+
+
+def _seats(postings: DataFrame, tiles: DataFrame, capacity: int, in_clans: bool) -> DataFrame:
     """The texts of each task: a ``host`` tile alone (``hand`` -1), or with one lot of guests."""
     present = join_on(postings.drop("weight"), tiles, ["text_key"]).select("shingle", "tile")
-    present = present.distinct()
-    visits = join_on(present, present.toDF("shingle", "host"), ["shingle"])
+    visits = _neighbours(present.distinct(), in_clans)
     visits = visits.where(F.col("tile") < F.col("host")).select("tile", "host").distinct()
     guests = _deal(join_on(tiles, visits, ["tile"]), "host", capacity)
     hosts = tiles.select("text_key", F.col("tile").alias("host"), F.lit(True).alias("indexed"))
+    unsettled = hosts.where(F.col("host.clan").isNull()) if in_clans else hosts
     return (
         guests.select("text_key", "host", "hand", F.lit(False).alias("indexed"))
         .unionByName(join_on(hosts, guests.select("host", "hand").distinct(), ["host"]))
-        .unionByName(hosts.withColumn("hand", F.lit(-1)))
+        .unionByName(unsettled.withColumn("hand", F.lit(-1)))
     )
 
 
@@ -198,31 +245,47 @@ def _link_tile(texts: pa.Table, percent: int) -> pa.Table:
     )
 
 
-def _link_forest(linkable: DataFrame, percent: int, capacity: int) -> DataFrame:
-    postings = stage(_postings(linkable))
-    tiles = stage(_tiles(postings, capacity))
+def _search(seats: DataFrame, linkable: DataFrame, percent: int) -> DataFrame:
+    """Bring the sets to their seats, and link them task by task."""
     texts = linkable.groupBy("text_key", "n_shingles").agg(
         F.count("*").alias("copies"), F.first("shared").alias("shared")
     )
-    tasks = _seats(postings, tiles, capacity).join(texts, "text_key").groupBy("host", "hand")
-    forest = stage(
-        tasks.applyInArrow(
-            lambda tile: _link_tile(tile.sort_by("text_key"), percent),
-            "text_key binary, root binary, links bigint",
-        )
+    tasks = seats.join(texts, "text_key").groupBy("host", "hand")
+    return tasks.applyInArrow(
+        lambda tile: _link_tile(tile.sort_by("text_key"), percent),
+        "text_key binary, root binary, links bigint",
     )
-    discard(postings, tiles)
+
+
+def _roots(forest: DataFrame) -> DataFrame:
+    return component_roots(forest.select(F.col("text_key").alias("a"), F.col("root").alias("b")))
+
+
+def _link_forest(linkable: DataFrame, percent: int, capacity: int, count_links: bool) -> DataFrame:
+    """Trees that connect what all links connect; ``links`` add up only with ``count_links``."""
+    postings = stage(_postings(linkable))
+    crowded = postings.where(F.col("crowd") * F.col("weight") > _CROWD_TILES * capacity)
+    mingled, roots = [], None
+    if not count_links and not crowded.isEmpty():
+        mingled.append(stage_bulk(_search(_mingled_seats(crowded, capacity), linkable, percent)))
+        roots = _roots(mingled[0])
+    tiles = stage(_tiles(postings, roots, capacity))
+    found = _search(_seats(postings, tiles, capacity, bool(mingled)), linkable, percent)
+    forest = stage(reduce(DataFrame.union, mingled, found))
+    discard(postings, tiles, *mingled, *([roots] if mingled else []))
     return forest
 
 
-def _classes(docs: DataFrame, width: int, percent: int, capacity: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, width: int, percent: int, capacity: int, count_links: bool
+) -> DataFrame:
     """The documents' classes, with ``text_key`` and whether the row is its class's ``first``."""
     if not (width > 0 and 0 < percent <= 100):
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     sets = stage_bulk(_shingle_sets(docs, width, percent))
     linkable = sets.where(F.size("prefix") > 0)
-    forest = _link_forest(linkable, percent, capacity)
-    roots = component_roots(forest.select(F.col("text_key").alias("a"), F.col("root").alias("b")))
+    forest = _link_forest(linkable, percent, capacity, count_links)
+    roots = _roots(forest)
 
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     texts = (
@@ -254,19 +317,22 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row of ``doc_id`` and ``text``: the id, ``n_shingles``, ``component_id``, ``n_links``.
 
     A text's set is its distinct runs of ``shingle_words`` words, with A to Z lowered; a shorter
     text is one shingle. Rows link if their sets' intersection is at least ``min_percent`` of their
     union, so a tie links. ``component_id`` is the smallest id that links reach, and ``n_links``
-    counts the rows linked directly. Shingles are compared by 56-bit fingerprints.
+    counts the rows linked directly. Shingles are compared by 56-bit fingerprints. Without
+    ``count_links`` there is no ``n_links``, and a large crowd of near copies takes far less work.
 
     A null or wordless text links with nothing. Repeated rows link with each other. A null id names
     no component that has another id. Texts of any length are taken whole; other columns are
     ignored, and an empty table gives no rows.
     """
-    return _classes(docs, shingle_words, min_percent, tile_shingles).drop("text_key", "first")
+    classes = _classes(docs, shingle_words, min_percent, tile_shingles, count_links)
+    return classes.drop("text_key", "first", *([] if count_links else ["n_links"]))
 
 
 def drop_near_duplicates(
@@ -279,7 +345,7 @@ def drop_near_duplicates(
 
     A null id comes last. Wordless texts all stay, but rows equal in id and text stay only once.
     """
-    classes = _classes(docs, shingle_words, min_percent, tile_shingles)
+    classes = _classes(docs, shingle_words, min_percent, tile_shingles, count_links=False)
     firsts = classes.where("first").select(F.struct("doc_id", "text_key").alias("row"))
     row = F.struct(
         F.col("doc_id").cast("bigint").alias("doc_id"), corpus.text_key().alias("text_key")

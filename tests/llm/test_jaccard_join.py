@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+from rollbook.llm import jaccard_join
 from rollbook.llm.count_tree import CountTree, count_vectors
 from rollbook.llm.jaccard_join import similarity_classes
 from tests.llm.support import ODD_ROWS, documents, edited, prose, words_of
@@ -47,6 +48,36 @@ def test_crowds_chains_ties_and_odd_rows_match_brute_force_across_many_tiles(spa
     assert links[-7] == 1 and links[2] == 0
 
 
+def window(start):
+    return " ".join(f"w{number}" for number in range(start, start + 104))
+
+
+def test_crowds_joined_by_one_link_and_their_outliers_match_brute_force(spark):
+    # Windows link if they start at most 11 words apart, and a further word spoils that.
+    texts = [f"{window(start)} own{start}-{n}" for start in (0, 11, 23) for n in range(110)]
+    texts += [window(start) for start in (0, 11, 23, 34, -11, -22, -34)]
+    rows = [*enumerate(texts, 100), *ODD_ROWS]
+    docs = documents(spark, rows, clashing=True)
+    found = similarity_classes(docs, tile_shingles=5000, count_links=False).collect()
+    assert Counter(map(tuple, found)) == Counter(row[:3] for row in brute_force(rows).elements())
+    sizes = Counter(row.component_id for row in found)
+    assert [size for _, size in sizes.most_common(2)] == [224, 112]
+
+
+def test_a_crowd_of_many_tiles_is_folded_with_two_seats_per_text(spark, monkeypatch):
+    taken, search = [], jaccard_join._search
+
+    def counting(seats, *others):
+        taken.append(seats.count())
+        return search(seats, *others)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting)
+    texts = sorted({edited(prose(1, 200), seed, 1) for seed in range(900)})
+    kept = jaccard_join.drop_near_duplicates(documents(spark, texts), tile_shingles=5000)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert len(texts) > 400 and sum(taken) == 2 * len(texts)
+
+
 def test_the_tree_keeps_every_similar_pair_and_prunes_nearly_all_others():
     draw = np.random.default_rng(0)
     sets = draw.integers(0, 1 << 40, (300, 200))
