@@ -25,7 +25,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def deal_by_split(rows: DataFrame, *key: str) -> DataFrame:
+def deal_by_split(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Give each task a few keys to write, with no more rows of a key than one input split has."""
     placed = rows.withColumn("_split", F.spark_partition_id())
     return placed.repartition(shuffle_partitions(rows), "_split", *key).drop("_split")

@@ -14,6 +14,7 @@ from rollbook.operators.keyed import deal_by_split
 from rollbook.operators.snapshots import snapshot_dates
 from rollbook.plans.ingest import SNAPSHOTS
 from rollbook.sources import lines
+from rollbook.storage import partitions
 from rollbook.storage.scratch import discard, stage
 from rollbook.storage.store import Change, Store
 
@@ -35,11 +36,13 @@ def load_lines(change: Change, raw: DataFrame) -> None:
         .withColumn("skipped", lines.is_empty())
         .drop("text")
     )
+    dated = sorted_out.select("*", lines.delivery_stamp())
+    minor = partitions.minor_counties(dated.withColumn("line_count", F.lit(1)), "filename")
     for layout in LAYOUTS:
-        accepted = sorted_out.withColumnRenamed(layout.table, "text").dropna(subset="text")
-        accepted = deal_by_split(accepted, *lines.FILE_KEY)
-        rows = lines.split_fields(accepted, layout, [lines.delivery_stamp(), "filename"])
-        change.append_snapshots(layout.table, rows)
+        accepted = dated.withColumnRenamed(layout.table, "text").dropna(subset="text")
+        accepted = deal_by_split(accepted, *partitions.writing_key("filename", minor[layout.table]))
+        rows = lines.split_fields(accepted, layout, ["extract_date", "filename"])
+        change.append_snapshots(layout.table, rows, minor[layout.table])
     change.append(QUARANTINE, lines.rejected_lines(sorted_out), part="delivery_date")
     counts = sorted_out.groupBy(*lines.FILE_KEY, "table_name").agg(
         F.count_if(~F.col("skipped") & ~lines.is_rejected()).alias("loaded"),

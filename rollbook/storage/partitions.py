@@ -2,25 +2,54 @@
 
 A folder's name cannot tell '' from null, nor hold any text at all. Rows whose county is no
 three-letter code therefore share the null partition, and keep their value in a column of its own.
+So may counties with too few rows to be worth a file. Readers get the same rows wherever they lie.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DATE, COUNTY = "extract_date", "county_code"
 _ODD_COUNTY = "odd_county_code"
 
+# Below this many rows, creating and opening a file costs more than skipping it can ever save.
+FOLDER_ROWS = 1000
 
-def snapshot_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that lays rows out by date and county."""
+
+def named_county(filename: str) -> Column:
+    """The three-letter code with which the name of a county file begins; '' for any other name."""
+    return F.regexp_extract(filename, r"(?:\A|/)([A-Z]{3})_[^/]*\z", 1)
+
+
+def minor_counties(pieces: DataFrame, filename: str) -> dict[str, list[str]]:
+    """Per table, the codes whose files stay below ``FOLDER_ROWS`` lines on every date.
+
+    ``pieces`` of files have a ``table_name``, an ``extract_date`` and a ``line_count``.
+    """
+    dated = pieces.groupBy("table_name", named_county(filename).alias(COUNTY), DATE)
+    sizes = dated.agg(F.sum("line_count").alias("lines")).where(F.col(COUNTY) != "")
+    largest = sizes.groupBy("table_name", COUNTY).agg(F.max("lines").alias("lines"))
+    minor = defaultdict(list)
+    for table, county, _ in sorted(largest.where(F.col("lines") < FOLDER_ROWS).collect()):
+        minor[table].append(county)
+    return minor
+
+
+def writing_key(filename: str, minor: Sequence[str]) -> list[Column]:
+    """A key for dealing files to writers, which keeps the ``minor`` counties of a date together."""
+    return [F.col(DATE), F.when(~named_county(filename).isin(*minor), F.col(filename))]
+
+
+def snapshot_writer(rows: DataFrame, minor: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that lays rows out by date and county, with the ``minor`` counties together."""
     county = F.col(COUNTY)
-    is_code = county.rlike(r"\A[A-Z]{3}\z")
-    placed = {COUNTY: F.when(is_code, county), _ODD_COUNTY: F.when(~is_code, county)}
+    apart = county.rlike(r"\A[A-Z]{3}\z") & ~county.isin(*minor)
+    placed = {COUNTY: F.when(apart, county), _ODD_COUNTY: F.when(~apart, county)}
     return rows.withColumns(placed).write.partitionBy(DATE, COUNTY)
 
 

@@ -19,7 +19,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
@@ -230,9 +230,12 @@ class Change:
             named = rows.withColumn("part", part_name_column(part))
             self._write(table, rows, named.write.partitionBy("part"), "part")
 
-    def append_snapshots(self, table: str, rows: DataFrame) -> None:
-        """Add rows with one part per date, laid out so that filters skip dates and counties."""
-        self._write(table, rows, partitions.snapshot_writer(rows), partitions.DATE)
+    def append_snapshots(self, table: str, rows: DataFrame, minor: Sequence[str] = ()) -> None:
+        """Add rows with one part per date, laid out so that filters skip dates and counties.
+
+        The ``minor`` counties share a folder.
+        """
+        self._write(table, rows, partitions.snapshot_writer(rows, minor), partitions.DATE)
 
     def replace_snapshots(self, table: str, rows: DataFrame) -> None:
         """Drop a table and recreate it as ``append_snapshots`` would."""

@@ -23,6 +23,7 @@ from rollbook.sources import archives as zips
 from rollbook.sources import codes, unzip
 from rollbook.sources.tables import read_table
 from rollbook.sources.unzip import archive_blocks
+from rollbook.storage import partitions
 from tests.messy_roll import write_messy_roll
 from tests.support import (
     NOON,
@@ -391,3 +392,16 @@ def test_imported_snapshots_are_pruned_by_date_and_county(spark, store, tmp_path
     extracts.prune_to_county(spark, store.root, out=pruned.root)
     kept = bag(pruned.read("voter"), "county_code", "extract_date")
     assert kept == bag([("MAN", OCT), ("MAN", NOV)])
+
+
+def test_small_counties_share_a_file_and_are_still_found(spark, store, tmp_path):
+    sizes = {"MAN": partitions.FOLDER_ROWS, "ALA": partitions.FOLDER_ROWS - 1, "LEE": 1}
+    members = {f"in/{code}_20201014.txt": f"{code}\t1\n".encode() * n for code, n in sizes.items()}
+    members["in/LEE_20201014.txt"] += b"MAN\t2\n\t3\n"
+    folder = delivered(tmp_path / "in", ("Oct_14_2020", "Detail.zip", zipped(members)))
+    voters = deliveries.import_delivery_voters(spark, folder, out=store.root)
+    folders = sorted(Path(file).parent.name for file in voters.inputFiles())
+    assert folders == ["county_code=MAN", "county_code=__HIVE_DEFAULT_PARTITION__"]
+    counts = dict(voters.groupBy("county_code").count().collect())
+    assert counts == sizes | {"MAN": sizes["MAN"] + 1, "": 1}
+    assert voters.where(F.col("county_code") == "ALA").count() == sizes["ALA"]
