@@ -20,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job on one snapshot reads a small share of the splits, which should still fill the cores.
     "spark.sql.files.minPartitionNum": "128",
+    # A stream's batch is cached only briefly, and compressing its text costs more than reading it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The county folders of one snapshot are too few to be worth a Spark job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
