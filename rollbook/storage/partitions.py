@@ -40,15 +40,19 @@ def minor_counties(pieces: DataFrame, filename: str) -> dict[str, list[str]]:
     return minor
 
 
+def _is_among(county: Column, codes: Sequence[str]) -> Column:
+    return F.find_in_set(county, F.lit(",".join(codes))) > 0 if codes else F.lit(False)
+
+
 def writing_key(filename: str, minor: Sequence[str]) -> list[Column]:
     """A key for dealing files to writers, which keeps the ``minor`` counties of a date together."""
-    return [F.col(DATE), F.when(~named_county(filename).isin(*minor), F.col(filename))]
+    return [F.col(DATE), F.when(~_is_among(named_county(filename), minor), F.col(filename))]
 
 
 def snapshot_writer(rows: DataFrame, minor: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that lays rows out by date and county, with the ``minor`` counties together."""
     county = F.col(COUNTY)
-    apart = county.rlike(r"\A[A-Z]{3}\z") & ~county.isin(*minor)
+    apart = county.rlike(r"\A[A-Z]{3}\z") & ~_is_among(county, minor)
     placed = {COUNTY: F.when(apart, county), _ODD_COUNTY: F.when(~apart, county)}
     return rows.withColumns(placed).write.partitionBy(DATE, COUNTY)
 
