@@ -12,7 +12,7 @@ Fields are taken as independent. Twins at one address can therefore score high.
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from itertools import combinations, product
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +31,22 @@ FIELDS = ["name_last", "name_first", "name_middle", "birth_date", "address", "em
 LEVELS = ["different", "near", "equal", "missing"]
 DIFFERENT, NEAR, EQUAL, MISSING = range(len(LEVELS))
 
+# What is entered for want of a contact, as patterns of the tidied value. A contact is judged by
+# its form alone, so a real one counts however many ids share it.
+PLACEHOLDERS = {
+    "email": r"\A(NONE|NO|NO[-_. ]?E?MAIL|N/A|UNKNOWN)(@|\z)",
+    "phone": r"\A([0-9])\1*\z|(0{7}|9{7})\z",
+}
+
+# A personal email or phone needs only one more field, and so outlasts a new surname together with
+# a second change. In these rules a placeholder is unstated.
+CONTACT_RULES = list(product(["birth_date", "name_first"], ["email", "phone"]))
+
 # Records that agree in one of these ways are compared, as are those with the same birth date, one
-# name equal and the other one edit apart. Every rule has three fields, one of them a name, so that
-# a placeholder value or merely living together makes no large block.
+# name equal and the other one edit apart. Every rule has a first name or a birth date, so that
+# merely living together makes no block.
 BLOCKING_RULES = [
+    *CONTACT_RULES,
     ("birth_date", "name_last", "name_first"),
     ("birth_date", "name_first", "name_middle"),
     *(
@@ -75,10 +87,19 @@ def _field(name: str) -> Column:
     return F.col("record")[FIELDS.index(name)]
 
 
+def _states(rule: tuple[str, ...]) -> Column:
+    """Whether a record has all that a blocking rule asks for."""
+    stated = F.concat(*map(_field, rule)).isNotNull()
+    if rule not in CONTACT_RULES:
+        return stated
+    _, contact = rule
+    return stated & ~_field(contact).rlike(PLACEHOLDERS[contact])
+
+
 def _block_pairs(entries: DataFrame) -> DataFrame:
     """All pairs ``a`` and ``b`` of entries that agree by some blocking rule."""
     blocks = [
-        F.when(F.concat(*map(_field, rule)).isNotNull(), F.xxhash64(F.lit(n), *map(_field, rule)))
+        F.when(_states(rule), F.xxhash64(F.lit(n), *map(_field, rule)))
         for n, rule in enumerate(BLOCKING_RULES)
     ]
     members = entries.select("entry", F.explode(F.array(*blocks)).alias("block")).dropna()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_uppercase
 
 import numpy as np
@@ -170,6 +170,27 @@ def test_a_namesake_with_a_lower_id_or_a_later_name_hides_no_pair(spark):
     assert bag(scored, *linkage.PAIR) == bag([("1", "4"), ("2", "3")])
 
 
+def test_a_personal_contact_links_a_new_surname_with_a_second_change(spark, monkeypatch):
+    # Everyone is made up, as are their emails and phone numbers.
+    monkeypatch.setattr(linkage, "SLICE_RECORDS", 5)
+    changes = [{"name_first": "ANNE"}, {"birth_date": ""}, {"birth_date": "12/12/1912"}]
+    rows, expected = [], []
+    for n, (change, contact) in enumerate(product(changes, ["email", "day_phone_number"])):
+        value = f"ann{n}@example.org" if contact == "email" else f"555010{n}"
+        person = {"name_first": "ANNA", "birth_date": f"02/03/197{n}", contact: value}
+        rows.append(voter(f"a{n}", name_last=f"OLD{n}{n}", **person))
+        rows.append(voter(f"b{n}", name_last=f"NEW{n}{n}", **{**person, **change}))
+        expected.append((f"a{n}", f"b{n}"))
+    crowd = [f"c{n:02}" for n in range(12)]
+    rows += [voter(n, name_last=n, name_first="BOB", email="bob@example.org") for n in crowd]
+    unreachable = {"email": " None@example.org", "day_phone_number": "0000000"}
+    for last, first, year in [("LEE", "EVE", 1950), ("STONE", "EVE", 1960), ("KIM", "MAX", 1960)]:
+        person = {"name_last": last, "name_first": first, "birth_date": f"01/01/{year}"}
+        rows.append(voter(last, **person, **unreachable))
+    scored, _ = linkage.link_records(table(spark, "voter", rows))
+    assert bag(scored, *linkage.PAIR) == bag([*expected, *combinations(crowd, 2)])
+
+
 def test_every_pair_of_every_block_is_scored(spark, monkeypatch):
     monkeypatch.setattr(linkage, "SLICE_RECORDS", 2)
     rng = random.Random(1)
