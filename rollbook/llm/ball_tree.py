@@ -15,6 +15,25 @@ LEAF_VECTORS = 64
 # Bounds are widened by this share of their magnitude, far more than rounding can take away.
 _SLACK = 1e-9
 
+# While the lengths of two vectors multiply to less than this, their inner product fits 64 bits.
+_SAFE_LENGTHS = 2.0**62
+
+# Stands for every score from here down. It ranks last, so it matters only if nothing displaces it.
+TOO_LOW = -(2**63)
+OVERFLOW = "an inner product among the best overflows a bigint"
+
+
+def _inner_products(queries: np.ndarray, vectors: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """The score of each query and vector. Pairs marked ``wide`` are summed without a size limit."""
+    with np.errstate(invalid="ignore"):
+        scores = queries.astype(np.int64, copy=False) @ vectors.astype(np.int64, copy=False).T
+    for row, column in np.argwhere(wide):
+        score = sum(int(a) * int(b) for a, b in zip(queries[row], vectors[column]))
+        if score >= 2**63:
+            raise OverflowError(OVERFLOW)
+        scores[row, column] = max(score, TOO_LOW)
+    return scores
+
 
 class Leaders:
     """The best ``k`` scores and ids of each query so far. They start as copies of its floor."""
@@ -61,7 +80,7 @@ class BallTree:
         self.least_id = ids.min()
         self.children: list[BallTree] = []
         if len(ids) <= LEAF_VECTORS:
-            self.vectors, self.ids = vectors, ids
+            self.vectors, self.ids, self.norms = vectors, ids, np.linalg.norm(vectors, axis=1)
             return
         pole = offsets[distances.argmax()]
         opposite = offsets[np.linalg.norm(offsets - pole, axis=1).argmax()]
@@ -74,7 +93,8 @@ class BallTree:
         norms = np.linalg.norm(reals, axis=1)
 
         def bounds(ball: BallTree, rows: np.ndarray) -> np.ndarray:
-            return np.floor(reals[rows] @ ball.centre + norms[rows] * ball.radius)
+            most = np.floor(reals[rows] @ ball.centre + norms[rows] * ball.radius)
+            return np.where(np.isfinite(most), np.maximum(most, TOO_LOW), np.inf)
 
         def visit(ball: BallTree, rows: np.ndarray, most: np.ndarray) -> None:
             rows = rows[leaders.beaten(rows, most[:, None], ball.least_id)[:, 0]]
@@ -82,7 +102,9 @@ class BallTree:
                 return
             if not ball.children:
                 others = ball.ids != own_ids[rows, None]
-                leaders.offer(rows, queries[rows] @ ball.vectors.T, ball.ids, others)
+                wide = others & (np.outer(norms[rows], ball.norms) >= _SAFE_LENGTHS)
+                scores = _inner_products(queries[rows], ball.vectors, wide)
+                leaders.offer(rows, scores, ball.ids, others)
                 return
             left, right = ball.children
             in_left, in_right = bounds(left, rows), bounds(right, rows)

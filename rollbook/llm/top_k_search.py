@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm import arrays, corpus
-from rollbook.llm.ball_tree import BallTree, Leaders
+from rollbook.llm.ball_tree import OVERFLOW, TOO_LOW, BallTree, Leaders
 from rollbook.operators.keyed import top_per_group
 from rollbook.storage.scratch import discard, stage
 
@@ -21,26 +21,38 @@ SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
 WAVE_GROWTH = 8
 
-# Below this squared length of both vectors, an inner product always fits a bigint.
-_MAX_SQUARED_NORM = 2.0**62
+# From this magnitude on, every double is a whole number.
+_ALWAYS_WHOLE = 2.0**52
 
 _HITS = pa.schema([(name, pa.int64()) for name in ("query_no", "query_id", "vec_id", "score")])
 
 
+def _is_finite(x: Column) -> Column:
+    return F.abs(x.cast("double")) < float("inf")
+
+
 def quantise(embedding: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; a null or non-finite one becomes null."""
+    """``floor(scale * x)`` of each component; a null or non-finite one becomes null.
+
+    The results are doubles, which hold them exactly even where a bigint would not.
+    """
 
     def component(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        return (
+            F.when(F.abs(scaled) < _ALWAYS_WHOLE, F.floor(scaled).cast("double"))
+            .when(_is_finite(scaled), scaled)
+            .when(_is_finite(x), F.raise_error("a scaled component overflows a double"))
+        )
 
     return F.transform(embedding, component)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda sum_, x: sum_ + x.cast("double") * x)
-    return rows.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "vector")
+    if dict(rows.dtypes)["vector"] != "array<double>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<bigint>"))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", _is_finite))
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
@@ -49,7 +61,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     width = max(np.diff(bounds).max() for _, bounds in flat)
     matrices = []
     for values, bounds in flat:
-        matrices.append(np.zeros((len(bounds) - 1, width), np.int64))
+        matrices.append(np.zeros((len(bounds) - 1, width), values.dtype))
         matrices[-1][np.arange(width) < np.diff(bounds)[:, None]] = values
     return matrices
 
@@ -58,8 +70,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if not shard.num_rows or not block.num_rows:
         return _HITS.empty_table()
     vectors, queries = _matrices(shard["vector"], block["vector"])
-    lowest = np.iinfo(np.int64).min
-    floors = [block[name].fill_null(lowest).to_numpy() for name in ("floor_score", "floor_id")]
+    worst = {"floor_score": TOO_LOW, "floor_id": np.iinfo(np.int64).max}
+    floors = [block[name].fill_null(value).to_numpy() for name, value in worst.items()]
     leaders = Leaders(*floors, k)
     tree = BallTree(vectors, shard["vec_id"].to_numpy())
     tree.search(queries, block["query_id"].to_numpy(), leaders)
@@ -84,9 +96,12 @@ def top_inner_products(
     Both tables have ``vec_id`` and an integer ``vector``. Vectors with the query's own id are left
     out, ties go to the smaller id, and a query with fewer than ``k`` candidates gets them all.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length
-    reaches 2**62. A shorter vector counts as filled up with zeros. Repeated rows are candidates
-    and queries of their own. Other columns are ignored, and an empty table gives no rows.
+    The integers may be held as doubles. Scores are exact for vectors of any length; it is an error
+    if the magnitude of one of a query's ``k`` best reaches 2**63.
+
+    A row takes no part if its id, its vector or a component is null, or a component is not finite.
+    A shorter vector counts as filled up with zeros. Repeated rows are candidates and queries of
+    their own. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -116,4 +131,5 @@ def top_inner_products(
         staged.append(best)
         wave = shards[wave.stop : wave.stop * WAVE_GROWTH]
     discard(vectors, queries, *staged[:-1])
-    return best.select("query_id", "rank", "vec_id", "score")
+    fits = F.when(F.col("score") == TOO_LOW, F.raise_error(OVERFLOW)).otherwise(True)
+    return best.where(fits).select("query_id", "rank", "vec_id", "score")

@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook.frames import small_frame
@@ -32,7 +33,7 @@ def test_many_shards_blocks_and_ties_match_brute_force(spark):
 
 def test_odd_vectors(spark):
     usable = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, [1.0]), (2, []), (-3, [0.0, 2.0, 9.0])]
-    unusable = [None, [None, 1.0], [float("nan")], [float("inf")], [-float("inf")], [3e38]]
+    unusable = [None, [None, 1.0], [float("nan")], [float("inf")], [-float("inf")]]
     rows = [*usable, (None, [1.0]), *enumerate(unusable, 10)]
     table = small_frame(spark, rows, "vec_id bigint, embedding array<float>")
     table = table.withColumn("vector", quantise("embedding"))
@@ -42,6 +43,34 @@ def test_odd_vectors(spark):
     assert Counter(map(tuple, found)) == brute_force(whole, whole)
 
 
+def test_long_vectors_are_exact_as_candidates_and_queries(spark):
+    rows = [(n, [n % 7 - 3, n % 5, 0, 0]) for n in range(200)]
+    rows += [(200, [2**40 + 1, 0, 0, 0]), (201, [0, 2**60 + 1, 0, 0]), (202, [-(2**40), 0, 0, 0])]
+    rows += [(203, [0, 0, 2**40, 2**40]), (204, [0, 0, 2**40 + 1, -(2**40)])]
+    table = small_frame(spark, rows, VECTORS)
+    found = top_inner_products(table, table, shard_vectors=150).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows, rows)
+
+
+def quantised(spark, embeddings):
+    table = small_frame(spark, list(enumerate(embeddings)), "vec_id bigint, embedding array<float>")
+    return table.withColumn("vector", quantise("embedding"))
+
+
+def test_a_component_beyond_a_bigint_is_kept_while_scores_fit(spark):
+    table = quantised(spark, [[2.0**100, -(2.0**99), 1.0], [1.0, 2.0, 3.0]])
+    whole = [(0, [2**108, -(2**107), 256]), (1, [256, 512, 768])]
+    found = top_inner_products(table, table).collect()
+    assert Counter(map(tuple, found)) == brute_force(whole, whole)
+
+
+@pytest.mark.parametrize("component", [3e38, -3e38])
+def test_a_best_score_beyond_a_bigint_is_an_error(spark, component):
+    table = quantised(spark, [[component], [1 / 256]])
+    with pytest.raises(Exception, match="overflows a bigint"):
+        top_inner_products(table, table).collect()
+
+
 def test_an_empty_table_on_either_side(spark):
     some, none = small_frame(spark, [(1, [1])], VECTORS), small_frame(spark, [], VECTORS)
     assert top_inner_products(none, some).collect() == []
