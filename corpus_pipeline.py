@@ -54,9 +54,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until the sources have their weights.
 
-    Null is a source of its own, and texts without words go.
+    No text is cut: a source ends at the document boundary nearest to its target, but not before
+    its first document. Null is a source of its own, and texts without words go.
     """
-    return _recounted(plan_mix(docs).materialise(docs))
+    return _recounted(plan_mix(docs).whole_documents(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,18 +136,31 @@ class Mix:
             "source",
         )
 
+    def _readings(self) -> DataFrame:
+        """The ledger's rows once for every epoch that reads them, with the ``n_words`` read."""
+        counts = self.pieces.groupBy("row_no", "epoch").agg(F.sum("n_words").alias("n_words"))
+        row = F.struct("doc_id", "source", "text_key")
+        return counts.join(self.ledger, "row_no").withColumn("row", row)
+
+    def whole_documents(self, docs: DataFrame) -> DataFrame:
+        """The rows that the mix was planned for, unchanged, once for every epoch that reads them.
+
+        The document in which a source's target falls is taken if at least half of it is wanted, or
+        if the source would otherwise give nothing. Rows that are equal in id, source and text
+        stand in for each other.
+        """
+        words = F.col("n_words")
+        taken = self._readings().where((2 * words >= F.col("size")) | (words == F.col("quota")))
+        return corpus.attach(docs, F.struct(*_identity()), taken.select("row"), "inner", once=True)
+
     def materialise(self, docs: DataFrame) -> DataFrame:
         """The rows that the mix was planned for, each once for every epoch that reads it.
 
         The last reading of a source is cut after the word that fills its target. Rows that are
         equal in id, source and text stand in for each other.
         """
-        counts = self.pieces.groupBy("row_no", "epoch").agg(F.sum("n_words").alias("n_words"))
         words = corpus.unused_name(docs, "n_words")
-        readings = counts.join(self.ledger, "row_no").select(
-            F.struct("doc_id", "source", "text_key").alias("row"),
-            F.nullif("n_words", "size").alias(words),
-        )
+        readings = self._readings().select("row", F.nullif("n_words", "size").alias(words))
         rows = corpus.attach(docs, F.struct(*_identity()), readings, "inner", once=True)
         to_cut = F.when(F.col(words).isNotNull(), corpus.valid_text())
         cut = F.arrow_udf(_first_words, "string")(to_cut, words)

@@ -6,10 +6,11 @@ import pytest
 
 import corpus_pipeline
 from rollbook.frames import small_frame
+from rollbook.llm.mixing import plan_mix
 from tests.llm.support import ODD_ROWS, documents, edited, prose, words_of
 
 
-def test_every_stage_leaves_its_mark(spark, tmp_path):
+def test_every_stage_leaves_its_mark(spark, tmp_path, monkeypatch):
     clean, passage = [prose(seed, 300) for seed in range(60)], prose(99, 80)
     junk = [" ".join(f"{word.upper()}###" for word in prose(n, 200).split()) for n in range(60, 90)]
     texts = [*clean, *junk, clean[0], edited(clean[1], 0, 1)]
@@ -20,17 +21,39 @@ def test_every_stage_leaves_its_mark(spark, tmp_path):
     labels = small_frame(spark, labels, "doc_id bigint, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
+    planned = []
+
+    def recorded_plan(docs):
+        mix = plan_mix(docs)
+        planned.extend(mix.usage().collect())
+        return mix
+
+    monkeypatch.setattr(corpus_pipeline, "plan_mix", recorded_plan)
     result = corpus_pipeline.run(spark, str(tmp_path))
     rows = corpus_pipeline.ByteBPE.from_ranks().decode(result).collect()
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)
     kept = {row.doc_id for row in rows}
     assert not kept & set(range(60, 92)) and len(kept) > 55 and kept & {92, 93}
     assert not any(passage[50:150] in row.decoded_text for row in rows)
-    assert sum(row.decoded_text != texts[row.doc_id] for row in rows if row.doc_id < 60) <= 2
-    words = Counter()
-    for row in rows:
-        words[row.source] += len(words_of(row.decoded_text))
+    assert sum(row.decoded_text != texts[row.doc_id] for row in rows if row.doc_id < 60) == 0
+    words, whole = Counter(), Counter()
+    for row in planned:
+        words[row.source] += row.taken
+        whole[row.doc_id, row.source, row.size] = int(row.taken / row.size + 0.5)
     assert words["a"] / words["b"] == pytest.approx(5 / 2, rel=1e-3)
+    found = Counter((row.doc_id, row.source, len(words_of(row.decoded_text))) for row in rows)
+    assert found == whole
+
+
+@pytest.mark.parametrize(
+    ("sources", "expected"),
+    [("aaaabbbbcc", {"a": 6, "b": 3, "c": 1}), ("abc", {"a": 2, "b": 1, "c": 1})],
+)
+def test_the_mix_stage_takes_or_leaves_documents_whole(spark, sample_dir, sources, expected):
+    docs = documents(spark, [(n, prose(n, 40), "en", source) for n, source in enumerate(sources)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, sample_dir).collect()
+    assert set(mixed) <= set(docs.collect())
+    assert Counter(row.source for row in mixed) == expected
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
