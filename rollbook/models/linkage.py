@@ -113,7 +113,8 @@ def _block_pairs(entries: DataFrame) -> DataFrame:
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     left = members.select("block", own_slice.alias("slice"), F.col("entry").alias("a"))
     right = members.select("block", every_slice.alias("slice"), F.col("entry").alias("b"))
-    return left.join(right, ["block", "slice"]).select("a", "b")
+    # Spark's size estimate overlooks the copy per slice, so it might broadcast them all.
+    return left.join(right.hint("merge"), ["block", "slice"]).select("a", "b")
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
@@ -152,8 +153,9 @@ def compare(pairs: DataFrame, people: DataFrame) -> DataFrame:
     field, records = F.col("field"), F.struct("record_a", "record_b").alias("records")
     agreed = pairs.select(*PAIR, records, _levels(), "record_a")
     agreed = agreed.select("*", F.posexplode("record_a").alias("field", "value"))
+    agreed = agreed.where(F.col("levels")[field] == EQUAL)
     return (
-        join_on(agreed.where(F.col("levels")[field] == EQUAL), counts, ["field", "value"])
+        join_on(agreed, counts.hint("merge"), ["field", "value"])
         .groupBy(*PAIR, "records", "levels")
         .agg(F.sum(F.log(totals[field] / F.col("ids"))).alias("rarity"))
         .groupBy(*PAIR)

@@ -3,6 +3,9 @@
 Both take distinct ``value`` texts with some ``block`` columns, and give the pairs ``value_a`` <
 ``value_b`` of each block that are alike. Texts meet only through short signatures, chosen so that
 every true pair shares one. Candidates are verified inside the join, so only true pairs leave it.
+
+Spark estimates a table of signatures at the size of the compressed texts behind it, though it is
+hundreds of times as large in memory. Such tables are therefore joined by sorting, never broadcast.
 """
 
 from __future__ import annotations
@@ -34,7 +37,8 @@ def _pairs(signed: DataFrame, block: Sequence[str], are_alike: Column) -> DataFr
     key = [*block, "signature"]
     own = [name for name in signed.columns if name not in key]
     left, right = (signed.withColumnsRenamed({n: f"{n}_{side}" for n in own}) for side in "ab")
-    pairs = left.join(right, key).where((F.col("value_a") < F.col("value_b")) & are_alike)
+    met = left.join(right.hint("merge"), key)
+    pairs = met.where((F.col("value_a") < F.col("value_b")) & are_alike)
     return pairs.select(*block, "value_a", "value_b").distinct()
 
 

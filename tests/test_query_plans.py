@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics import duplicates, turnout
 from rollbook.layouts import HISTORY, VOTER
-from rollbook.operators import corrections, counties, diff, keyed, merge
+from rollbook.models import linkage
+from rollbook.operators import corrections, counties, diff, keyed, merge, similarity
 from rollbook.operators.addresses import address_directory
 from rollbook.operators.sightings import TRACKERS
 from rollbook.operators.snapshots import newest_snapshot, one_row_per_voter, snapshot
 from rollbook.sources import lines
 from rollbook.sources.tables import read_roll, read_table
-from tests.support import FEB, JAN, final_plan, settings
+from rollbook.storage.scratch import stage
+from tests.support import FEB, JAN, final_plan, settings, table, voter
 
 # Thresholds scaled down to the test data, and nothing broadcast.
 LIKE_A_CLUSTER = {
@@ -110,3 +112,21 @@ def test_a_top_list_is_trimmed_in_every_task_before_the_shuffle(spark, crowded):
 def test_groups_of_namesakes_pass_through_no_window(spark, sample_dir):
     rows = duplicates.duplicate_registrations(read_table(spark, sample_dir, "voter"))
     assert "Window" not in final_plan(rows)
+
+
+def numbered_streets(spark, count):
+    return spark.range(count).selectExpr("id % 2 AS block", "concat(id, ' ELM ST') AS value")
+
+
+def test_the_deletions_of_names_are_never_broadcast(spark):
+    plan = final_plan(similarity.one_edit_pairs(numbered_streets(spark, 40), ["block"]))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_linkage_broadcasts_neither_blocks_nor_value_counts(spark):
+    person = {"name_last": "LEE", "name_first": "ANN", "birth_date": "02/03/1970"}
+    voters = table(spark, "voter", [voter(n, **person) for n in "12"])
+    people = stage(linkage.person_records(voters))
+    plan = final_plan(linkage.compare(linkage.candidate_pairs(people), people))
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"BroadcastHashJoin.*\b(slice|field)#", plan)
