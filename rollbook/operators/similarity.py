@@ -25,6 +25,9 @@ _SLACK = 1e-9
 # A set of trigrams is summarised in this many 64-bit words.
 _MASK_WORDS = 2
 
+# About the most trigrams that one task cuts and counts.
+TRIGRAMS_PER_TASK = 250_000
+
 
 def _with_company(values: DataFrame, block: Sequence[str]) -> DataFrame:
     """The values that are not alone in their block, which are usually few."""
@@ -65,6 +68,13 @@ def _mask(grams: str, word: int) -> Column:
     return F.aggregate(grams, F.lit(0).cast("bigint"), add)
 
 
+def _spread(values: DataFrame) -> DataFrame:
+    """Deal staged texts among tasks by their trigrams, of which one input split holds too many."""
+    characters = values.agg(F.zeroifnull(F.sum(F.length("value")))).first()[0]
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    return values.repartition(max(characters // TRIGRAMS_PER_TASK + 1, cores), *values.columns)
+
+
 def trigram_pairs(values: DataFrame, block: Sequence[str], threshold: float) -> DataFrame:
     """Pairs whose trigram sets have a Jaccard index, ``similarity``, of at least ``threshold``.
 
@@ -77,7 +87,7 @@ def trigram_pairs(values: DataFrame, block: Sequence[str], threshold: float) ->
     key = [*block, "signature"]
     masks = {f"mask{word}": _mask("grams", word) for word in range(_MASK_WORDS)}
     grams = (
-        _with_company(values, block)
+        _spread(_with_company(values, block))
         .withColumn("grams", trigrams("value"))
         .withColumns({"size": F.size("grams"), **masks})
         .withColumn("signature", F.explode("grams"))
@@ -86,7 +96,7 @@ def trigram_pairs(values: DataFrame, block: Sequence[str], threshold: float) ->
     shared = grams.groupBy(key).count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy(*block, "value").orderBy(F.desc("count"), "signature")
     signed = (
-        join_on(grams, shared, key)
+        join_on(grams, shared.hint("merge"), key)
         .withColumn("remaining", F.row_number().over(commonest_first))
         .where(F.col("remaining") >= threshold * F.col("size") - _SLACK)
         .drop("count")

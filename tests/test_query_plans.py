@@ -130,3 +130,14 @@ def test_linkage_broadcasts_neither_blocks_nor_value_counts(spark):
     plan = final_plan(linkage.compare(linkage.candidate_pairs(people), people))
     assert "SortMergeJoin" in plan
     assert not re.search(r"BroadcastHashJoin.*\b(slice|field)#", plan)
+
+
+def test_trigrams_are_never_broadcast_and_get_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TRIGRAMS_PER_TASK", 20)
+    tasks = []
+    for count in (40, 400):
+        streets = numbered_streets(spark, count)
+        plan = final_plan(similarity.trigram_pairs(streets, ["block"], 0.5))
+        assert "Broadcast" not in plan
+        tasks.append(int(re.search(r", (\d+)\), REPARTITION_BY_NUM", plan)[1]))
+    assert tasks[0] < tasks[1] and tasks[1] >= 400 * len("0 ELM ST") / 20
